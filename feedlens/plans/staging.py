@@ -54,3 +54,26 @@ def published(spark: SparkSession, data_dir: str) -> Published:
 
 def stored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return published(spark, data_dir).documents
+
+
+_indexes: dict[tuple, "SearchIndex"] = {}
+
+
+def search_index(spark: SparkSession, data_dir: str):
+    """The full-text index of the cleaned posts, built once per application.
+
+    One document per distinct ``tweet_id``; a post exported in several
+    versions is indexed under the smallest of its cleaned texts.
+    """
+    from pyspark.sql import functions as F
+
+    from feedlens.operators.search import build_index
+
+    key = _key(spark, data_dir)
+    with _lock:
+        if key not in _indexes:
+            docs = (cleaning(spark, data_dir).cleaned.groupBy("tweet_id")
+                    .agg(F.min("text").alias("text")))
+            _indexes[key] = build_index(docs, fresh_path(spark, "postings"),
+                                        fresh_path(spark, "indexed-documents"))
+        return _indexes[key]
