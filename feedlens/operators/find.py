@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DOCUMENT_ORDER = (F.asc("tweet_id"), F.asc("_row_id"))
+DOCUMENT_ORDER = ("tweet_id", "_row_id")
 
 
 def find(docs: DataFrame, predicate: Column, columns: list[Column],

@@ -24,10 +24,10 @@ from feedlens.sources.documents import scan_documents as _scan, write_table
 from feedlens.sources.layout import lookup_report, write_by_key
 from feedlens.sources.tables import read_table
 
-AIRLINE = F.col("airline_info.name")
-SENTIMENT = F.col("airline_info.sentiment")
-CONFIDENCE = F.col("airline_info.confidence")
-REASON = F.col("feedback.negative_reason")
+AIRLINE = "airline_info.name"
+SENTIMENT = "airline_info.sentiment"
+CONFIDENCE = "airline_info.confidence"
+REASON = "feedback.negative_reason"
 
 # DuckDB: the documents as nested records over the cleaned posts.
 DOCUMENTS_SQL = CLEANED_POSTS_SQL + """,
@@ -69,8 +69,8 @@ def partitioned_lookup(spark: SparkSession, data_dir: str,
     plain_path = fresh_path(spark, "documents-plain")
     keyed_path = fresh_path(spark, "documents-by-airline")
     write_table(docs, plain_path)
-    write_by_key(docs, AIRLINE, "airline", keyed_path)
-    return lookup_report(spark, plain_path, keyed_path, AIRLINE, "airline", airline)
+    write_by_key(docs, F.col(AIRLINE), "airline", keyed_path)
+    return lookup_report(spark, plain_path, keyed_path, F.col(AIRLINE), "airline", airline)
 
 
 # ---------------------------------------------------------------- finds
@@ -78,8 +78,8 @@ def partitioned_lookup(spark: SparkSession, data_dir: str,
 def find_equals(spark: SparkSession, data_dir: str, airline: str = "United",
                 sentiment: str = "negative", limit: int | None = None) -> DataFrame:
     return find(_docs(spark, data_dir),
-                (AIRLINE == airline) & (SENTIMENT == sentiment),
-                [F.col("tweet_id"), F.col("text"), SENTIMENT.alias("sentiment"),
+                (F.col(AIRLINE) == airline) & (F.col(SENTIMENT) == sentiment),
+                [F.col("tweet_id"), F.col("text"), F.col(SENTIMENT).alias("sentiment"),
                  F.col("user")], limit)
 
 
@@ -91,9 +91,9 @@ WHERE airline_info.name = 'United' AND airline_info.sentiment = 'negative'"""
 def find_greater(spark: SparkSession, data_dir: str, sentiment: str = "positive",
                  limit: int | None = None) -> DataFrame:
     return find(_docs(spark, data_dir),
-                (F.col("retweet_count") > 0) & (SENTIMENT == sentiment),
+                (F.col("retweet_count") > 0) & (F.col(SENTIMENT) == sentiment),
                 [F.col("tweet_id"), F.col("text"), F.col("retweet_count"),
-                 SENTIMENT.alias("sentiment"), F.col("user")], limit)
+                 F.col(SENTIMENT).alias("sentiment"), F.col("user")], limit)
 
 
 FIND_GREATER_SQL = DOCUMENTS_SQL + """
@@ -105,9 +105,9 @@ def find_in_list(spark: SparkSession, data_dir: str,
                  airlines=("Delta", "US Airways"), threshold: float = 0.9,
                  limit: int | None = None) -> DataFrame:
     return find(_docs(spark, data_dir),
-                AIRLINE.isin(list(airlines)) & (CONFIDENCE > threshold),
-                [F.col("tweet_id"), AIRLINE.alias("airline"),
-                 CONFIDENCE.alias("confidence"), F.col("text")], limit)
+                F.col(AIRLINE).isin(list(airlines)) & (F.col(CONFIDENCE) > threshold),
+                [F.col("tweet_id"), F.col(AIRLINE).alias("airline"),
+                 F.col(CONFIDENCE).alias("confidence"), F.col("text")], limit)
 
 
 FIND_IN_LIST_SQL = DOCUMENTS_SQL + """
@@ -118,9 +118,9 @@ FROM documents WHERE airline_info.name IN ('Delta', 'US Airways') AND airline_in
 def find_either(spark: SparkSession, data_dir: str, min_retweets: int = 5,
                 sentiment: str = "positive", limit: int | None = None) -> DataFrame:
     return find(_docs(spark, data_dir),
-                (F.col("retweet_count") > min_retweets) | (SENTIMENT == sentiment),
+                (F.col("retweet_count") > min_retweets) | (F.col(SENTIMENT) == sentiment),
                 [F.col("tweet_id"), F.col("text"), F.col("retweet_count"),
-                 SENTIMENT.alias("sentiment")], limit)
+                 F.col(SENTIMENT).alias("sentiment")], limit)
 
 
 FIND_EITHER_SQL = DOCUMENTS_SQL + """
@@ -132,10 +132,10 @@ def find_nested_regex(spark: SparkSession, data_dir: str,
                       zone: str = "eastern time", sentiment: str = "negative",
                       limit: int | None = None) -> DataFrame:
     return find(_docs(spark, data_dir),
-                contains_ignore_case(F.col("user.timezone"), zone) & (SENTIMENT == sentiment),
+                contains_ignore_case(F.col("user.timezone"), zone) & (F.col(SENTIMENT) == sentiment),
                 [F.col("tweet_id"), F.col("user.name").alias("user_name"),
                  F.col("user.timezone").alias("timezone"),
-                 REASON.alias("negative_reason")], limit)
+                 F.col(REASON).alias("negative_reason")], limit)
 
 
 FIND_NESTED_REGEX_SQL = DOCUMENTS_SQL + """
@@ -148,7 +148,7 @@ def find_keywords(spark: SparkSession, data_dir: str,
                   words=("baggage", "lost", "luggage"),
                   limit: int | None = None) -> DataFrame:
     return find(_docs(spark, data_dir), contains_ignore_case(F.col("text"), *words),
-                [F.col("tweet_id"), AIRLINE.alias("airline"), F.col("text")], limit)
+                [F.col("tweet_id"), F.col(AIRLINE).alias("airline"), F.col("text")], limit)
 
 
 FIND_KEYWORDS_SQL = DOCUMENTS_SQL + """
@@ -160,8 +160,8 @@ WHERE contains(lower(text), 'baggage') OR contains(lower(text), 'lost')
 def find_long_text(spark: SparkSession, data_dir: str, min_length: int = 100,
                    sentiment: str = "negative", limit: int | None = None) -> DataFrame:
     return find(_docs(spark, data_dir),
-                (SENTIMENT == sentiment) & (F.length("text") > min_length),
-                [F.col("tweet_id"), F.col("text"), AIRLINE.alias("airline")], limit)
+                (F.col(SENTIMENT) == sentiment) & (F.length("text") > min_length),
+                [F.col("tweet_id"), F.col("text"), F.col(AIRLINE).alias("airline")], limit)
 
 
 FIND_LONG_TEXT_SQL = DOCUMENTS_SQL + """
@@ -181,7 +181,7 @@ def find_time_range(spark: SparkSession, data_dir: str,
     hits = _docs(spark, data_dir).where(cond).orderBy(*order)
     if limit is not None:
         hits = hits.limit(limit)
-    return hits.select("tweet_created", AIRLINE.alias("airline"), "text", "tweet_id")
+    return hits.select("tweet_created", F.col(AIRLINE).alias("airline"), "text", "tweet_id")
 
 
 FIND_TIME_RANGE_SQL = DOCUMENTS_SQL + """
@@ -196,7 +196,7 @@ def find_first_document(spark: SparkSession, data_dir: str,
                         airline: str = "Virgin America",
                         sentiment: str = "negative") -> DataFrame:
     return find_first(_docs(spark, data_dir),
-                      (AIRLINE == airline) & (SENTIMENT == sentiment))
+                      (F.col(AIRLINE) == airline) & (F.col(SENTIMENT) == sentiment))
 
 
 def paginate(spark: SparkSession, data_dir: str, skip: int = 1,
@@ -204,14 +204,14 @@ def paginate(spark: SparkSession, data_dir: str, skip: int = 1,
     order = [F.desc_nulls_last("retweet_count"), F.asc("tweet_id"), F.asc("_row_id")]
     return _paginate(_docs(spark, data_dir), order, skip, limit,
                      [F.col("tweet_id"), F.col("text"), F.col("retweet_count"),
-                      AIRLINE.alias("airline")])
+                      F.col(AIRLINE).alias("airline")])
 
 
 # ---------------------------------------------------------------- aggregates
 
 def avg_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    return (_docs(spark, data_dir).groupBy(AIRLINE.alias("airline"))
-            .agg(F.avg(CONFIDENCE).alias("avg_confidence"))
+    return (_docs(spark, data_dir).groupBy(F.col(AIRLINE).alias("airline"))
+            .agg(F.avg(F.col(CONFIDENCE)).alias("avg_confidence"))
             .orderBy(F.desc("avg_confidence"), F.asc("airline")))
 
 
@@ -222,8 +222,8 @@ FROM documents GROUP BY 1 ORDER BY avg_confidence DESC, airline"""
 
 def top_complaints(spark: SparkSession, data_dir: str, airline: str = "US Airways",
                    sentiment: str = "negative", limit: int = 10) -> DataFrame:
-    docs = _docs(spark, data_dir).where((AIRLINE == airline) & (SENTIMENT == sentiment))
-    return value_counts(docs, REASON, name="reason", count_name="complaint_count",
+    docs = _docs(spark, data_dir).where((F.col(AIRLINE) == airline) & (F.col(SENTIMENT) == sentiment))
+    return value_counts(docs, F.col(REASON), name="reason", count_name="complaint_count",
                         drop_null=False, limit=limit)
 
 
@@ -234,7 +234,7 @@ GROUP BY 1 ORDER BY complaint_count DESC, reason NULLS FIRST LIMIT 10"""
 
 
 def sentiment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return (_docs(spark, data_dir).groupBy(SENTIMENT.alias("sentiment"))
+    return (_docs(spark, data_dir).groupBy(F.col(SENTIMENT).alias("sentiment"))
             .agg(F.count(F.lit(1)).alias("tweet_count")))
 
 
@@ -247,10 +247,10 @@ OTHER_BUCKET = "NoN"
 
 
 def confidence_histogram_of(docs: DataFrame) -> DataFrame:
-    bucket = bucket_label(CONFIDENCE, CONFIDENCE_BUCKETS, OTHER_BUCKET)
+    bucket = bucket_label(F.col(CONFIDENCE), CONFIDENCE_BUCKETS, OTHER_BUCKET)
     return (docs.groupBy(bucket.alias("bucket"))
             .agg(F.count(F.lit(1)).alias("tweet_count"),
-                 sorted_distinct_with_nulls(AIRLINE).alias("airlines")))
+                 sorted_distinct_with_nulls(F.col(AIRLINE)).alias("airlines")))
 
 
 def confidence_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,9 +271,9 @@ def facet_report(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Top airlines by positive documents and top reasons by negative ones,
     from a single scan: each document contributes to at most one facet."""
     docs = _docs(spark, data_dir)
-    facet = (F.when(SENTIMENT == "positive", F.lit("airlines"))
-             .when(SENTIMENT == "negative", F.lit("complaints")))
-    label = F.when(SENTIMENT == "positive", AIRLINE).otherwise(REASON)
+    facet = (F.when(F.col(SENTIMENT) == "positive", F.lit("airlines"))
+             .when(F.col(SENTIMENT) == "negative", F.lit("complaints")))
+    label = F.when(F.col(SENTIMENT) == "positive", F.col(AIRLINE)).otherwise(F.col(REASON))
     counts = (docs.where(facet.isNotNull())
               .groupBy(facet.alias("facet"), label.alias("label"))
               .agg(F.count(F.lit(1)).alias("n")))
@@ -299,7 +299,7 @@ def update_one(spark: SparkSession, data_dir: str, airline: str = "Virgin Americ
                note: str = "Forwarded to customer service.") -> DataFrame:
     """Mark the first matching document as reviewed, pending action."""
     result = mutations.update_first(
-        _docs(spark, data_dir), (AIRLINE == airline) & (SENTIMENT == sentiment),
+        _docs(spark, data_dir), (F.col(AIRLINE) == airline) & (F.col(SENTIMENT) == sentiment),
         {"is_reviewed": F.lit(True), "reviewer_note": F.lit(note),
          "action_taken": F.lit("Pending")},
         fresh_path(spark, "documents-update-one"))
@@ -310,7 +310,7 @@ def update_many(spark: SparkSession, data_dir: str, sentiment: str = "positive",
                 increment: int = 5) -> DataFrame:
     """Add ``increment`` retweets to every document of one sentiment."""
     result = mutations.update_all(
-        _docs(spark, data_dir), SENTIMENT == sentiment,
+        _docs(spark, data_dir), F.col(SENTIMENT) == sentiment,
         {"retweet_count": (F.coalesce(F.col("retweet_count"), F.lit(0.0))
                            + F.lit(float(increment)))},
         fresh_path(spark, "documents-update-many"))
@@ -319,14 +319,14 @@ def update_many(spark: SparkSession, data_dir: str, sentiment: str = "positive",
 
 def delete_many(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Delete documents with label confidence below ``threshold``."""
-    result = mutations.delete_all(_docs(spark, data_dir), CONFIDENCE < threshold,
+    result = mutations.delete_all(_docs(spark, data_dir), F.col(CONFIDENCE) < threshold,
                                   fresh_path(spark, "documents-delete-many"))
     return result.table
 
 
 def delete_one(spark: SparkSession, data_dir: str, sentiment: str = "neutral") -> DataFrame:
     """Delete the first document of one sentiment."""
-    result = mutations.delete_first(_docs(spark, data_dir), SENTIMENT == sentiment,
+    result = mutations.delete_first(_docs(spark, data_dir), F.col(SENTIMENT) == sentiment,
                                     fresh_path(spark, "documents-delete-one"))
     return result.table
 

@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedlens.functions.times import parse_created
+
 # Flat column -> (record, field, type) of the document layout.
 DOCUMENT_FIELDS = (
     ("airline", "airline_info", "name", "string"),
@@ -41,10 +43,17 @@ ROW_ID = "_row_id"
 
 
 def _source(df: DataFrame, name: str, type_name: str) -> Column:
-    """The flat column cast to its document type, or a typed NULL if absent."""
-    if name in df.columns:
-        return F.col(f"`{name}`").cast(type_name)
-    return F.lit(None).cast(type_name)
+    """The flat column in its document type, or a typed NULL if absent.
+
+    Uncleaned rows carry creation times as text; those are parsed as
+    cleaning parses them, and other values that do not convert become NULL.
+    """
+    if name not in df.columns:
+        return F.lit(None).cast(type_name)
+    c = F.col(f"`{name}`")
+    if type_name == "timestamp" and isinstance(df.schema[name].dataType, T.StringType):
+        return parse_created(c)
+    return c.try_cast(type_name)
 
 
 def nest_documents(flat: DataFrame) -> DataFrame:
