@@ -77,3 +77,19 @@ def search_index(spark: SparkSession, data_dir: str):
             _indexes[key] = build_index(docs, fresh_path(spark, "postings"),
                                         fresh_path(spark, "indexed-documents"))
         return _indexes[key]
+
+
+_staged: dict[tuple, str] = {}
+
+
+def staged_csv(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the cleaned posts staged as CSV, written once per application."""
+    from feedlens.sources.csv_io import write_staged
+
+    key = _key(spark, data_dir)
+    with _lock:
+        if key not in _staged:
+            target = fresh_path(spark, "staged-csv")
+            write_staged(cleaning(spark, data_dir).cleaned, target)
+            _staged[key] = target
+        return _staged[key]

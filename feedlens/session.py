@@ -69,3 +69,11 @@ def fresh_path(spark: SparkSession, name: str) -> str:
 def table_path(base_dir: str, name: str) -> str:
     """Location of a named Parquet table inside a data folder."""
     return os.path.join(base_dir, f"{name}.parquet")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop-supported filesystem."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
