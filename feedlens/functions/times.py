@@ -27,3 +27,24 @@ def parse_created(c: Column) -> Column:
               F.concat(F.substring(c, 1, 10), F.lit(" "),
                        F.substring(c, 12, 8), F.lit(" +0000"))))
     return F.try_to_timestamp(normalised, F.lit("yyyy-MM-dd HH:mm:ss Z"))
+
+
+def utc_day(ts: Column, offset_seconds: int = 0) -> Column:
+    """Calendar date of an instant at a fixed UTC offset.
+
+    Computed from epoch seconds, so the result does not depend on the
+    session time zone.
+    """
+    days = F.floor((F.unix_seconds(ts) + F.lit(offset_seconds)) / F.lit(86400))
+    return F.date_from_unix_date(days.cast("int"))
+
+
+def parse_offset(tz: str) -> int:
+    """Seconds east of UTC of a fixed offset such as ``-08:00`` or ``+0530``."""
+    text = tz.strip().upper().removeprefix("UTC").removeprefix("GMT")
+    if text in ("", "Z"):
+        return 0
+    sign = -1 if text[0] == "-" else 1
+    digits = text.lstrip("+-").replace(":", "")
+    hours, minutes = int(digits[:2]), int(digits[2:4] or 0)
+    return sign * (hours * 3600 + minutes * 60)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from feedlens.functions.text import (HASHTAG_PATTERN, MENTION_PATTERN,
                                      SPACE_RUN_PATTERN, SYMBOL_PATTERN,
                                      URL_PATTERN, clean_text)
-from feedlens.functions.times import ISO_UTC, NO_OFFSET, WITH_OFFSET
+from feedlens.functions.times import (ISO_UTC, NO_OFFSET, WITH_OFFSET, parse_offset,
+                                      utc_day)
 from feedlens.operators.aggregates import (group_counts, numeric_summary,
                                            top_n, top_n_per_group, value_counts)
 from feedlens.plans import staging
@@ -84,23 +85,6 @@ def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.cleaned_posts(spark, data_dir)
 
 
-def _utc_day(ts: Column, offset_seconds: int = 0) -> Column:
-    """Calendar date of an instant at a fixed UTC offset (session-independent)."""
-    days = F.floor((F.unix_seconds(ts) + F.lit(offset_seconds)) / F.lit(86400))
-    return F.date_from_unix_date(days.cast("int"))
-
-
-def parse_offset(tz: str) -> int:
-    """Seconds east of UTC of a fixed offset such as ``-08:00`` or ``+0530``."""
-    text = tz.strip().upper().removeprefix("UTC").removeprefix("GMT")
-    if text in ("", "Z"):
-        return 0
-    sign = -1 if text[0] == "-" else 1
-    digits = text.lstrip("+-").replace(":", "")
-    hours, minutes = int(digits[:2]), int(digits[2:4] or 0)
-    return sign * (hours * 3600 + minutes * 60)
-
-
 # ---------------------------------------------------------------- cleaning
 
 def clean_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -295,7 +279,7 @@ WHERE airline_sentiment IS NOT NULL GROUP BY 1 ORDER BY n DESC, sentiment"""
 def daily_counts(spark: SparkSession, data_dir: str, tz: str = "-08:00") -> DataFrame:
     """Posts per calendar day at a fixed UTC offset; empty days absent."""
     posts = _posts(spark, data_dir).where(F.col("tweet_created").isNotNull())
-    day = _utc_day(F.col("tweet_created"), parse_offset(tz))
+    day = utc_day(F.col("tweet_created"), parse_offset(tz))
     return (posts.select(day.alias("day")).groupBy("day")
             .agg(F.count(F.lit(1)).alias("n")).orderBy("day"))
 
@@ -338,7 +322,7 @@ GROUP BY 1 ORDER BY n DESC, reason"""
 
 def daily_sentiment_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = _posts(spark, data_dir).where(F.col("tweet_created").isNotNull())
-    return group_counts(posts, {"day": _utc_day(F.col("tweet_created")),
+    return group_counts(posts, {"day": utc_day(F.col("tweet_created")),
                                 "airline": F.col("airline"),
                                 "sentiment": F.col("airline_sentiment")})
 
