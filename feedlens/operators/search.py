@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.text import analyzed_terms
+from feedlens.operators.joins import small_side
 from feedlens.sources.documents import write_table
 
 DEFAULT_K1 = 1.2
@@ -33,32 +34,36 @@ DEFAULT_B = 0.75
 
 @dataclass
 class SearchIndex:
-    postings: DataFrame      # term, tweet_id, tf, doc_len
+    postings: DataFrame      # term, tweet_id, tf, doc_len (sorted by term)
     documents: DataFrame     # tweet_id, text, terms, doc_len
+    lexicon: DataFrame       # term, df
 
 
-def build_index(docs: DataFrame, postings_path: str, documents_path: str,
-                key: str = "tweet_id", text: str = "text") -> SearchIndex:
-    """Analyse every document and write the postings sorted by term.
+def build_index(docs: DataFrame, folder: str, key: str = "tweet_id",
+                text: str = "text") -> SearchIndex:
+    """Analyse every document and write the index tables under ``folder``.
 
-    ``docs`` must hold one row per ``key``.
+    ``docs`` must hold one row per ``key``.  Besides the postings (written
+    sorted by term) the index keeps each term's document frequency.
     """
     analysed = docs.select(F.col(key).alias("tweet_id"), F.col(text).alias("text"),
                            analyzed_terms(text).alias("terms"))
     documents = write_table(
-        analysed.withColumn("doc_len", F.size("terms").cast("int")), documents_path)
+        analysed.withColumn("doc_len", F.size("terms").cast("int")), f"{folder}/documents")
     # One range shuffle on (term, tweet_id) both clusters the occurrences
     # for counting and orders the postings for the sorted write; a term held
     # by a third of all documents still spreads over many partitions.
-    occurrences = documents.select("tweet_id", "doc_len",
-                                   F.explode("terms").alias("term"))
-    parts = documents.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    postings = (occurrences.repartitionByRange(int(parts), "term", "tweet_id")
-                .groupBy("term", "tweet_id", "doc_len")
-                .agg(F.count(F.lit(1)).cast("int").alias("tf"))
-                .sortWithinPartitions("term", "tweet_id")
-                .select("term", "tweet_id", "tf", "doc_len"))
-    return SearchIndex(write_table(postings, postings_path), documents)
+    occurrences = documents.select("tweet_id", "doc_len", F.explode("terms").alias("term"))
+    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    postings = write_table(
+        occurrences.repartitionByRange(parts, "term", "tweet_id")
+        .groupBy("term", "tweet_id", "doc_len")
+        .agg(F.count(F.lit(1)).cast("int").alias("tf"))
+        .sortWithinPartitions("term", "tweet_id")
+        .select("term", "tweet_id", "tf", "doc_len"), f"{folder}/postings")
+    lexicon = write_table(postings.groupBy("term").agg(F.count(F.lit(1)).alias("df")),
+                          f"{folder}/lexicon")
+    return SearchIndex(postings, documents, lexicon)
 
 
 def corpus_stats(index: SearchIndex) -> DataFrame:
@@ -89,7 +94,7 @@ def search(index: SearchIndex, query: str, limit: int = 10,
     if not terms or limit == 0:
         return spark.createDataFrame([], "tweet_id bigint, text string, score double")
     hits = index.postings.where(F.col("term").isin(terms))
-    doc_freq = hits.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    doc_freq = index.lexicon.where(F.col("term").isin(terms))
     stats = corpus_stats(index)
     scored = (hits.join(F.broadcast(doc_freq), "term")
               .crossJoin(F.broadcast(stats))
@@ -103,16 +108,41 @@ def search(index: SearchIndex, query: str, limit: int = 10,
             .orderBy(F.desc("score"), F.asc("tweet_id")))
 
 
+def _scored(query_terms_: DataFrame, postings: DataFrame, lexicon: DataFrame,
+            stats: DataFrame, k1: float, b: float) -> DataFrame:
+    """``(qid, tweet_id, score)`` for every document holding a query term.
+
+    Document frequencies and corpus statistics are attached to the (small)
+    query terms first, so the postings meet a single broadcast table.
+    """
+    weighted = small_side(query_terms_.join(lexicon, "term").crossJoin(F.broadcast(stats)))
+    return (postings.join(weighted, "term")
+            .select("qid", "tweet_id",
+                    _bm25(F.col("tf"), F.col("doc_len"), F.col("df"), F.col("n_docs"),
+                          F.col("avgdl"), k1, b).alias("s"))
+            .groupBy("qid", "tweet_id").agg(F.sum("s").alias("score"))
+            .where(F.col("score") > 0))
+
+
+def _ranked(scored: DataFrame, k_max: int) -> DataFrame:
+    w = Window.partitionBy("qid").orderBy(F.desc("score"), F.asc("tweet_id"))
+    return (scored.withColumn("rank", F.row_number().over(w))
+            .where(F.col("rank") <= F.lit(int(k_max))))
+
+
 def batch_search(index: SearchIndex, requests: DataFrame, default_k: int = 10,
                  k1: float = DEFAULT_K1, b: float = DEFAULT_B) -> DataFrame:
     """Top-k documents for every request ``(request_id, query_text, k)``.
 
     Requests are reduced to their distinct analysed term sets first, so a
-    query asked by a tenth of all users is scored once.  Each distinct query
-    is joined to the postings of its terms; scores are summed per (query,
-    document) and cut to the largest ``k`` any request wants, with a
-    per-query top-k that Spark runs partly before the shuffle.
+    query asked by a tenth of all users is scored once.  The distinct
+    queries' terms are broadcast (behind a row-count check) to the postings,
+    so a term held by many documents is joined where its postings lie
+    instead of in one task; scores are summed per (query, document) and cut
+    to the largest ``k`` any request wants with a per-query top-k that Spark
+    runs partly before the shuffle.  Ranking: score descending, then id.
     """
+    spark = requests.sparkSession
     reqs = (requests.select("request_id",
                             F.coalesce(F.col("k"), F.lit(default_k)).alias("k"),
                             F.array_sort(F.array_distinct(analyzed_terms("query_text")))
@@ -122,24 +152,12 @@ def batch_search(index: SearchIndex, requests: DataFrame, default_k: int = 10,
     reqs = reqs.withColumn("qid", F.array_join("terms", " "))
     k_max = reqs.agg(F.max("k")).first()[0]
     if k_max is None:
-        return requests.sparkSession.createDataFrame(
+        return spark.createDataFrame(
             [], "request_id bigint, rank int, tweet_id bigint, score double")
     queries = reqs.select("qid", "terms").dropDuplicates(["qid"])
-    query_terms_ = queries.select("qid", F.explode("terms").alias("term"))
-    doc_freq = (index.postings.join(query_terms_.select("term").distinct(), "term", "left_semi")
-                .groupBy("term").agg(F.count(F.lit(1)).alias("df")))
+    qterms = queries.select("qid", F.explode("terms").alias("term"))
     stats = corpus_stats(index)
-    scored = (query_terms_.join(index.postings, "term")
-              .join(doc_freq, "term")
-              .crossJoin(F.broadcast(stats))
-              .select("qid", "tweet_id",
-                      _bm25(F.col("tf"), F.col("doc_len"), F.col("df"), F.col("n_docs"),
-                            F.col("avgdl"), k1, b).alias("s"))
-              .groupBy("qid", "tweet_id").agg(F.sum("s").alias("score"))
-              .where(F.col("score") > 0))
-    w = Window.partitionBy("qid").orderBy(F.desc("score"), F.asc("tweet_id"))
-    ranked = (scored.withColumn("rank", F.row_number().over(w))
-              .where(F.col("rank") <= F.lit(int(k_max))))
+    ranked = _ranked(_scored(qterms, index.postings, index.lexicon, stats, k1, b), k_max)
     return (reqs.select("request_id", "qid", "k").join(ranked, "qid")
             .where(F.col("rank") <= F.col("k"))
             .select("request_id", F.col("rank").cast("int"), "tweet_id", "score"))

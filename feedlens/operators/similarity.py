@@ -1,14 +1,18 @@
-"""Near-duplicate texts: MinHash LSH candidates, exact Jaccard, clusters.
+"""Near-duplicate texts: exact set-similarity join and clusters.
 
 A text's shingles are its runs of three consecutive words (a text of fewer
 than three words is one shingle, itself).  Two texts are near copies when
-the Jaccard index of their shingle sets is at least a threshold.
-
-Candidates come from locality-sensitive hashing: ``bands * rows`` MinHash
-values per text, grouped into bands; texts agreeing on a whole band become a
-candidate pair, and every candidate is verified with the exact Jaccard
-index, so no reported pair is false.  With 20 bands of 5 rows a pair at
-Jaccard 0.8 is missed with probability (1 - 0.8^5)^20, about 0.0004.
+the Jaccard index of their shingle sets is at least a threshold ``t``.
+
+Pairs are found with prefix filtering (Chaudhuri et al. 2006; the parallel
+form is Vernica, Carey and Li, SIGMOD 2010): order all shingles by how many
+texts hold them, rarest first, and keep each text's first
+``n - ceil(t * n) + 1`` shingles as its prefix.  Two texts with Jaccard at
+least ``t`` always share a prefix shingle, so joining texts on prefix
+shingles (with the length filter ``t * |A| <= |B| <= |A| / t``) finds every
+pair, and verifying each candidate with the exact Jaccard index keeps only
+true ones.  Prefixes hold the rarest shingles, so the join lists stay short
+even when templated texts share most of their words.
 
 Clusters are the connected components of "same text or near copy" links
 between post ids, found by propagating the smallest post id along the
@@ -18,15 +22,11 @@ the lineage stays short.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.sources.documents import write_table
 
-DEFAULT_BANDS = 20
-DEFAULT_ROWS = 5
-
-
 def shingles(text: Column) -> Column:
     """Distinct three-word shingles of a space-separated text.
 
@@ -43,7 +43,7 @@ def shingles(text: Column) -> Column:
 
 
 def distinct_texts(df: DataFrame, target: str, text: str = "text") -> DataFrame:
-    """Distinct non-empty texts with an id and their shingles, stored.
+    """Distinct non-empty texts with an id, their shingles and their count, stored.
 
     The ids are unique and stable once stored (they come from
     ``monotonically_increasing_id``, read back from ``target``).
@@ -53,22 +53,19 @@ def distinct_texts(df: DataFrame, target: str, text: str = "text") -> DataFrame:
              .distinct()
              .withColumn("text_id", F.monotonically_increasing_id())
              .withColumn("shingles", shingles(F.col("text"))))
-    texts = texts.withColumn("hashes", F.transform("shingles", lambda s: F.xxhash64(s)))
-    return write_table(texts, target)
+    return write_table(texts.withColumn("n", F.size("shingles")), target)
 
 
-def minhash_bands(texts: DataFrame, bands: int = DEFAULT_BANDS,
-                  rows: int = DEFAULT_ROWS) -> DataFrame:
-    """``(band, key, text_id)`` for every band of every text."""
-    sig = F.transform(F.sequence(F.lit(0), F.lit(bands * rows - 1)),
-                      lambda i: F.array_min(F.transform("hashes", lambda h: F.xxhash64(h, i))))
-    with_sig = texts.select("text_id", sig.alias("sig"))
-    keys = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
-                       lambda j: F.struct(j.alias("band"),
-                                          F.xxhash64(j, F.slice("sig", j * rows + 1, rows))
-                                          .alias("key")))
-    return (with_sig.select("text_id", F.explode(keys).alias("b"))
-            .select("b.band", "b.key", "text_id"))
+def prefixes(texts: DataFrame, threshold: float) -> DataFrame:
+    """``(text_id, n, shingle)`` for the shingles in each text's prefix."""
+    held = texts.select("text_id", "n", F.explode("shingles").alias("shingle"))
+    holders = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders"))
+    order = Window.partitionBy("text_id").orderBy("holders", "shingle")
+    prefix_len = F.col("n") - F.ceil(F.col("n") * F.lit(threshold) - F.lit(1e-9)) + 1
+    return (held.join(holders, "shingle")
+            .withColumn("pos", F.row_number().over(order))
+            .where(F.col("pos") <= prefix_len)
+            .select("text_id", "n", "shingle"))
 
 
 def jaccard(a: Column, b: Column) -> Column:
@@ -76,25 +73,32 @@ def jaccard(a: Column, b: Column) -> Column:
     return inter / (F.size(a) + F.size(b) - inter)
 
 
-def near_duplicate_pairs(texts: DataFrame, threshold: float = 0.8,
-                         bands: int = DEFAULT_BANDS, rows: int = DEFAULT_ROWS) -> DataFrame:
-    """Verified pairs ``(id_a, id_b, text_a, text_b, jaccard)``, ``text_a < text_b``.
+def near_duplicate_pairs(texts: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Every pair ``(id_a, id_b, text_a, text_b, jaccard)`` of texts with
+    Jaccard at least ``threshold``, ``text_a < text_b``.
 
     ``texts`` is the output of :func:`distinct_texts`.
     """
-    banded = minhash_bands(texts, bands, rows)
-    left = banded.select("band", "key", F.col("text_id").alias("id_a"))
-    right = banded.select("band", "key", F.col("text_id").alias("id_b"))
-    candidates = (left.join(right, ["band", "key"])
-                  .where(F.col("id_a") != F.col("id_b"))
+    pre = prefixes(texts, threshold)
+    left = pre.select("shingle", F.col("text_id").alias("id_a"), F.col("n").alias("n_a"))
+    right = pre.select("shingle", F.col("text_id").alias("id_b"), F.col("n").alias("n_b"))
+    t = F.lit(threshold)
+    candidates = (left.join(right, "shingle")
+                  .where((F.col("id_a") < F.col("id_b"))
+                         & (F.col("n_a") >= t * F.col("n_b"))
+                         & (F.col("n_b") >= t * F.col("n_a")))
                   .select("id_a", "id_b").distinct())
-    a = texts.select(F.col("text_id").alias("id_a"), F.col("text").alias("text_a"),
+    a = texts.select(F.col("text_id").alias("id_a"), F.col("text").alias("t_a"),
                      F.col("shingles").alias("s_a"))
-    b = texts.select(F.col("text_id").alias("id_b"), F.col("text").alias("text_b"),
+    b = texts.select(F.col("text_id").alias("id_b"), F.col("text").alias("t_b"),
                      F.col("shingles").alias("s_b"))
     scored = (candidates.join(a, "id_a").join(b, "id_b")
-              .where(F.col("text_a") < F.col("text_b"))
-              .select("id_a", "id_b", "text_a", "text_b",
+              .select(F.when(F.col("t_a") < F.col("t_b"), F.col("id_a")).otherwise(F.col("id_b"))
+                      .alias("id_a"),
+                      F.when(F.col("t_a") < F.col("t_b"), F.col("id_b")).otherwise(F.col("id_a"))
+                      .alias("id_b"),
+                      F.least("t_a", "t_b").alias("text_a"),
+                      F.greatest("t_a", "t_b").alias("text_b"),
                       jaccard(F.col("s_a"), F.col("s_b")).alias("jaccard")))
     return scored.where(F.col("jaccard") >= threshold)
 

@@ -74,8 +74,7 @@ def search_index(spark: SparkSession, data_dir: str):
         if key not in _indexes:
             docs = (cleaning(spark, data_dir).cleaned.groupBy("tweet_id")
                     .agg(F.min("text").alias("text")))
-            _indexes[key] = build_index(docs, fresh_path(spark, "postings"),
-                                        fresh_path(spark, "indexed-documents"))
+            _indexes[key] = build_index(docs, fresh_path(spark, "search-index"))
         return _indexes[key]
 
 
