@@ -14,9 +14,10 @@ equal only through text cleaning all stay.
 6. parse ``tweet_created`` into a UTC timestamp.
 
 Scale: step 1 is the only shuffle.  Its output is written once to the
-shared work folder, so the small statistics jobs of steps 2 and 4 read a
-materialised table (column-pruned) instead of repeating the shuffle, and
-the quality counts ride along the two writes through ``observe``.
+shared work folder, so the statistics of steps 2 and 4 (one aggregate pass,
+plus a bounded collect for exact medians) read a materialised, column-pruned
+table instead of repeating the shuffle; the cleaned table's quality counts
+ride along its write through ``observe``.
 """
 
 from __future__ import annotations
@@ -176,19 +177,34 @@ def clean_posts(raw: DataFrame, out_path: str, *, keep=ALWAYS_KEPT,
     """
     spark = raw.sparkSession
     raw = nan_to_null(raw)
-    raw_obs = Observation("raw")
-    observed = raw.observe(raw_obs, *quality_counts(raw, text, created))
+    # The raw counts get their own pass: an observation before the shuffle
+    # would sit in a map stage, whose re-run after a lost executor could
+    # count rows twice.
+    raw_stats = raw.agg(*quality_counts(raw, text, created)).first().asDict()
     distinct_path = f"{out_path}/distinct"
-    drop_duplicate_rows(observed).write.mode("overwrite").parquet(distinct_path)
+    drop_duplicate_rows(raw).write.mode("overwrite").parquet(distinct_path)
     distinct = spark.read.parquet(distinct_path)
 
-    dropped = sparse_columns(distinct, max_null_ratio, keep)
+    # One pass gives the row count, every column's non-NULL count and, for
+    # numbers, a distinct-value estimate that sizes the exact median search.
+    numeric = numeric_columns(distinct)
+    stats = distinct.agg(F.count(F.lit(1)).alias("__rows"),
+                         *[F.count(_c(c)).alias(f"n{i}") for i, c in enumerate(distinct.columns)],
+                         *[F.approx_count_distinct(_c(c)).alias(f"d{i}")
+                           for i, c in enumerate(distinct.columns) if c in numeric]).first()
+    rows = stats["__rows"]
+    filled = {c: stats[f"n{i}"] for i, c in enumerate(distinct.columns)}
+    dropped = [c for c in distinct.columns
+               if c not in keep and rows - filled[c] > rows * max_null_ratio]
     kept = distinct.drop(*dropped)
-    null_counts = kept.agg(*[F.count_if(_c(c).isNull()).alias(c)
-                             for c in numeric_columns(kept)]).first() \
-        if numeric_columns(kept) else {}
-    to_fill = [c for c in numeric_columns(kept) if null_counts[c] > 0]
-    medians = column_medians(kept, to_fill, exact=exact_median)
+    to_fill = [c for c in numeric_columns(kept) if filled[c] < rows]
+    if exact_median and to_fill:
+        estimates = {c: stats[f"d{i}"] for i, c in enumerate(distinct.columns) if c in to_fill}
+        found = exact_order_statistics(kept, {c: [0.5] for c in to_fill},
+                                       known_counts=filled, known_distinct=estimates)
+        medians = {c: found[c][0.5] for c in to_fill}
+    else:
+        medians = column_medians(kept, to_fill, exact=exact_median)
 
     cleaned = normalise(fill_numbers(fill_strings(kept), medians), text, created)
     clean_obs = Observation("cleaned")
@@ -199,7 +215,7 @@ def clean_posts(raw: DataFrame, out_path: str, *, keep=ALWAYS_KEPT,
         cleaned=spark.read.parquet(cleaned_path),
         dropped_columns=dropped,
         medians=medians,
-        raw_stats=dict(raw_obs.get),
+        raw_stats=raw_stats,
         clean_stats=dict(clean_obs.get),
         raw_columns=len(raw.columns),
     )

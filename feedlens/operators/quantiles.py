@@ -55,19 +55,26 @@ def _value(df: DataFrame, name: str) -> Column:
 
 def exact_order_statistics(df: DataFrame, wanted: dict[str, list[float]],
                            *, accuracy: int = 10_000,
-                           max_values: int = 100_000
+                           max_values: int = 100_000,
+                           known_counts: dict[str, int] | None = None,
+                           known_distinct: dict[str, int] | None = None
                            ) -> dict[str, dict[float, float | None]]:
     """Exact interpolated quantiles of numeric columns.
 
     ``wanted`` maps a column to probabilities in [0, 1].  The quantile at
     ``p`` interpolates linearly at position ``p * (n - 1)`` of the ascending
-    non-null values.  Columns without values give None.
+    non-null values.  Columns without values give None.  Callers that have
+    already counted the non-null values (``known_counts``) and estimated the
+    distinct values (``known_distinct``) of every column save those passes.
     """
     names = list(wanted)
     if not names:
         return {}
-    counts = df.agg(*[F.count(_value(df, c)).alias(f"n{i}")
-                      for i, c in enumerate(names)]).first()
+    if known_counts is not None and all(c in known_counts for c in names):
+        counts = {f"n{i}": known_counts[c] for i, c in enumerate(names)}
+    else:
+        counts = df.agg(*[F.count(_value(df, c)).alias(f"n{i}")
+                          for i, c in enumerate(names)]).first()
     brackets: list[_Bracket] = []
     plan: dict[str, list[tuple[float, int, int, float]]] = {}
     for i, c in enumerate(names):
@@ -82,11 +89,17 @@ def exact_order_statistics(df: DataFrame, wanted: dict[str, list[float]],
             brackets.append(_Bracket(c, sorted({k0, k1}), inside=n))
 
     pending = list(brackets)
+    first_round = True
     while pending:
-        sizes = df.agg(*[
-            F.approx_count_distinct(F.when(b.contains(_value(df, b.column)),
-                                           _value(df, b.column))).alias(f"d{j}")
-            for j, b in enumerate(pending)]).first()
+        if (first_round and known_distinct is not None
+                and all(b.column in known_distinct for b in pending)):
+            sizes = {f"d{j}": known_distinct[b.column] for j, b in enumerate(pending)}
+        else:
+            sizes = df.agg(*[
+                F.approx_count_distinct(F.when(b.contains(_value(df, b.column)),
+                                               _value(df, b.column))).alias(f"d{j}")
+                for j, b in enumerate(pending)]).first()
+        first_round = False
         small = [b for j, b in enumerate(pending) if sizes[f"d{j}"] <= max_values]
         large = [b for j, b in enumerate(pending) if sizes[f"d{j}"] > max_values]
         if small:
