@@ -17,7 +17,8 @@ Scale: step 1 is the only shuffle.  Its output is written once to the
 shared work folder, so the statistics of steps 2 and 4 (one aggregate pass,
 plus a bounded collect for exact medians) read a materialised, column-pruned
 table instead of repeating the shuffle; the cleaned table's quality counts
-ride along its write through ``observe``.
+ride along its write through ``observe``, and the raw table's counts come
+from the copy counts stored with the distinct rows.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ from feedlens.operators.quantiles import exact_order_statistics
 from feedlens.sources.tables import nan_to_null
 
 ALWAYS_KEPT = ("tweet_id", "text", "tweet_created")
+COPIES = "__copies"
 FILL_STRING = "Unknown"
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType,
                  T.FloatType, T.DoubleType, T.DecimalType)
@@ -177,21 +179,27 @@ def clean_posts(raw: DataFrame, out_path: str, *, keep=ALWAYS_KEPT,
     """
     spark = raw.sparkSession
     raw = nan_to_null(raw)
-    # The raw counts get their own pass: an observation before the shuffle
-    # would sit in a map stage, whose re-run after a lost executor could
-    # count rows twice.
-    raw_stats = raw.agg(*quality_counts(raw, text, created)).first().asDict()
+    # Distinct rows carry their number of copies, so the raw table's counts
+    # come from the stored distinct table, in the statistics pass below,
+    # rather than from an extra pass over the raw rows.
     distinct_path = f"{out_path}/distinct"
-    drop_duplicate_rows(raw).write.mode("overwrite").parquet(distinct_path)
-    distinct = spark.read.parquet(distinct_path)
+    (raw.groupBy(*[_c(c) for c in raw.columns]).agg(F.count(F.lit(1)).alias(COPIES))
+     .write.mode("overwrite").parquet(distinct_path))
+    stored = spark.read.parquet(distinct_path)
+    distinct = stored.drop(COPIES)
 
     # One pass gives the row count, every column's non-NULL count and, for
     # numbers, a distinct-value estimate that sizes the exact median search.
     numeric = numeric_columns(distinct)
-    stats = distinct.agg(F.count(F.lit(1)).alias("__rows"),
-                         *[F.count(_c(c)).alias(f"n{i}") for i, c in enumerate(distinct.columns)],
-                         *[F.approx_count_distinct(_c(c)).alias(f"d{i}")
-                           for i, c in enumerate(distinct.columns) if c in numeric]).first()
+    filled_in_row = sum((_c(c).isNotNull().cast("long") for c in distinct.columns),
+                        F.lit(0).cast("long"))
+    stats = stored.agg(F.count(F.lit(1)).alias("__rows"),
+                       F.sum(COPIES).alias("__raw_rows"),
+                       F.sum(F.col(COPIES) * filled_in_row).alias("__raw_filled"),
+                       *[F.count(_c(c)).alias(f"n{i}") for i, c in enumerate(distinct.columns)],
+                       *[F.approx_count_distinct(_c(c)).alias(f"d{i}")
+                         for i, c in enumerate(distinct.columns) if c in numeric]).first()
+    raw_stats = {"rows": stats["__raw_rows"] or 0, "filled_cells": stats["__raw_filled"] or 0}
     rows = stats["__rows"]
     filled = {c: stats[f"n{i}"] for i, c in enumerate(distinct.columns)}
     dropped = [c for c in distinct.columns
