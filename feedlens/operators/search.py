@@ -130,17 +130,20 @@ def _ranked(scored: DataFrame, k_max: int) -> DataFrame:
             .where(F.col("rank") <= F.lit(int(k_max))))
 
 
-def batch_search(index: SearchIndex, requests: DataFrame, default_k: int = 10,
-                 k1: float = DEFAULT_K1, b: float = DEFAULT_B) -> DataFrame:
+def batch_search(index: SearchIndex, requests: DataFrame, work: str,
+                 default_k: int = 10, k1: float = DEFAULT_K1,
+                 b: float = DEFAULT_B) -> DataFrame:
     """Top-k documents for every request ``(request_id, query_text, k)``.
 
     Requests are reduced to their distinct analysed term sets first, so a
-    query asked by a tenth of all users is scored once.  The distinct
-    queries' terms are broadcast (behind a row-count check) to the postings,
-    so a term held by many documents is joined where its postings lie
-    instead of in one task; scores are summed per (query, document) and cut
-    to the largest ``k`` any request wants with a per-query top-k that Spark
-    runs partly before the shuffle.  Ranking: score descending, then id.
+    query asked by a tenth of all users is scored once; the distinct queries
+    are stored under ``work`` with a numeric id, which keys the scoring
+    aggregation.  Their terms are broadcast (behind a row-count check) to
+    the postings, so a term held by many documents is joined where its
+    postings lie instead of in one task; scores are summed per (query,
+    document) and cut to the largest ``k`` any request wants with a
+    per-query top-k that Spark runs partly before the shuffle.  Ranking:
+    score descending, then document id.
     """
     spark = requests.sparkSession
     reqs = (requests.select("request_id",
@@ -149,15 +152,19 @@ def batch_search(index: SearchIndex, requests: DataFrame, default_k: int = 10,
                             .alias("terms"))
             .where((F.size("terms") > 0) & (F.col("k") > 0)))
     # Terms hold no spaces, so the joined term set is an exact query key.
-    reqs = reqs.withColumn("qid", F.array_join("terms", " "))
+    reqs = write_table(reqs.withColumn("query", F.array_join("terms", " ")),
+                       f"{work}/requests")
     k_max = reqs.agg(F.max("k")).first()[0]
     if k_max is None:
         return spark.createDataFrame(
             [], "request_id bigint, rank int, tweet_id bigint, score double")
-    queries = reqs.select("qid", "terms").dropDuplicates(["qid"])
+    queries = write_table(reqs.select("query", "terms").dropDuplicates(["query"])
+                          .withColumn("qid", F.monotonically_increasing_id()),
+                          f"{work}/queries")
     qterms = queries.select("qid", F.explode("terms").alias("term"))
     stats = corpus_stats(index)
     ranked = _ranked(_scored(qterms, index.postings, index.lexicon, stats, k1, b), k_max)
-    return (reqs.select("request_id", "qid", "k").join(ranked, "qid")
+    asked = reqs.join(queries.select("query", "qid"), "query").select("request_id", "qid", "k")
+    return (asked.join(ranked, "qid")
             .where(F.col("rank") <= F.col("k"))
             .select("request_id", F.col("rank").cast("int"), "tweet_id", "score"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedlens.operators import search as _search
 from feedlens.operators import terms as _terms
 from feedlens.plans import staging
+from feedlens.session import fresh_path
 from feedlens.sources.tables import read_table
 
 
@@ -38,4 +39,5 @@ def batch_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_table(spark, data_dir, "search_requests")
     return _search.batch_search(staging.search_index(spark, data_dir),
                                 requests.select("request_id", "query_text",
-                                                F.col("k").cast("int")))
+                                                F.col("k").cast("int")),
+                                fresh_path(spark, "batch-search"))

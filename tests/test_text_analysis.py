@@ -80,7 +80,8 @@ def test_batch_search_agrees_with_single_search(spark, small):
         [(1, "baggage lost", None), (2, "lost baggage", 3), (3, "!!!", 5), (4, "delay", 0),
          (5, "Delay", 2)], "request_id bigint, query_text string, k int")
     from feedlens.operators.search import batch_search
-    got = batch_search(staging.search_index(spark, small), requests)
+    from feedlens.session import fresh_path
+    got = batch_search(staging.search_index(spark, small), requests, fresh_path(spark, "t-bs"))
     rows = sorted(tuple(r) for r in got.collect())
     one = [(r["tweet_id"], r["score"]) for r in text.text_search(spark, small, "baggage lost", 10).collect()]
     assert [r[2] for r in rows if r[0] == 1] == [t for t, _ in one]
