@@ -97,3 +97,16 @@ def sorted_distinct_with_nulls(c: Column) -> Column:
     """
     return F.transform(F.array_sort(F.collect_set(F.struct(c.alias("v")))),
                        lambda s: s["v"])
+
+
+def wide_counts(df: DataFrame, row: str, column: str, values: list[str],
+                other: str = "other") -> DataFrame:
+    """Rows per ``row`` value with one count column per listed ``column``
+    value, plus ``other`` for the rest (NULL included); missing counts are 0.
+
+    The listed values make the pivot a single aggregation: Spark needs no
+    extra pass to discover them.
+    """
+    counts = [F.count_if(F.col(column) == v).alias(v) for v in values]
+    listed = F.coalesce(F.col(column).isin(*values), F.lit(False))
+    return df.groupBy(row).agg(*counts, F.count_if(~listed).alias(other))

@@ -409,3 +409,24 @@ SELECT name, count(*) AS posts,
        list_sort(list_distinct(list(airline))) AS airlines,
        sum(retweet_count) AS total_retweets
 FROM cleaned GROUP BY name"""
+
+
+SENTIMENT_LABELS = ["negative", "neutral", "positive"]
+
+
+def sentiment_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned posts per airline in one column per sentiment label (and one
+    for any other stored label), the wide table behind a grouped bar chart."""
+    from feedlens.operators.aggregates import wide_counts
+    return wide_counts(_posts(spark, data_dir), "airline", "airline_sentiment",
+                       SENTIMENT_LABELS)
+
+
+SENTIMENT_MATRIX_SQL = CLEANED_POSTS_SQL + """
+SELECT airline,
+       count(*) FILTER (WHERE airline_sentiment = 'negative') AS negative,
+       count(*) FILTER (WHERE airline_sentiment = 'neutral') AS neutral,
+       count(*) FILTER (WHERE airline_sentiment = 'positive') AS positive,
+       count(*) FILTER (WHERE airline_sentiment IS NULL
+                        OR airline_sentiment NOT IN ('negative', 'neutral', 'positive')) AS other
+FROM cleaned GROUP BY airline"""

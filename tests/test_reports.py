@@ -49,6 +49,8 @@ CASES = [
     (tables.size_profile, tables.SIZE_PROFILE_SQL),
     (tables.validate_raw_rows, tables.VALIDATE_RAW_ROWS_SQL),
     (tables.conflicting_tweet_versions, tables.CONFLICTING_TWEET_VERSIONS_SQL),
+    (tables.airline_alias_resolution, tables.AIRLINE_ALIAS_RESOLUTION_SQL),
+    (posts.sentiment_matrix, posts.SENTIMENT_MATRIX_SQL),
 ]
 
 
