@@ -63,3 +63,21 @@ REVIEW_ACTION_SUMMARY_SQL = CLEANED_POSTS_SQL + "," + LATEST_REVIEWS_SQL + """,
 posts AS (SELECT DISTINCT airline, tweet_id FROM cleaned)
 SELECT p.airline, coalesce(lower(trim(l.action_taken)), 'none') AS action, count(*) AS posts
 FROM posts p JOIN latest l ON p.tweet_id = l.tweet_id GROUP BY 1, 2"""
+
+
+def orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reviewer (NULL is one group), distinct reviews naming a post id
+    that no cleaned post has, and how many such post ids they name."""
+    reviews = read_table(spark, data_dir, "tweet_reviews").dropDuplicates(["review_id"])
+    known = staging.cleaned_posts(spark, data_dir).select("tweet_id")
+    orphans = reviews.join(known, "tweet_id", "left_anti")
+    return orphans.groupBy("reviewer").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_distinct("tweet_id").alias("unknown_posts"))
+
+
+ORPHAN_REVIEWS_SQL = CLEANED_POSTS_SQL + """,
+reviews AS (SELECT DISTINCT ON (review_id) * FROM tweet_reviews)
+SELECT reviewer, count(*) AS reviews, count(DISTINCT tweet_id) AS unknown_posts
+FROM reviews r WHERE NOT EXISTS (SELECT 1 FROM cleaned c WHERE c.tweet_id = r.tweet_id)
+GROUP BY reviewer"""

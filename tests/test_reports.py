@@ -51,6 +51,7 @@ CASES = [
     (tables.conflicting_tweet_versions, tables.CONFLICTING_TWEET_VERSIONS_SQL),
     (tables.airline_alias_resolution, tables.AIRLINE_ALIAS_RESOLUTION_SQL),
     (posts.sentiment_matrix, posts.SENTIMENT_MATRIX_SQL),
+    (reviews.orphan_reviews, reviews.ORPHAN_REVIEWS_SQL),
 ]
 
 
