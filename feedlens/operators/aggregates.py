@@ -70,11 +70,6 @@ def numeric_summary(df: DataFrame, column: str) -> DataFrame:
                   F.max(v).alias("max"))
 
 
-def round_half_up(c: Column, places: int = 2) -> Column:
-    """Round halves away from zero on the value as computed."""
-    return F.round(c, places)
-
-
 def bucket_label(value: Column, edges: list[tuple[float, float, str]],
                  other: str) -> Column:
     """Label of the half-open interval ``[lo, hi)`` holding ``value``.
