@@ -116,10 +116,14 @@ def _scored(query_terms_: DataFrame, postings: DataFrame, lexicon: DataFrame,
     query terms first, so the postings meet a single broadcast table.
     """
     weighted = small_side(query_terms_.join(lexicon, "term").crossJoin(F.broadcast(stats)))
+    # A (query, document) pair recurs at most once per query term, and those
+    # rows come from different postings, so combining map-side saves nothing:
+    # shuffle first and sum once.  No key can be hot, for the same reason.
     return (postings.join(weighted, "term")
             .select("qid", "tweet_id",
                     _bm25(F.col("tf"), F.col("doc_len"), F.col("df"), F.col("n_docs"),
                           F.col("avgdl"), k1, b).alias("s"))
+            .repartition("qid", "tweet_id")
             .groupBy("qid", "tweet_id").agg(F.sum("s").alias("score"))
             .where(F.col("score") > 0))
 
