@@ -81,3 +81,60 @@ reviews AS (SELECT DISTINCT ON (review_id) * FROM tweet_reviews)
 SELECT reviewer, count(*) AS reviews, count(DISTINCT tweet_id) AS unknown_posts
 FROM reviews r WHERE NOT EXISTS (SELECT 1 FROM cleaned c WHERE c.tweet_id = r.tweet_id)
 GROUP BY reviewer"""
+
+
+def reviewer_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per agent and UTC day of decision: reviews made (each review once),
+    distinct posts reviewed, and the share of reviews that reopened a case."""
+    from feedlens.functions.times import utc_day
+    reviews = read_table(spark, data_dir, "tweet_reviews").dropDuplicates(["review_id"])
+    return (reviews.groupBy("reviewer", utc_day(F.col("reviewed_at")).alias("day"))
+            .agg(F.count(F.lit(1)).alias("reviews"),
+                 F.count_distinct("tweet_id").alias("posts"),
+                 (F.count_if(F.col("is_reviewed") == F.lit(False)) / F.count(F.lit(1)))
+                 .alias("reopened_share")))
+
+
+REVIEWER_WORKLOAD_SQL = """
+WITH reviews AS (SELECT DISTINCT ON (review_id) * FROM tweet_reviews)
+SELECT reviewer, CAST(timezone('UTC', reviewed_at) AS DATE) AS day, count(*) AS reviews,
+       count(DISTINCT tweet_id) AS posts,
+       count(*) FILTER (WHERE is_reviewed = false) / count(*) AS reopened_share
+FROM reviews GROUP BY 1, 2"""
+
+
+def retweet_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per post with usable polls: polls, first and latest count (by poll time,
+    then observation id) and the growth per hour between them (NULL when both
+    polls share a time).  Only aggregates are used: a post polled very often
+    costs one partial result per input partition, not one task's memory."""
+    polls = (read_table(spark, data_dir, "retweet_counts")
+             .where(F.col("retweet_count").isNotNull())
+             .dropDuplicates(["obs_id"]))
+    order = F.struct("observed_at", "obs_id")
+    grown = polls.groupBy("tweet_id").agg(
+        F.count(F.lit(1)).alias("polls"),
+        F.min_by("retweet_count", order).alias("first_count"),
+        F.max_by("retweet_count", order).alias("latest_count"),
+        F.min("observed_at").alias("first_at"),
+        F.max("observed_at").alias("latest_at"))
+    hours = (F.unix_seconds("latest_at") - F.unix_seconds("first_at")) / F.lit(3600.0)
+    return grown.select(
+        "tweet_id", "polls", "first_count", "latest_count",
+        F.when(hours > 0, (F.col("latest_count") - F.col("first_count")) / hours)
+        .alias("growth_per_hour"))
+
+
+RETWEET_GROWTH_SQL = """
+WITH polls AS (SELECT DISTINCT ON (obs_id) * FROM retweet_counts WHERE retweet_count IS NOT NULL),
+g AS (
+  SELECT tweet_id, count(*) AS polls,
+         arg_min(retweet_count, (observed_at, obs_id)) AS first_count,
+         arg_max(retweet_count, (observed_at, obs_id)) AS latest_count,
+         min(observed_at) AS first_at, max(observed_at) AS latest_at
+  FROM polls GROUP BY tweet_id)
+SELECT tweet_id, polls, first_count, latest_count,
+       CASE WHEN epoch(latest_at) > epoch(first_at)
+            THEN (latest_count - first_count) / ((epoch(latest_at) - epoch(first_at)) / 3600.0) END
+         AS growth_per_hour
+FROM g"""

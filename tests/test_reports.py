@@ -52,6 +52,8 @@ CASES = [
     (tables.airline_alias_resolution, tables.AIRLINE_ALIAS_RESOLUTION_SQL),
     (posts.sentiment_matrix, posts.SENTIMENT_MATRIX_SQL),
     (reviews.orphan_reviews, reviews.ORPHAN_REVIEWS_SQL),
+    (reviews.reviewer_workload, reviews.REVIEWER_WORKLOAD_SQL),
+    (reviews.retweet_growth, reviews.RETWEET_GROWTH_SQL),
 ]
 
 
