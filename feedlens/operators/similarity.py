@@ -15,9 +15,9 @@ true ones.  Prefixes hold the rarest shingles, so the join lists stay short
 even when templated texts share most of their words.
 
 Clusters are the connected components of "same text or near copy" links
-between post ids, found by propagating the smallest post id along the
-links until nothing changes; each round is written to the work folder so
-the lineage stays short.
+between post ids, found by smallest-label propagation with pointer jumping
+until nothing changes; each round is written to the work folder so the
+lineage stays short.
 """
 
 from __future__ import annotations
@@ -103,31 +103,41 @@ def near_duplicate_pairs(texts: DataFrame, threshold: float = 0.8) -> DataFrame:
     return scored.where(F.col("jaccard") >= threshold)
 
 
-def connected_labels(nodes: DataFrame, edges: DataFrame, work: str,
-                     max_rounds: int = 100) -> DataFrame:
-    """Smallest label reachable from each node.
+def connected_components(nodes: DataFrame, edges: DataFrame, work: str,
+                         max_rounds: int = 200) -> DataFrame:
+    """``(node, component)``: the smallest node id connected to each node.
 
-    ``nodes``: ``(node, label)``; ``edges``: ``(src, dst)``, taken as
-    undirected.  Each round gives every node the smallest label among itself
-    and its neighbours; rounds stop when no label changes.
+    ``nodes`` has a column ``node`` (long ids); ``edges`` has ``src`` and
+    ``dst``, taken as undirected.  Each round takes, for every node, the
+    smallest label among itself and its neighbours, then jumps each label
+    to that label's own label (pointer jumping), so long chains collapse in
+    a number of rounds that grows with the logarithm of their length
+    rather than with it.  Rounds stop when no label changes; each round is
+    written to ``work``.
     """
-    spark = nodes.sparkSession
     both = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     both = write_table(both, f"{work}/edges")
-    labels = write_table(nodes.select("node", "label"), f"{work}/labels-0")
+    labels = write_table(nodes.select("node", F.col("node").alias("label")).distinct(),
+                         f"{work}/labels-0")
     for round_ in range(1, max_rounds + 1):
         offered = (both.join(labels, both["src"] == labels["node"])
                    .select(F.col("dst").alias("node"), F.col("label").alias("offer")))
-        best = offered.groupBy("node").agg(F.min("offer").alias("offer"))
-        updated = (labels.join(best, "node", "left")
-                   .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("changed")))
-        updated = write_table(updated, f"{work}/labels-{round_}")
+        best = (labels.join(offered.groupBy("node").agg(F.min("offer").alias("offer")),
+                            "node", "left")
+                .select("node", "label",
+                        F.least("label", F.coalesce("offer", "label")).alias("m")))
+        hop = best.select(F.col("node").alias("h_node"), F.col("m").alias("h_m"))
+        jumped = (best.join(hop, best["m"] == hop["h_node"], "left")
+                  .select("node", F.least("m", F.coalesce("h_m", "m")).alias("next"), "label"))
+        updated = write_table(
+            jumped.select("node", F.col("next").alias("label"),
+                          (F.col("next") != F.col("label")).alias("changed")),
+            f"{work}/labels-{round_}")
         labels = updated.select("node", "label")
         if updated.where(F.col("changed")).limit(1).count() == 0:
             break
-    return spark.read.parquet(f"{work}/labels-{round_}").select("node", "label")
+    return labels.select("node", F.col("label").alias("component"))
 
 
 def near_duplicate_clusters(posts: DataFrame, texts: DataFrame, pairs: DataFrame,
@@ -136,22 +146,23 @@ def near_duplicate_clusters(posts: DataFrame, texts: DataFrame, pairs: DataFrame
 
     ``texts`` and ``pairs`` come from :func:`distinct_texts` and
     :func:`near_duplicate_pairs`.  Graph nodes are texts; a post with several
-    texts links them (a star to its first text, not all pairs).  A text
-    starts with the smallest post id holding it; components then carry their
-    smallest post id, which is the ``cluster_id`` of every post in them.
+    texts links them (a star to its first text, not all pairs).  The smallest
+    post id of each connected component is the ``cluster_id`` of every post
+    in it.
     """
     links = (posts.select(F.col(key).alias("post"), F.col(text).alias("text"))
              .where(F.col("text").isNotNull() & (F.col("text") != "")).distinct())
     node_of = links.join(texts.select("text", F.col("text_id").alias("node")), "text")
-    nodes = node_of.groupBy("node").agg(F.min("post").alias("label"))
     first_text = node_of.groupBy("post").agg(F.min("node").alias("first"))
     star = (node_of.join(first_text, "post")
             .where(F.col("node") != F.col("first"))
             .select(F.col("first").alias("src"), F.col("node").alias("dst")))
     near = pairs.select(F.col("id_a").alias("src"), F.col("id_b").alias("dst"))
-    labels = connected_labels(nodes, star.unionByName(near), work)
-    clustered = (node_of.join(labels, "node").groupBy("post")
-                 .agg(F.min("label").alias("cluster_id")))
+    components = connected_components(node_of.select("node"), star.unionByName(near), work)
+    in_component = node_of.join(components, "node")
+    smallest = in_component.groupBy("component").agg(F.min("post").alias("cluster_id"))
+    clustered = (in_component.join(smallest, "component")
+                 .select("post", "cluster_id").distinct())
     sizes = clustered.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("size"))
     return (clustered.join(sizes, "cluster_id").where(F.col("size") >= 2)
             .select(F.col("post").alias(key), "cluster_id", "size"))
