@@ -50,6 +50,7 @@ def word_frequencies(texts: DataFrame, top: int = 150, text: str = "text") -> Da
     ``weight = n / largest n``."""
     counts = fold_plurals(kept_token_counts(word_tokens(texts, text)))
     best = counts.orderBy(F.desc("n"), F.asc("term")).limit(top)
+    # The window spans only the ``top`` rows left after the limit.
     return best.select("term", F.col("n").cast("bigint"),
                        (F.col("n") / F.max("n").over(Window.partitionBy())).alias("weight"))
 

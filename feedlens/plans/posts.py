@@ -213,6 +213,7 @@ def top_k_preview(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Top posts by retweets, ranked, with an 80-character preview."""
     order = [F.desc("retweet_count"), F.asc("tweet_id"), F.asc("airline"), F.asc("text")]
     top = top_n(_posts(spark, data_dir), order, k)
+    # Numbering the k rows left after the top-k needs one small window.
     ranked = top_n_per_group(top.withColumn("_all", F.lit(0)), ["_all"], order, k)
     return ranked.select(
         F.col("rank").cast("int"), "airline", "retweet_count",
