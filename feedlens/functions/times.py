@@ -48,3 +48,29 @@ def parse_offset(tz: str) -> int:
     digits = text.lstrip("+-").replace(":", "")
     hours, minutes = int(digits[:2]), int(digits[2:4] or 0)
     return sign * (hours * 3600 + minutes * 60)
+
+
+# Time-zone labels used in exports and the IANA zones they stand for.
+ZONE_LABELS = {
+    "Eastern Time (US & Canada)": "America/New_York",
+    "Central Time (US & Canada)": "America/Chicago",
+    "Mountain Time (US & Canada)": "America/Denver",
+    "Pacific Time (US & Canada)": "America/Los_Angeles",
+    "Arizona": "America/Phoenix",
+    "Alaska": "America/Juneau",
+    "Hawaii": "Pacific/Honolulu",
+    "Atlantic Time (Canada)": "America/Halifax",
+    "London": "Europe/London",
+}
+
+
+def zone_of(label: Column) -> Column:
+    """The IANA zone of a time-zone label (trimmed, exact case), or NULL."""
+    pairs = [F.lit(x) for kv in ZONE_LABELS.items() for x in kv]
+    return F.element_at(F.create_map(*pairs), F.trim(label))
+
+
+def local_hour(ts: Column, zone: Column) -> Column:
+    """Hour of day of an instant in a named zone, independent of the session zone."""
+    shifted = F.unix_seconds(F.from_utc_timestamp(ts, zone))
+    return F.floor(F.pmod(shifted, F.lit(86400)) / F.lit(3600)).cast("int")

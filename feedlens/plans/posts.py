@@ -431,3 +431,37 @@ SELECT airline,
        count(*) FILTER (WHERE airline_sentiment IS NULL
                         OR airline_sentiment NOT IN ('negative', 'neutral', 'positive')) AS other
 FROM cleaned GROUP BY airline"""
+
+
+def hub_hour_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned posts per airline and hour of day in the airline's hub time
+    zone, for staffing by local peak hours.  Airlines not in the airline
+    list, unknown hub zones and posts without a time are left out."""
+    from feedlens.functions.times import local_hour, zone_of
+    from feedlens.operators.joins import small_side
+    hubs = small_side(read_table(spark, data_dir, "airlines")
+                      .select(F.col("name").alias("airline"), "hub_timezone",
+                              zone_of(F.col("hub_timezone")).alias("zone"))
+                      .where(F.col("zone").isNotNull()))
+    posts = _posts(spark, data_dir).where(F.col("tweet_created").isNotNull())
+    return (posts.join(hubs, "airline")
+            .groupBy("airline", "hub_timezone",
+                     local_hour(F.col("tweet_created"), F.col("zone")).alias("local_hour"))
+            .agg(F.count(F.lit(1)).alias("posts")))
+
+
+def _hub_sql() -> str:
+    from feedlens.functions.times import ZONE_LABELS
+    cases = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in ZONE_LABELS.items())
+    return CLEANED_POSTS_SQL + f""",
+hubs AS (
+  SELECT name AS airline, hub_timezone, CASE trim(hub_timezone) {cases} END AS zone FROM airlines)
+SELECT c.airline, h.hub_timezone,
+       CAST(hour(timezone(h.zone, timezone('UTC', c.tweet_created))) AS INTEGER) AS local_hour,
+       count(*) AS posts
+FROM cleaned c JOIN hubs h ON c.airline = h.airline
+WHERE c.tweet_created IS NOT NULL AND h.zone IS NOT NULL
+GROUP BY 1, 2, 3"""
+
+
+HUB_HOUR_ACTIVITY_SQL = _hub_sql()
