@@ -30,6 +30,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# Narrowing rounds before the exact fallback; a few suffice for 10^12 values.
+MAX_ROUNDS = 12
+
+
 @dataclass
 class _Bracket:
     column: str
@@ -90,7 +94,14 @@ def exact_order_statistics(df: DataFrame, wanted: dict[str, list[float]],
 
     pending = list(brackets)
     first_round = True
+    rounds = 0
     while pending:
+        rounds += 1
+        if rounds > MAX_ROUNDS:
+            # Approximations that keep missing are not expected; rather than
+            # loop, finish these brackets with Spark's exact percentile.
+            _resolve_exactly(df, pending)
+            break
         if (first_round and known_distinct is not None
                 and all(b.column in known_distinct for b in pending)):
             sizes = {f"d{j}": known_distinct[b.column] for j, b in enumerate(pending)}
@@ -169,3 +180,15 @@ def _narrow(df: DataFrame, brackets: list[_Bracket], accuracy: int) -> None:
             b.inside = df.where(_value(df, b.column).isNotNull()).count()
         else:
             b.below, b.inside = below, inside
+
+
+def _resolve_exactly(df: DataFrame, brackets: list[_Bracket]) -> None:
+    """Read each wanted rank with Spark's exact percentile (one buffer of the
+    column's distinct values: the last resort, not the plan)."""
+    for b in brackets:
+        v = _value(df, b.column)
+        n = df.where(v.isNotNull()).count()
+        for k in b.ranks:
+            p = k / (n - 1) if n > 1 else 0.0
+            b.values[k] = df.agg(F.percentile(v, F.lit(p))).first()[0]
+
