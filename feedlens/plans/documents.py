@@ -8,6 +8,7 @@ fresh folder under the work folder and never over the stored documents.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ from feedlens.sources.documents import scan_documents as _scan, write_table
 from feedlens.sources.layout import lookup_report, write_by_key
 from feedlens.sources.tables import read_table
 
+log = logging.getLogger("feedlens")
+
 AIRLINE = "airline_info.name"
 SENTIMENT = "airline_info.sentiment"
 CONFIDENCE = "airline_info.confidence"
@@ -49,7 +52,9 @@ def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nest the cleaned posts and replace the stored document table."""
-    return staging.published(spark, data_dir).documents
+    published = staging.published(spark, data_dir)
+    log.info("publish_documents: inserted %d", published.inserted)
+    return published.documents
 
 
 def scan_documents(spark: SparkSession, data_dir: str,
@@ -303,6 +308,7 @@ def update_one(spark: SparkSession, data_dir: str, airline: str = "Virgin Americ
         {"is_reviewed": F.lit(True), "reviewer_note": F.lit(note),
          "action_taken": F.lit("Pending")},
         fresh_path(spark, "documents-update-one"))
+    log.info("update_one: matched %d, modified %d", result.matched, result.modified)
     return result.table
 
 
@@ -314,6 +320,7 @@ def update_many(spark: SparkSession, data_dir: str, sentiment: str = "positive",
         {"retweet_count": (F.coalesce(F.col("retweet_count"), F.lit(0.0))
                            + F.lit(float(increment)))},
         fresh_path(spark, "documents-update-many"))
+    log.info("update_many: matched %d, modified %d", result.matched, result.modified)
     return result.table
 
 
@@ -321,6 +328,7 @@ def delete_many(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> D
     """Delete documents with label confidence below ``threshold``."""
     result = mutations.delete_all(_docs(spark, data_dir), F.col(CONFIDENCE) < threshold,
                                   fresh_path(spark, "documents-delete-many"))
+    log.info("delete_many: deleted %d", result.deleted)
     return result.table
 
 
@@ -328,6 +336,7 @@ def delete_one(spark: SparkSession, data_dir: str, sentiment: str = "neutral") -
     """Delete the first document of one sentiment."""
     result = mutations.delete_first(_docs(spark, data_dir), F.col(SENTIMENT) == sentiment,
                                     fresh_path(spark, "documents-delete-one"))
+    log.info("delete_one: deleted %d", result.deleted)
     return result.table
 
 
@@ -348,6 +357,8 @@ def apply_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
         {"is_reviewed": upd("is_reviewed"), "reviewer_note": upd("reviewer_note"),
          "action_taken": upd("action_taken"), "last_reviewed_at": upd("reviewed_at")},
         fresh_path(spark, "documents-reviewed"))
+    log.info("apply_reviews: %d documents updated, %d reviews name no document",
+             result.matched, orphan_review_count(spark, data_dir))
     return result.table
 
 
@@ -376,4 +387,5 @@ def refresh_retweet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         {"retweet_count": upd("retweet_count").cast("double"),
          "counts_observed_at": upd("observed_at")},
         fresh_path(spark, "documents-refreshed"))
+    log.info("refresh_retweet_counts: %d documents updated", result.matched)
     return result.table
