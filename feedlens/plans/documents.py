@@ -389,3 +389,21 @@ def refresh_retweet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         fresh_path(spark, "documents-refreshed"))
     log.info("refresh_retweet_counts: %d documents updated", result.matched)
     return result.table
+
+
+FACET_REPORT_SQL = DOCUMENTS_SQL + """,
+pos AS (
+  SELECT airline_info.name AS airline, count(*) AS positive_count FROM documents
+  WHERE airline_info.sentiment = 'positive' GROUP BY 1
+  ORDER BY positive_count DESC, airline NULLS FIRST LIMIT 5),
+neg AS (
+  SELECT feedback.negative_reason AS reason, count(*) AS complaint_count FROM documents
+  WHERE airline_info.sentiment = 'negative' GROUP BY 1
+  ORDER BY complaint_count DESC, reason NULLS FIRST LIMIT 5)
+SELECT
+  (SELECT coalesce(list({'airline': airline, 'positive_count': positive_count}
+                        ORDER BY positive_count DESC, airline NULLS FIRST), []) FROM pos)
+    AS top_airlines,
+  (SELECT coalesce(list({'reason': reason, 'complaint_count': complaint_count}
+                        ORDER BY complaint_count DESC, reason NULLS FIRST), []) FROM neg)
+    AS top_complaints"""

@@ -40,6 +40,7 @@ CASES = [
     (documents.top_complaints, documents.TOP_COMPLAINTS_SQL),
     (documents.sentiment_distribution, documents.SENTIMENT_DISTRIBUTION_SQL),
     (documents.confidence_histogram, documents.CONFIDENCE_HISTOGRAM_SQL),
+    (documents.facet_report, documents.FACET_REPORT_SQL),
     (reviews.review_backlog, reviews.REVIEW_BACKLOG_SQL),
     (reviews.review_action_summary, reviews.REVIEW_ACTION_SUMMARY_SQL),
     (tables.profile_dimensions, tables.PROFILE_DIMENSIONS_SQL),
