@@ -4,15 +4,15 @@ The stored table is a Parquet folder with one sub-folder per export
 (``export=<id>``).  Loading an export keeps its distinct rows that no other
 export already stored (rows compared on every column, NULLs equal, NaN as
 NULL) and overwrites that export's own sub-folder, so loading it again
-gives the same rows.  A ledger folder records finished exports; after a
+gives the same rows.  Each stored row carries a SHA-256 digest of its
+values, so checking a new export against everything stored reads and joins
+that one column rather than whole rows.  A ledger folder records finished exports; after a
 stop, loads resume with the exports not in the ledger, and a half-written
-sub-folder is simply written again.  One loader should run at a time.
+sub-folder is never read and is simply written again.  One loader should run at a time.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +20,7 @@ from feedlens.session import path_exists
 from feedlens.sources.tables import nan_to_null
 
 PART = "export"
+DIGEST = "_row_digest"
 
 
 class IncrementalTable:
@@ -40,22 +41,29 @@ class IncrementalTable:
             return set()
         return {r[PART] for r in ledger.select(F.col(PART).cast("string")).distinct().collect()}
 
+    def _stored(self, exclude: str | None = None) -> DataFrame | None:
+        """Rows of finished exports only: a folder left half-written by a
+        stop belongs to an unfinished export and is not read."""
+        paths = [f"{self.rows_path}/{PART}={i}" for i in sorted(self.done()) if i != exclude]
+        if not paths:
+            return None
+        return self.spark.read.option("basePath", self.rows_path).parquet(*paths)
+
     def rows(self) -> DataFrame | None:
-        """The stored rows, without the export column."""
-        stored = self._read(self.rows_path)
-        return None if stored is None else stored.drop(PART)
+        """The stored rows of finished exports, without bookkeeping columns."""
+        stored = self._stored()
+        return None if stored is None else stored.drop(PART, DIGEST)
 
     def load(self, export_id: str, export: DataFrame, force: bool = False) -> bool:
         """Store an export's new rows; False if it was already loaded."""
         if not force and export_id in self.done():
             return False
-        rows = nan_to_null(export).dropDuplicates()
-        stored = self._read(self.rows_path)
-        if stored is not None:
-            others = stored.where(F.col(PART).cast("string") != export_id).drop(PART)
-            same = reduce(lambda a, b: a & b,
-                          [rows[c].eqNullSafe(others[c]) for c in rows.columns])
-            rows = rows.join(others, same, "left_anti")
+        rows = nan_to_null(export)
+        digest = F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in rows.columns])), 256)
+        rows = rows.withColumn(DIGEST, digest).dropDuplicates([DIGEST])
+        others = self._stored(exclude=export_id)
+        if others is not None:
+            rows = rows.join(others.select(DIGEST), DIGEST, "left_anti")
         rows.write.mode("overwrite").parquet(f"{self.rows_path}/{PART}={export_id}")
         (self.spark.createDataFrame([(export_id,)], f"{PART} string")
          .withColumn("loaded_at", F.current_timestamp())
