@@ -175,3 +175,14 @@ def test_classifiers_meet_their_accuracy(spark):
              .first()[0])
     assert acc_r >= 0.5
     assert pred_r.select("tweet_id").distinct().count() == pred_r.count()
+
+
+def test_exact_quantile_fallback_agrees(spark, monkeypatch):
+    from feedlens.operators import quantiles
+    rng = random.Random(5)
+    values = [rng.random() * 10 for _ in range(500)]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    monkeypatch.setattr(quantiles, "MAX_ROUNDS", 0)
+    got = exact_order_statistics(df, {"x": [0.1, 0.5, 0.9]})
+    assert [got["x"][p] for p in (0.1, 0.5, 0.9)] == \
+        pytest.approx(list(np.quantile(np.array(values), [0.1, 0.5, 0.9])))
