@@ -14,10 +14,10 @@ Jaccard index of their sets reaches a threshold.
 3. Links are confirmed on the full sets.
 
 Texts with equal sets are one node from the start.  In a bucket of equal
-keys every member is first compared with the smallest one, so a group of
-thousands of copies costs one comparison for each copy.  Only members that
-these links leave in different components are then compared with each other,
-so no link between two components is lost.
+keys every member is first compared with a few of its members, the leaders,
+so a group of thousands of copies costs a few comparisons for each copy.  Only
+members that these links leave in different components are then compared with
+each other, so no link between two components is lost.
 """
 
 from __future__ import annotations
@@ -37,6 +37,8 @@ from feedlens.operators.components import component_stars
 from feedlens.session import fresh_path
 
 SYMBOLS = 64
+#: Members of a bucket that all others are compared with at first.
+LEADERS = 8
 LANES = [f"lane_{i}" for i in range(SYMBOLS // 8)]
 _KEY_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _FACTORS = mixed(np.arange(1, SYMBOLS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -169,17 +171,19 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     nodes = spark.read.parquet(path)
 
     errors = radius(threshold_pct / 100)
-    least = F.min("id").over(Window.partitionBy("key"))
-    most = F.max("id").over(Window.partitionBy("key"))
+    bucket = Window.partitionBy("key")
+    leaders = F.array_distinct(F.array(*(
+        F.min_by("id", F.xxhash64("id", F.lit(i))).over(bucket) for i in range(LEADERS))))
     path = fresh_path(spark, "buckets")
     (nodes.select("id", *LANES).mapInArrow(_bucket_keys(errors), "key long, id long")
-     .select("key", "id", least.alias("least"), most.alias("most"))
-     .where(F.col("least") < F.col("most")).drop("most").write.parquet(path))
+     .select("key", "id", leaders.alias("leaders"), F.count(F.lit(1)).over(bucket).alias("members"))
+     .where(F.col("members") > 1).drop("members").write.parquet(path))
     buckets = spark.read.parquet(path)
 
     signatures = nodes.select("id", *LANES)
-    firsts = (buckets.where(F.col("id") != F.col("least"))
-              .select(F.col("least").alias("a"), F.col("id").alias("b")).distinct()
+    firsts = (buckets.select("id", F.explode("leaders").alias("leader"))
+              .where(F.col("id") != F.col("leader"))
+              .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
               .join(signatures.alias("x"), F.col("a") == F.col("x.id"))
               .join(signatures.alias("y"), F.col("b") == F.col("y.id"))
               .where(differing_symbols("x", "y") <= errors).select("a", "b"))
@@ -188,11 +192,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     # buckets whose members are still apart: compare those, whatever component they are in
     placed = (buckets.join(stars, buckets["id"] == stars["node"], "left")
-              .select("key", "id", "least", F.coalesce("component", "id").alias("component")))
+              .select("key", "id", F.coalesce("component", "id").alias("component")))
     apart = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where(F.col("low") < F.col("high")).select("key"))
-    members = (placed.where(F.col("id") != F.col("least")).join(apart, "key")
-               .join(signatures, "id"))
+    members = placed.join(apart, "key").join(signatures, "id")
     across = (members.alias("x").join(
         members.alias("y"),
         (F.col("x.key") == F.col("y.key")) & (F.col("x.id") < F.col("y.id"))
@@ -220,7 +223,8 @@ def _confirmed(rows: DataFrame, pairs: DataFrame, shingle_words: int,
     pairs = spark.read.parquet(path)
     named = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     path = fresh_path(spark, "shingle-sets")
-    (rows.join(named, "id", "left_semi")
+    # the ids grow with the documents, so the plan never depends on broadcasting them
+    (rows.join(named.hint("merge"), "id", "left_semi")
      .mapInArrow(_with_sets(shingle_words), "id long, shingles array<long>").write.parquet(path))
     sets = spark.read.parquet(path)
     a, b = (sets.select(F.col("id").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
