@@ -7,8 +7,16 @@ results reduced to ids, counts, digests and scores.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from feedlens.llm.length_packing import pack_by_length
+from feedlens.llm.personal_data import KINDS, find_personal_data, spans_text
+from feedlens.llm.quality_outliers import judge_quality
+from feedlens.llm.sharding import assign_shards
+from feedlens.llm.source_mixing import mix_sources
 from feedlens.llm.text_dedup import near_duplicate_groups
 from feedlens.session import table_path
 
@@ -17,6 +25,51 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
+def byte_level_tokenizer(folder: str | None = None) -> str:
+    """Content of the byte-level tokenizer in ``folder``, by default ``TOKENIZER_DIR``."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        return f.read()
+
+
+def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of each document, and whether the quality rules keep it."""
+    return judge_quality(documents(spark, data_dir))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their word pairs."""
     return near_duplicate_groups(documents(spark, data_dir), shingle_words=2, threshold_pct=80)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pieces of all documents in training sequences, with a checksum of their token ids."""
+    packed = pack_by_length(documents(spark, data_dir), byte_level_tokenizer())
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight shards of nearly equal bytes, with a checksum of each text."""
+    text = F.coalesce("text", F.lit(""))
+    docs = documents(spark, data_dir).withColumn("text_crc32", F.crc32(text.cast("binary")))
+    return assign_shards(docs, 8, columns=("doc_id", "text_crc32")).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def personal_data_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of personal data by kind in each document, and where it stands."""
+    found = find_personal_data(documents(spark, data_dir))
+
+    def count(kind: int):
+        return F.size(F.filter("base", lambda x: x["kind"] == kind)).cast("long")
+
+    return found.select("doc_id", *(count(i).alias(f"n_{k}") for i, k in enumerate(KINDS)),
+                        F.sha2(spans_text(F.col("base")).cast("binary"), 256).alias("base_sha256"),
+                        spans_text(F.col("spans")).alias("spans"))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mixture with weighted sources takes."""
+    mixed = mix_sources(documents(spark, data_dir)).documents
+    return mixed.withColumnRenamed("id", "doc_id").drop("source")
