@@ -9,15 +9,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.llm.language_id import identify_languages
 from feedlens.llm.length_packing import pack_by_length
+from feedlens.llm.license_scan import scan_licenses
+from feedlens.llm.ngram_scoring import score_texts
 from feedlens.llm.personal_data import KINDS, find_personal_data, spans_text
 from feedlens.llm.quality_outliers import judge_quality
 from feedlens.llm.sharding import assign_shards
 from feedlens.llm.source_mixing import mix_sources
 from feedlens.llm.text_dedup import near_duplicate_groups
+from feedlens.llm.vector_dedup import near_duplicate_vectors
 from feedlens.session import table_path
 
 
@@ -31,9 +35,34 @@ def byte_level_tokenizer(folder: str | None = None) -> str:
         return f.read()
 
 
+def id_part(id_col: str, parts: int) -> Column:
+    """The id's part by the checksum of its digits."""
+    return F.crc32(F.col(id_col).cast("string").cast("binary")) % parts
+
+
+def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of each document under a model of six sevenths of them."""
+    return score_texts(documents(spark, data_dir), training=id_part("doc_id", 7) != 2)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.9 or more."""
+    return near_duplicate_vectors(spark.read.parquet(table_path(data_dir, "embeddings")), threshold=0.9)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of each document, learned from three quarters of them."""
+    return identify_languages(documents(spark, data_dir), training=id_part("doc_id", 4) != 2)
+
+
+def license_notices_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every license notice in the documents, with its coverage and span."""
+    return scan_licenses(documents(spark, data_dir))
+
+
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of each document, and whether the quality rules keep it."""
-    return judge_quality(documents(spark, data_dir))
+    return judge_quality(documents(spark, data_dir)).drop("text_hash")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -158,7 +158,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     text = F.coalesce(F.col(text_col), F.lit(""))
     found = _stored(docs.select(
         F.monotonically_increasing_id().alias("row_id"), F.col(id_col).alias("id"),
-        F.xxhash64(text).alias("text_hash"), F.array_sort(_seeds(text)).alias("base"),
+        F.xxhash64(text_col).alias("text_hash"), F.array_sort(_seeds(text)).alias("base"),
         _tokens(text).alias("tokens")), "personal-data")
 
     tokens = (found.where(F.size("tokens") > 0)

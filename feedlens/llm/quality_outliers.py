@@ -30,7 +30,7 @@ CORE_SHARE = 0.75
 #: Smaller groups share one estimate for each language; still smaller ones reject nothing.
 MIN_GROUP = 100
 #: Distance, in robust standard deviations, beyond which a text is rejected.
-MAX_DISTANCE = 12.0
+MAX_DISTANCE = 8.0
 #: Words of ordinary text that soften the statistics of short texts.
 PRIOR_WORDS = 100
 
@@ -160,9 +160,9 @@ def covariance_estimates(rows: DataFrame) -> DataFrame:
 
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                   source_col: str = "source") -> DataFrame:
-    """One row per row of ``docs``: its id, counts, ``base_failed``, ``distance`` and ``kept``.
+    """One row per row of ``docs``: id, ``text_hash``, counts, ``base_failed``, ``distance``, ``kept``.
 
-    The counts are those of :func:`text_statistics`.  ``distance`` is null
+    ``text_hash`` tells texts with the same id apart.  The counts are those of :func:`text_statistics`.  ``distance`` is null
     where the fixed limits reject or too few comparable texts exist; the
     latter are kept.  A null or empty text has no words and is rejected; a null
     language or source is a group like any other; repeated rows are judged
@@ -170,6 +170,7 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     counted = text_statistics(docs, text_col, [
         F.monotonically_increasing_id().alias("row_id"), F.col(id_col).alias("id"),
+        F.xxhash64(text_col).alias("text_hash"),
         F.to_json(F.struct(F.col(lang_col).alias("lang"), F.col(source_col).alias("source"))).alias("own_peers"),
         F.to_json(F.struct(F.col(lang_col).alias("lang"))).alias("all_peers")])
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PCT * F.col("n_words"))
@@ -184,6 +185,6 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     distances = (judged.join(covariance_estimates(judged), "peers")
                  .select("row_id", F.sqrt(_distance()).alias("distance")))
     return counted.join(distances, "row_id", "left").select(
-        F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        F.col("id").alias(id_col), "text_hash", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "distance",
         (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= MAX_DISTANCE)).alias("kept"))

@@ -20,7 +20,7 @@ def counts(text):
 def test_counts_equal_plain_python(spark, small):
     for docs in (documents(spark, small), odd_documents(spark)):
         want = sorted(((r.doc_id, *counts(r.text)) for r in docs.select("doc_id", "text").collect()), key=str)
-        got = judge_quality(docs).collect()
+        got = judge_quality(docs).drop("text_hash").collect()
         assert sorted((tuple(r)[:7] for r in got), key=str) == want
         assert not any(r.base_failed and r.kept for r in got)
 
