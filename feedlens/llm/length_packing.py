@@ -6,69 +6,49 @@ fit, then the binary digits of what is left, longest first.  Each piece is a
 sequence of its own, so no sequence crosses documents and none needs padding.
 Sequences of equal length form a bucket from which batches can be drawn.
 
-Token ids come from a ``tokenizers`` file.  Its byte-level encoding treats the
-parts of a text before each single space on their own, so a worker encodes
-each distinct part once and joins the stored ids; a text with longer runs of
-white space is encoded as a whole.
+Token ids are those of a byte-level ``tokenizers`` file.  In such a file ids
+follow the order of merges, so its vocabulary serves as ``tiktoken`` ranks, and
+``tiktoken`` gives the same ids several times faster.
 """
 
 from __future__ import annotations
 
-import re
+import json
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.llm.words import by_bytes
 
-#: Encoded parts that a worker keeps; it starts anew when it has more.
-KEPT_PARTS = 1_000_000
+#: How byte-level vocabularies of this kind split a text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: A space between other white space and white space or the end.
-_WIDE_SPACE = re.compile(r"\s (?=\s|\Z)")
 
+def byte_ranks(tokenizer_json: str) -> dict[bytes, int]:
+    """The ids of a byte-level vocabulary by the bytes they stand for.
 
-class Encoder:
-    """Token ids of texts as little-endian unsigned 32-bit integers."""
-
-    def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True  # their strings are ordinary text here
-        self.known: dict[str, bytes] = {}
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes()
-                for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def encode(self, text: str) -> bytes:
-        if _WIDE_SPACE.search(text):
-            return self._whole([text])[0]
-        first, *rest = text.split(" ")
-        parts = [first, *(" " + x for x in rest)]
-        known = self.known
-        if new := list({x for x in parts if x not in known}):
-            if len(known) + len(new) > KEPT_PARTS:
-                known.clear()
-                new = list(set(parts))
-            known.update(zip(new, self._whole(new), strict=True))
-        return b"".join(map(known.__getitem__, parts))
-
-
-_encoders: dict[int, Encoder] = {}
+    Visible characters of Latin-1 stand for their own byte, the other bytes for
+    the characters from 256 on, in order.
+    """
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = sorted(set(range(256)) - set(visible))
+    byte = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    tokenizer = json.loads(tokenizer_json)
+    special = {x["content"] for x in tokenizer["added_tokens"]}
+    return {bytes(byte[c] for c in token): rank for token, rank in tokenizer["model"]["vocab"].items()
+            if token not in special}
 
 
-def _encoder(tokenizer_json: str) -> Encoder:
-    """The worker's encoder, kept from task to task."""
-    key = hash(tokenizer_json)
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = Encoder(tokenizer_json)
-    return _encoders[key]
+@lru_cache(maxsize=1)
+def encoding(tokenizer_json: str) -> tiktoken.Encoding:
+    """The worker's encoding, kept from task to task; special tokens are ordinary text."""
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=byte_ranks(tokenizer_json),
+                             special_tokens={})
 
 
 def piece_lengths(n_tokens: int, longest: int) -> list[int]:
@@ -78,15 +58,13 @@ def piece_lengths(n_tokens: int, longest: int) -> list[int]:
 
 
 def _pieces(tokenizer_json: str, longest: int, end_id: int):
-    end = np.array([end_id], "<u4").tobytes()
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_json)
+        encode = encoding(tokenizer_json).encode_ordinary
         for batch in batches:
             for part in by_bytes(batch, "text"):
                 rows, starts, lengths, ids, sizes = [], [], [], [], []
                 for row, text in enumerate(part.column("text").to_pylist()):
-                    tokens = encoder.encode(text or "") + end
+                    tokens = array("I", [*encode(text or ""), end_id]).tobytes()
                     start, size = 0, len(tokens) // 4
                     for length in piece_lengths(size, longest):
                         rows.append(row)

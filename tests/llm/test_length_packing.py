@@ -4,20 +4,20 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from feedlens.llm.jobs import byte_level_tokenizer, documents
-from feedlens.llm.length_packing import Encoder, pack_by_length
+from feedlens.llm.length_packing import encoding, pack_by_length
 from tests.llm.plain import odd_documents
 
 
-def test_parts_encode_like_the_whole_text():
+def test_ids_are_those_of_the_tokenizer_file():
     plain = Tokenizer.from_str(byte_level_tokenizer())
     plain.encode_special_tokens = True
-    encoder = Encoder(byte_level_tokenizer())
+    encode = encoding(byte_level_tokenizer()).encode_ordinary
     rng = random.Random(2)
     bits = [" ", " ", " ", "\n", "\t", " ", "\x85", "\x1c", " ", "a", "don't", "É", "12", "!?", "<|endoftext|>", "😀", "_"]
     for _ in range(5000):
         text = "".join(rng.choice(bits) for _ in range(rng.randrange(9)))
         want = plain.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == want, repr(text)
+        assert encode(text) == want, repr(text)
 
 
 def test_pieces_give_back_every_document(spark, small):
