@@ -25,7 +25,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.text import analyzed_terms
-from feedlens.operators.joins import small_side
 from feedlens.sources.documents import write_table
 
 DEFAULT_K1 = 1.2
@@ -115,7 +114,7 @@ def _scored(query_terms_: DataFrame, postings: DataFrame, lexicon: DataFrame,
     Document frequencies and corpus statistics are attached to the (small)
     query terms first, so the postings meet a single broadcast table.
     """
-    weighted = small_side(query_terms_.join(lexicon, "term").crossJoin(F.broadcast(stats)))
+    weighted = query_terms_.join(lexicon, "term").crossJoin(F.broadcast(stats))
     # A (query, document) pair recurs at most once per query term, and those
     # rows come from different postings, so combining map-side saves nothing:
     # shuffle first and sum once.  No key can be hot, for the same reason.

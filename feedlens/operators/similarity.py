@@ -15,9 +15,7 @@ true ones.  Prefixes hold the rarest shingles, so the join lists stay short
 even when templated texts share most of their words.
 
 Clusters are the connected components of "same text or near copy" links
-between post ids, found by smallest-label propagation with pointer jumping
-until nothing changes; each round is written to the work folder so the
-lineage stays short.
+between post ids, found by :mod:`feedlens.operators.components`.
 """
 
 from __future__ import annotations
@@ -25,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlens.operators.components import component_stars
 from feedlens.sources.documents import write_table
 
 def shingles(text: Column) -> Column:
@@ -103,45 +102,8 @@ def near_duplicate_pairs(texts: DataFrame, threshold: float = 0.8) -> DataFrame:
     return scored.where(F.col("jaccard") >= threshold)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, work: str,
-                         max_rounds: int = 200) -> DataFrame:
-    """``(node, component)``: the smallest node id connected to each node.
-
-    ``nodes`` has a column ``node`` (long ids); ``edges`` has ``src`` and
-    ``dst``, taken as undirected.  Each round takes, for every node, the
-    smallest label among itself and its neighbours, then jumps each label
-    to that label's own label (pointer jumping), so long chains collapse in
-    a number of rounds that grows with the logarithm of their length
-    rather than with it.  Rounds stop when no label changes; each round is
-    written to ``work``.
-    """
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = write_table(both, f"{work}/edges")
-    labels = write_table(nodes.select("node", F.col("node").alias("label")).distinct(),
-                         f"{work}/labels-0")
-    for round_ in range(1, max_rounds + 1):
-        offered = (both.join(labels, both["src"] == labels["node"])
-                   .select(F.col("dst").alias("node"), F.col("label").alias("offer")))
-        best = (labels.join(offered.groupBy("node").agg(F.min("offer").alias("offer")),
-                            "node", "left")
-                .select("node", "label",
-                        F.least("label", F.coalesce("offer", "label")).alias("m")))
-        hop = best.select(F.col("node").alias("h_node"), F.col("m").alias("h_m"))
-        jumped = (best.join(hop, best["m"] == hop["h_node"], "left")
-                  .select("node", F.least("m", F.coalesce("h_m", "m")).alias("next"), "label"))
-        updated = write_table(
-            jumped.select("node", F.col("next").alias("label"),
-                          (F.col("next") != F.col("label")).alias("changed")),
-            f"{work}/labels-{round_}")
-        labels = updated.select("node", "label")
-        if updated.where(F.col("changed")).limit(1).count() == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
-
-
 def near_duplicate_clusters(posts: DataFrame, texts: DataFrame, pairs: DataFrame,
-                            work: str, key: str = "tweet_id", text: str = "text") -> DataFrame:
+                            key: str = "tweet_id", text: str = "text") -> DataFrame:
     """Clusters of post ids linked by equal or near-copy texts.
 
     ``texts`` and ``pairs`` come from :func:`distinct_texts` and
@@ -158,8 +120,9 @@ def near_duplicate_clusters(posts: DataFrame, texts: DataFrame, pairs: DataFrame
             .where(F.col("node") != F.col("first"))
             .select(F.col("first").alias("src"), F.col("node").alias("dst")))
     near = pairs.select(F.col("id_a").alias("src"), F.col("id_b").alias("dst"))
-    components = connected_components(node_of.select("node"), star.unionByName(near), work)
-    in_component = node_of.join(components, "node")
+    components = component_stars(star.unionByName(near))
+    in_component = (node_of.join(components, "node", "left")
+                    .withColumn("component", F.coalesce("component", "node")))
     smallest = in_component.groupBy("component").agg(F.min("post").alias("cluster_id"))
     clustered = (in_component.join(smallest, "component")
                  .select("post", "cluster_id").distinct())

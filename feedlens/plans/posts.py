@@ -438,8 +438,7 @@ def hub_hour_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     zone, for staffing by local peak hours.  Airlines not in the airline
     list, unknown hub zones and posts without a time are left out."""
     from feedlens.functions.times import local_hour, zone_of
-    from feedlens.operators.joins import small_side
-    hubs = small_side(read_table(spark, data_dir, "airlines")
+    hubs = (read_table(spark, data_dir, "airlines")
                       .select(F.col("name").alias("airline"), "hub_timezone",
                               zone_of(F.col("hub_timezone")).alias("zone"))
                       .where(F.col("zone").isNotNull()))

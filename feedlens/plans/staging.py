@@ -1,7 +1,7 @@
 """Shared intermediate tables of one application.
 
 Most jobs start from the cleaned posts or from the stored documents.  Both
-are written once per application and data folder under the shared work
+are written once per application and state of the raw posts under the shared work
 folder and read back from there, so later jobs scan a materialised,
 column-prunable Parquet table instead of repeating the cleaning shuffle.
 """
@@ -14,7 +14,7 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.operators.cleaning import CleaningResult, clean_posts
-from feedlens.session import fresh_path
+from feedlens.session import files_version, fresh_path, table_path
 from feedlens.sources.documents import Published, publish_documents
 from feedlens.sources.tables import read_table
 
@@ -25,7 +25,8 @@ _documents: dict[tuple, Published] = {}
 
 def _key(spark: SparkSession, data_dir: str) -> tuple:
     where = data_dir if "://" in data_dir else os.path.abspath(data_dir)
-    return spark.sparkContext.applicationId, where
+    version = files_version(spark, table_path(data_dir, "tweets_raw"))
+    return spark.sparkContext.applicationId, where, version
 
 
 def cleaning(spark: SparkSession, data_dir: str) -> CleaningResult:

@@ -71,6 +71,17 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
+def files_version(spark: SparkSession, path: str) -> int:
+    """A number that changes when files under ``path`` are added, removed or written anew."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(hpath, True)
+    found = set()
+    while files.hasNext():
+        f = files.next()
+        found.add((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return hash(frozenset(found))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop-supported filesystem."""
     jvm = spark.sparkContext._jvm

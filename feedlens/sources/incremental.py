@@ -13,6 +13,8 @@ sub-folder is never read and is simply written again.  One loader should run at
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,43 +31,43 @@ class IncrementalTable:
         self.rows_path = f"{root}/rows"
         self.ledger_path = f"{root}/_ledger"
 
-    def _read(self, path: str) -> DataFrame | None:
-        if not path_exists(self.spark, path):
-            return None
-        return self.spark.read.parquet(path)
-
     def done(self) -> set[str]:
         """Ids of exports whose load finished."""
-        ledger = self._read(self.ledger_path)
-        if ledger is None:
-            return set()
-        return {r[PART] for r in ledger.select(F.col(PART).cast("string")).distinct().collect()}
+        return set(self._folders())
+
+    def _folders(self) -> dict[str, str]:
+        """The folder that holds each finished export's rows."""
+        if not path_exists(self.spark, self.ledger_path):
+            return {}
+        ledger = self.spark.read.schema(f"{PART} string, folder string").parquet(self.ledger_path)
+        return {r[PART]: r.folder for r in ledger.where("folder is not null").collect()}
 
     def _stored(self, exclude: str | None = None) -> DataFrame | None:
         """Rows of finished exports only: a folder left half-written by a
         stop belongs to an unfinished export and is not read."""
-        paths = [f"{self.rows_path}/{PART}={i}" for i in sorted(self.done()) if i != exclude]
-        if not paths:
-            return None
-        return self.spark.read.option("basePath", self.rows_path).parquet(*paths)
+        paths = [f"{self.rows_path}/{folder}" for i, folder in sorted(self._folders().items()) if i != exclude]
+        return self.spark.read.parquet(*paths) if paths else None
 
     def rows(self) -> DataFrame | None:
         """The stored rows of finished exports, without bookkeeping columns."""
         stored = self._stored()
-        return None if stored is None else stored.drop(PART, DIGEST)
+        return None if stored is None else stored.drop(DIGEST)
 
     def load(self, export_id: str, export: DataFrame, force: bool = False) -> bool:
         """Store an export's new rows; False if it was already loaded."""
         if not force and export_id in self.done():
             return False
         rows = nan_to_null(export)
-        digest = F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in rows.columns])), 256)
+        digest = F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in rows.columns]),
+                                    {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}), 256)
         rows = rows.withColumn(DIGEST, digest).dropDuplicates([DIGEST])
         others = self._stored(exclude=export_id)
         if others is not None:
             rows = rows.join(others.select(DIGEST), DIGEST, "left_anti")
-        rows.write.mode("overwrite").parquet(f"{self.rows_path}/{PART}={export_id}")
-        (self.spark.createDataFrame([(export_id,)], f"{PART} string")
+        # a forced reload writes beside the rows it replaces, which count until it has finished
+        folder = f"load-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.rows_path}/{folder}")
+        (self.spark.createDataFrame([(folder,)], "folder string").coalesce(1)
          .withColumn("loaded_at", F.current_timestamp())
          .write.mode("overwrite").parquet(f"{self.ledger_path}/{PART}={export_id}"))
         return True

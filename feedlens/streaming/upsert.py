@@ -1,59 +1,35 @@
 """Keyed upserts of micro-batches into a stored Parquet table.
 
-The stored table is partitioned by a hash bucket of its key.  A micro-batch
-holds the new value of every key it changed (the authoritative value kept
-by the streaming aggregation's state), so merging it means: read only the
-touched buckets, drop the keys the batch replaces, add the batch's rows,
-and overwrite just those buckets (dynamic partition overwrite).  The merged
-buckets are staged under the batch id first, so a replayed batch after a
-failure writes the same files again: the upsert is idempotent.
+A micro-batch holds the new value of every key it changed (the authoritative
+value kept by the streaming aggregation's state).  It is written to a folder of
+its own, named by the batch, and the table's value of a key is the one of its
+latest batch.  So a small batch costs a small write, and a batch that is
+replayed after a stop replaces nothing but its own folder.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.session import path_exists
-
-BUCKET = "_bucket"
-
-
-def with_bucket(df: DataFrame, keys: list[str], buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in keys]),
-                                        F.lit(buckets)).cast("int"))
+BATCH = "_batch"
+KEY = "_key"
 
 
 class KeyedUpsert:
-    """A ``foreachBatch`` sink upserting rows by ``keys`` into ``target``."""
+    """A ``foreachBatch`` sink storing rows by ``keys`` under ``target``."""
 
-    def __init__(self, target: str, staging: str, keys: list[str], buckets: int = 64):
-        self.target, self.staging, self.keys, self.buckets = target, staging, keys, buckets
-
-    def _overwrite_buckets(self, df: DataFrame) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.target))
+    def __init__(self, target: str, keys: list[str]):
+        self.target, self.keys = target, keys
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        updates = with_bucket(batch, self.keys, self.buckets)
-        staged = f"{self.staging}/batch={batch_id}"
-        if path_exists(spark, self.target):
-            touched = updates.select(BUCKET).distinct()
-            current = (spark.read.parquet(self.target)
-                       .join(F.broadcast(touched), BUCKET, "left_semi"))
-            same = reduce(lambda a, b: a & b,
-                          [current[k].eqNullSafe(updates[k]) for k in self.keys])
-            kept = current.join(updates, same, "left_anti")
-            merged = kept.unionByName(updates)
-        else:
-            merged = updates
-        merged.write.mode("overwrite").parquet(staged)
-        self._overwrite_buckets(spark.read.parquet(staged))
-
-
-def read_upserted(spark, target: str) -> DataFrame:
-    """The stored table without its bucket column."""
-    return spark.read.parquet(target).drop(BUCKET)
+        (batch.withColumn(KEY, F.struct(*self.keys))
+         .write.mode("overwrite").parquet(f"{self.target}/{BATCH}={batch_id}"))
+
+
+def read_upserted(spark: SparkSession, target: str) -> DataFrame:
+    """The latest row of each key."""
+    stored = spark.read.parquet(target)
+    columns = [c for c in stored.columns if c not in (KEY, BATCH)]
+    return (stored.groupBy(KEY).agg(F.max_by(F.struct(*columns), BATCH).alias("latest"))
+            .select("latest.*"))

@@ -102,3 +102,11 @@ def test_keyed_layout_reads_only_the_matching_folder(spark):
             lookup_report(spark, plain, keyed, F.col("airline_info.name"), "airline", "B").collect()}
     assert rows["by_airline"] == (10, 10)
     assert rows["plain"][1] == 10 and rows["plain"][0] >= 10
+
+
+def test_incremental_ids_and_times_keep_every_digit(spark):
+    first, second = (spark.createDataFrame([(dt.datetime(2024, 3, 1, 10, 0, 0, us),)], "t timestamp") for us in (1, 2))
+    table = IncrementalTable(spark, fresh_path(spark, "t-incremental"))
+    assert table.load("01", first) and table.load("1", second)
+    assert table.done() == {"01", "1"}
+    assert table.rows().count() == 2

@@ -123,6 +123,17 @@ def test_near_duplicates_against_all_pairs(spark, small):
     assert len(set(got) & set(want)) >= 0.9 * len(want)
 
 
+def test_samples_are_exact_and_even_over_repeated_rows(spark, monkeypatch):
+    from feedlens.operators import profiling as prof
+
+    rows = spark.createDataFrame([("A",), ("A",), ("B",)], "v string").coalesce(1).persist()
+    drawn = [prof.sample_rows(rows, 1, seed=s).first().v for s in range(120)]
+    assert 0.5 < drawn.count("A") / 120 < 0.83
+    monkeypatch.setattr(prof, "TOP_N_SAMPLE_MAX", 0)
+    for n, total in ((1, 2), (105, 150), (998, 1501), (1501, 1501)):
+        assert prof.sample_rows(spark.range(total), n).distinct().count() == n
+
+
 def test_clusters_are_connected_components(spark, small):
     posts = staging.cleaned_posts(spark, small).where("text is not null and text != ''")
     pairs = analytics.near_duplicate_pairs(spark, small).collect()

@@ -6,6 +6,7 @@ import tempfile
 
 from feedlens.streaming import jobs
 from feedlens.streaming.jobs import StreamPaths
+from feedlens.streaming.upsert import KeyedUpsert, read_upserted
 
 REVIEWS = "review_id bigint, tweet_id bigint, is_reviewed boolean, reviewer_note string, " \
           "action_taken string, reviewed_at timestamp"
@@ -38,7 +39,7 @@ def test_latest_review_stream_resumes(spark):
         stream = jobs.file_stream(spark, f"{src}/*", schema, max_files_per_trigger=1)
         latest = jobs.latest_by_key(stream, "tweet_id", ["reviewed_at", "review_id"],
                                     ["is_reviewed", "reviewer_note", "action_taken"])
-        jobs.run_keyed_aggregate(latest, ["tweet_id"], paths, buckets=4)
+        jobs.run_keyed_aggregate(latest, ["tweet_id"], paths)
 
     _write_batch(spark, src, 0, BATCHES[0])
     run()
@@ -80,10 +81,23 @@ def test_clean_stream_and_counts_count_each_row_once(spark):
 
     counts = StreamPaths(f"{root}/daily", f"{root}/daily-ckpt")
     stream = jobs.file_stream(spark, clean.output, cleaned.schema)
-    jobs.run_keyed_aggregate(jobs.daily_counts(stream), ["day", "airline"], counts, buckets=4)
+    jobs.run_keyed_aggregate(jobs.daily_counts(stream), ["day", "airline"], counts)
     got = {(r["day"], r["airline"]): r["n"] for r in jobs.read_result(spark, counts).collect()}
     assert got == {(dt.date(2024, 3, 1), "Delta"): 2, (dt.date(2024, 2, 20), "United"): 1}
     assert os.path.isdir(counts.checkpoint)
     hourly = jobs.hourly_sentiment(cleaned).collect()
     assert {(r["window_start"], r["n"]) for r in hourly if r["airline"] == "Delta"} == \
         {(dt.datetime(2024, 3, 1, 10), 1), (dt.datetime(2024, 3, 1, 11), 1)}
+
+
+def test_a_replayed_batch_after_a_stop_loses_nothing(spark):
+    target = tempfile.mkdtemp(prefix="feedlens-upsert-") + "/table"
+    sink = KeyedUpsert(target, ["k"])
+    first = spark.createDataFrame([(k, 0) for k in range(40)] + [(None, 0)], "k int, v int")
+    second = spark.createDataFrame([(3, 1), (None, 1)], "k int, v int")
+    sink(first, 0)
+    sink(second, 1)
+    os.rename(f"{target}/_batch=1", f"{target}-lost")  # stopped after the old folder went
+    sink(second, 1)
+    got = {r.k: r.v for r in read_upserted(spark, target).collect()}
+    assert got == {k: int(k in (3, None)) for k in [*range(40), None]}

@@ -45,3 +45,8 @@ def test_local_hour_follows_daylight_saving(spark):
 def test_offsets():
     assert [parse_offset(t) for t in ["-08:00", "+0530", "Z", "UTC", "+01"]] == \
         [-28800, 19800, 0, 0, 3600]
+
+
+def test_a_trailing_line_break_is_no_time(spark):
+    rows = spark.createDataFrame([("2024-03-01T10:00:00Z\n",), ("2024-03-01 10:00:00\n",)], "t string")
+    assert [r[0] for r in rows.select(parse_created(F.col("t"))).collect()] == [None, None]
