@@ -22,6 +22,11 @@ from feedlens.plans import staging
 from feedlens.sources.tables import read_table
 
 
+def _inner(pattern: str) -> str:
+    """A whole-text pattern without its anchors."""
+    return pattern.removeprefix("^").removesuffix(r"\z")
+
+
 def _sql_text(s: str) -> str:
     return "'" + s.replace("'", "''") + "'"
 
@@ -30,9 +35,9 @@ def _duck_parse(s: str) -> str:
     fmt = "'%Y-%m-%d %H:%M:%S %z'"
     return (
         f"timezone('UTC', CASE "
-        f"WHEN regexp_full_match({s}, {_sql_text(WITH_OFFSET[1:-1])}) THEN try_strptime({s}, {fmt}) "
-        f"WHEN regexp_full_match({s}, {_sql_text(NO_OFFSET[1:-1])}) THEN try_strptime({s} || ' +0000', {fmt}) "
-        f"WHEN regexp_full_match({s}, {_sql_text(ISO_UTC[1:-1])}) "
+        f"WHEN regexp_full_match({s}, {_sql_text(_inner(WITH_OFFSET))}) THEN try_strptime({s}, {fmt}) "
+        f"WHEN regexp_full_match({s}, {_sql_text(_inner(NO_OFFSET))}) THEN try_strptime({s} || ' +0000', {fmt}) "
+        f"WHEN regexp_full_match({s}, {_sql_text(_inner(ISO_UTC))}) "
         f"THEN try_strptime(substr({s}, 1, 10) || ' ' || substr({s}, 12, 8) || ' +0000', {fmt}) END)")
 
 

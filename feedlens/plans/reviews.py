@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.plans import staging
@@ -138,3 +138,38 @@ SELECT tweet_id, polls, first_count, latest_count,
             THEN (latest_count - first_count) / ((epoch(latest_at) - epoch(first_at)) / 3600.0) END
          AS growth_per_hour
 FROM g"""
+
+
+def retweet_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per post whose polled count ever fell below the poll before it: how
+    often, by how much in all and by how much at most.
+
+    Polls are compared within each hour, then each hour's first poll with the
+    last one of the hour before it that has any, so a post that holds most of
+    the polls is spread over many tasks.
+    """
+    polls = (read_table(spark, data_dir, "retweet_counts")
+             .where(F.col("retweet_count").isNotNull())
+             .dropDuplicates(["obs_id"])
+             .withColumn("hour", F.floor(F.unix_seconds("observed_at") / 3600)))
+    within = Window.partitionBy("tweet_id", "hour").orderBy("observed_at", "obs_id")
+    lost = polls.select("tweet_id", (F.lag("retweet_count").over(within) - F.col("retweet_count")).alias("lost"))
+    order = F.struct("observed_at", "obs_id")
+    hours = polls.groupBy("tweet_id", "hour").agg(F.min_by("retweet_count", order).alias("first"),
+                                                  F.max_by("retweet_count", order).alias("last"))
+    between = Window.partitionBy("tweet_id").orderBy("hour")
+    lost = lost.unionByName(
+        hours.select("tweet_id", (F.lag("last").over(between) - F.col("first")).alias("lost")))
+    return (lost.where(F.col("lost") > 0).groupBy("tweet_id")
+            .agg(F.count(F.lit(1)).alias("drops"), F.sum("lost").alias("total_lost"),
+                 F.max("lost").alias("largest_drop")))
+
+
+RETWEET_DROPS_SQL = """
+WITH polls AS (SELECT DISTINCT ON (obs_id) * FROM retweet_counts WHERE retweet_count IS NOT NULL),
+steps AS (
+  SELECT tweet_id, lag(retweet_count) OVER (PARTITION BY tweet_id ORDER BY observed_at, obs_id)
+                   - retweet_count AS lost
+  FROM polls)
+SELECT tweet_id, count(*) AS drops, CAST(sum(lost) AS BIGINT) AS total_lost, max(lost) AS largest_drop
+FROM steps WHERE lost > 0 GROUP BY 1"""

@@ -55,6 +55,7 @@ CASES = [
     (reviews.orphan_reviews, reviews.ORPHAN_REVIEWS_SQL),
     (reviews.reviewer_workload, reviews.REVIEWER_WORKLOAD_SQL),
     (reviews.retweet_growth, reviews.RETWEET_GROWTH_SQL),
+    (reviews.retweet_drops, reviews.RETWEET_DROPS_SQL),
     (posts.hub_hour_activity, posts.HUB_HOUR_ACTIVITY_SQL),
 ]
 
