@@ -10,13 +10,13 @@ Here each wanted order statistic is found by narrowing a value bracket:
    their counts (a distributed ``groupBy``) and collected: the order
    statistic is read off by a running count from the number of values
    below the bracket;
-3. otherwise ``percentile_approx`` places a narrower bracket around the
-   wanted rank (its rank error is bounded by ``1 / accuracy`` of the
-   values in the bracket), a counting pass records how many values fall
-   below and inside it, and the loop repeats.
+3. otherwise ``percentile_approx`` names two values close to the wanted
+   rank, and a counting pass tells exactly whether the rank falls on one of
+   them or which part between them holds it; the loop repeats on that part.
 
-Each narrowing shrinks the bracket by roughly ``accuracy / 4``, so even a
-trillion distinct values need only a handful of passes over one column.
+The two values themselves leave the bracket each time, so the loop always
+ends; as a rule a bracket shrinks by a factor of ``accuracy / 4``, and a
+trillion distinct values need a handful of passes over one column.
 Linear interpolation between the two neighbouring order statistics gives
 the same quartiles as pandas and Spark's exact ``percentile``.
 """
@@ -30,28 +30,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-# Narrowing rounds before the exact fallback; a few suffice for 10^12 values.
-MAX_ROUNDS = 12
-
-
 @dataclass
 class _Bracket:
     column: str
     ranks: list[int]                 # 0-based ranks wanted, ascending
-    lo: float | None = None          # inclusive bounds; None = unbounded
+    lo: float | None = None          # exclusive bounds; None = unbounded
     hi: float | None = None
-    below: int = 0                   # values strictly below lo
-    inside: int = 0                  # values within [lo, hi]
+    below: int = 0                   # values up to lo
+    inside: int = 0                  # values between lo and hi
     values: dict[int, float] = field(default_factory=dict)
 
     def contains(self, v: Column) -> Column:
         cond = v.isNotNull()
         if self.lo is not None:
-            cond = cond & (v >= F.lit(self.lo))
+            cond = cond & (v > F.lit(self.lo))
         if self.hi is not None:
-            cond = cond & (v <= F.lit(self.hi))
+            cond = cond & (v < F.lit(self.hi))
         return cond
 
+    def part_with(self, rank: int, cuts: list[tuple[float, int, int]]) -> _Bracket | None:
+        """The part between ``(value, first rank, rank after)`` cuts that holds
+        ``rank``, or None if a cut is its value, which is then noted."""
+        lo, hi, start, end = self.lo, self.hi, self.below, self.below + self.inside
+        for value, first, after in cuts:
+            if rank < first:
+                hi, end = value, first
+                break
+            if rank < after:
+                self.values[rank] = value
+                return None
+            lo, start = value, after
+        return _Bracket(self.column, [], lo, hi, start, end - start, self.values)
+
 
 def _value(df: DataFrame, name: str) -> Column:
     return F.col(f"`{name}`").cast("double")
@@ -94,14 +104,7 @@ def exact_order_statistics(df: DataFrame, wanted: dict[str, list[float]],
 
     pending = list(brackets)
     first_round = True
-    rounds = 0
     while pending:
-        rounds += 1
-        if rounds > MAX_ROUNDS:
-            # Approximations that keep missing are not expected; rather than
-            # loop, finish these brackets with Spark's exact percentile.
-            _resolve_exactly(df, pending)
-            break
         if (first_round and known_distinct is not None
                 and all(b.column in known_distinct for b in pending)):
             sizes = {f"d{j}": known_distinct[b.column] for j, b in enumerate(pending)}
@@ -115,9 +118,7 @@ def exact_order_statistics(df: DataFrame, wanted: dict[str, list[float]],
         large = [b for j, b in enumerate(pending) if sizes[f"d{j}"] > max_values]
         if small:
             _resolve_by_collecting(df, small)
-        if large:
-            _narrow(df, large, accuracy)
-        pending = large
+        pending = _narrow(df, large, accuracy) if large else []
 
     found = {(b.column, k): v for b in brackets for k, v in b.values.items()}
     result: dict[str, dict[float, float | None]] = {}
@@ -153,8 +154,8 @@ def _resolve_by_collecting(df: DataFrame, brackets: list[_Bracket]) -> None:
             raise RuntimeError(f"rank {ranks[0]} of {b.column} not found")
 
 
-def _narrow(df: DataFrame, brackets: list[_Bracket], accuracy: int) -> None:
-    """Place narrower brackets with approximate percentiles, then count."""
+def _narrow(df: DataFrame, brackets: list[_Bracket], accuracy: int) -> list[_Bracket]:
+    """The parts of the brackets that hold their ranks, cut at approximate percentiles."""
     margin = 2.0 / accuracy
     aggs = []
     for j, b in enumerate(brackets):
@@ -164,31 +165,20 @@ def _narrow(df: DataFrame, brackets: list[_Bracket], accuracy: int) -> None:
         aggs.append(F.percentile_approx(F.when(b.contains(v), v),
                                         [lo_p, hi_p], accuracy).alias(f"p{j}"))
     bounds = df.agg(*aggs).first()
+    cuts = [sorted(set(bounds[f"p{j}"])) for j in range(len(brackets))]
     counts = []
     for j, b in enumerate(brackets):
-        lo, hi = bounds[f"p{j}"]
         v = _value(df, b.column)
-        counts.append(F.count_if(b.contains(v) & (v < F.lit(lo))).alias(f"b{j}"))
-        counts.append(F.count_if((v >= F.lit(lo)) & (v <= F.lit(hi))).alias(f"i{j}"))
-        b.lo, b.hi = lo, hi
+        for i, cut in enumerate(cuts[j]):
+            counts.append(F.count_if(b.contains(v) & (v < F.lit(cut))).alias(f"less{j}_{i}"))
+            counts.append(F.count_if(v == F.lit(cut)).alias(f"equal{j}_{i}"))
     row = df.agg(*counts).first()
+    parts: dict[tuple, _Bracket] = {}
     for j, b in enumerate(brackets):
-        below, inside = b.below + row[f"b{j}"], row[f"i{j}"]
-        if below > b.ranks[0] or below + inside <= b.ranks[-1]:
-            # The approximation missed; fall back to the whole column.
-            b.lo, b.hi, b.below = None, None, 0
-            b.inside = df.where(_value(df, b.column).isNotNull()).count()
-        else:
-            b.below, b.inside = below, inside
-
-
-def _resolve_exactly(df: DataFrame, brackets: list[_Bracket]) -> None:
-    """Read each wanted rank with Spark's exact percentile (one buffer of the
-    column's distinct values: the last resort, not the plan)."""
-    for b in brackets:
-        v = _value(df, b.column)
-        n = df.where(v.isNotNull()).count()
-        for k in b.ranks:
-            p = k / (n - 1) if n > 1 else 0.0
-            b.values[k] = df.agg(F.percentile(v, F.lit(p))).first()[0]
-
+        placed = [(cut, b.below + row[f"less{j}_{i}"], b.below + row[f"less{j}_{i}"] + row[f"equal{j}_{i}"])
+                  for i, cut in enumerate(cuts[j])]
+        for rank in b.ranks:
+            part = b.part_with(rank, placed)
+            if part is not None:
+                parts.setdefault((j, part.below), part).ranks.append(rank)
+    return list(parts.values())

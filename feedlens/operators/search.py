@@ -78,6 +78,12 @@ def _bm25(tf: Column, doc_len: Column, df_: Column, n_docs: Column, avgdl: Colum
     return idf * tf * F.lit(k1 + 1.0) / norm
 
 
+def _total(parts: Column) -> Column:
+    """Sum of score parts in steps of 2**-40: whole numbers add up alike in any
+    order, so equal documents get equal scores and rank by their ids."""
+    return F.sum(F.round(parts * F.lit(2.0 ** 40)).cast("long")) / F.lit(2.0 ** 40)
+
+
 def query_terms(spark: SparkSession, query: str) -> list[str]:
     """The distinct analysed terms of one query string."""
     row = (spark.createDataFrame([(query,)], "q string")
@@ -100,30 +106,27 @@ def search(index: SearchIndex, query: str, limit: int = 10,
               .select("tweet_id", _bm25(F.col("tf"), F.col("doc_len"), F.col("df"),
                                         F.col("n_docs"), F.col("avgdl"), k1, b)
                       .alias("s"))
-              .groupBy("tweet_id").agg(F.sum("s").alias("score")))
+              .groupBy("tweet_id").agg(_total(F.col("s")).alias("score")))
     top = scored.orderBy(F.desc("score"), F.asc("tweet_id")).limit(limit)
     return (F.broadcast(top).join(index.documents, "tweet_id")
             .select("tweet_id", "text", "score")
             .orderBy(F.desc("score"), F.asc("tweet_id")))
 
 
-def _scored(query_terms_: DataFrame, postings: DataFrame, lexicon: DataFrame,
-            stats: DataFrame, k1: float, b: float) -> DataFrame:
+def _scored(weighted: DataFrame, postings: DataFrame, k1: float, b: float) -> DataFrame:
     """``(qid, tweet_id, score)`` for every document holding a query term.
 
-    Document frequencies and corpus statistics are attached to the (small)
-    query terms first, so the postings meet a single broadcast table.
+    ``weighted`` holds each query's terms with their document frequencies and
+    the corpus statistics.  Only postings of queried terms are shuffled, by
+    document; while the stored query terms are small enough for Spark to
+    broadcast, a document's contributions to all queries then meet in the task
+    that holds its postings.  Larger ones are joined by shuffling on the term.
     """
-    weighted = query_terms_.join(lexicon, "term").crossJoin(F.broadcast(stats))
-    # A (query, document) pair recurs at most once per query term, and those
-    # rows come from different postings, so combining map-side saves nothing:
-    # shuffle first and sum once.  No key can be hot, for the same reason.
-    return (postings.join(weighted, "term")
-            .select("qid", "tweet_id",
-                    _bm25(F.col("tf"), F.col("doc_len"), F.col("df"), F.col("n_docs"),
-                          F.col("avgdl"), k1, b).alias("s"))
-            .repartition("qid", "tweet_id")
-            .groupBy("qid", "tweet_id").agg(F.sum("s").alias("score"))
+    asked = postings.join(weighted.select("term").distinct(), "term", "left_semi")
+    return (asked.repartition("tweet_id").join(weighted, "term")
+            .groupBy("qid", "tweet_id")
+            .agg(_total(_bm25(F.col("tf"), F.col("doc_len"), F.col("df"), F.col("n_docs"),
+                              F.col("avgdl"), k1, b)).alias("score"))
             .where(F.col("score") > 0))
 
 
@@ -141,12 +144,10 @@ def batch_search(index: SearchIndex, requests: DataFrame, work: str,
     Requests are reduced to their distinct analysed term sets first, so a
     query asked by a tenth of all users is scored once; the distinct queries
     are stored under ``work`` with a numeric id, which keys the scoring
-    aggregation.  Their terms are broadcast (behind a row-count check) to
-    the postings, so a term held by many documents is joined where its
-    postings lie instead of in one task; scores are summed per (query,
-    document) and cut to the largest ``k`` any request wants with a
-    per-query top-k that Spark runs partly before the shuffle.  Ranking:
-    score descending, then document id.
+    aggregation.  Scores are summed where a document's postings lie and cut
+    to the largest ``k`` any request wants there, so only each task's best
+    documents per query are shuffled.  Ranking: score descending, then
+    document id.
     """
     spark = requests.sparkSession
     reqs = (requests.select("request_id",
@@ -164,9 +165,11 @@ def batch_search(index: SearchIndex, requests: DataFrame, work: str,
     queries = write_table(reqs.select("query", "terms").dropDuplicates(["query"])
                           .withColumn("qid", F.monotonically_increasing_id()),
                           f"{work}/queries")
-    qterms = queries.select("qid", F.explode("terms").alias("term"))
-    stats = corpus_stats(index)
-    ranked = _ranked(_scored(qterms, index.postings, index.lexicon, stats, k1, b), k_max)
+    # Stored, so that Spark knows their size when it plans the scoring join.
+    weighted = write_table(queries.select("qid", F.explode("terms").alias("term"))
+                           .join(index.lexicon, "term").crossJoin(F.broadcast(corpus_stats(index))),
+                           f"{work}/query-terms")
+    ranked = _ranked(_scored(weighted, index.postings, k1, b), k_max)
     asked = reqs.join(queries.select("query", "qid"), "query").select("request_id", "qid", "k")
     return (asked.join(ranked, "qid")
             .where(F.col("rank") <= F.col("k"))

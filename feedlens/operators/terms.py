@@ -25,6 +25,12 @@ def word_tokens(texts: DataFrame, text: str = "text") -> DataFrame:
         F.split(F.col(text), " ").alias("tokens"))
 
 
+def distinct_words(text: Column, stop_words=None) -> Column:
+    """The distinct words of a text that are neither stop words nor digits."""
+    stop = stop_words or word_cloud_stop_words()
+    return F.filter(F.array_distinct(F.split(text, " ")), lambda w: _kept(w, stop))
+
+
 def kept_token_counts(tokens: DataFrame, stop_words=None) -> DataFrame:
     """``(term, n)`` over tokens that are neither stop words nor digits."""
     stop = stop_words or word_cloud_stop_words()
@@ -95,3 +101,21 @@ def collocations(texts: DataFrame, threshold: float = 30.0,
     return (scored.select(F.concat_ws(" ", "w1", "w2").alias("phrase"),
                           F.col("c12").cast("bigint").alias("n"), score.alias("score"))
             .where(F.col("score") > threshold))
+
+
+def words_and_phrases(texts: DataFrame, top: int = 150, threshold: float = 30.0,
+                      text: str = "text") -> DataFrame:
+    """The ``top`` words and phrases in one ranking, ties to the smaller term.
+
+    A phrase's occurrences no longer count for its two words (or for the
+    singulars they are folded into); words without any left are dropped.
+    """
+    phrases = collocations(texts, threshold, text).select(F.col("phrase").alias("term"), "n")
+    within = phrases.select(F.explode(F.split("term", " ")).alias("term"), (-F.col("n")).alias("n"))
+    # phrase words are in the vocabulary already, so folding sees the same words
+    counts = (kept_token_counts(word_tokens(texts, text)).unionByName(within)
+              .groupBy("term").agg(F.sum("n").alias("n")))
+    ranked = (fold_plurals(counts).where(F.col("n") > 0).unionByName(phrases)
+              .orderBy(F.desc("n"), F.asc("term")).limit(top))
+    return ranked.select("term", F.col("n").cast("bigint"),
+                         (F.col("n") / F.max("n").over(Window.partitionBy())).alias("weight"))

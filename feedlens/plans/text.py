@@ -23,6 +23,11 @@ def word_collocations(spark: SparkSession, data_dir: str,
     return _terms.collocations(staging.cleaned_posts(spark, data_dir), threshold)
 
 
+def word_cloud(spark: SparkSession, data_dir: str, top: int = 150) -> DataFrame:
+    """Words and strongly associated phrases in one ranking with relative weights."""
+    return _terms.words_and_phrases(staging.cleaned_posts(spark, data_dir), top)
+
+
 def text_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inverted index: per term and post, term frequency and length."""
     return staging.search_index(spark, data_dir).postings

@@ -17,16 +17,18 @@ from feedlens.sources.documents import write_table
 FILE = "_metadata.file_path"
 
 
-def write_by_key(docs: DataFrame, key: Column, key_name: str, target: str) -> DataFrame:
+def write_by_key(docs: DataFrame, key: Column, key_name: str, target: str,
+                 within: str = "tweet_id") -> DataFrame:
     """Write documents split into one folder per value of ``key``.
 
     Spark cannot partition by a nested field, so the key is lifted to a
-    top-level column first.  No shuffle: each task writes one file per key
-    value it holds, so a key holding a third of the rows is still written
-    by all tasks in parallel.
+    top-level column first.  Rows are dealt to tasks by ranges of the key and
+    then of ``within``: a range touches few keys, so the number of files
+    follows the data and not tasks times keys, and a key holding a third of
+    the rows is still written by many tasks.
     """
-    return write_table(docs.withColumn(key_name, key), target,
-                       partition_by=[key_name])
+    keyed = docs.withColumn(key_name, key).repartitionByRange(key_name, within)
+    return write_table(keyed, target, partition_by=[key_name])
 
 
 def lookup_report(spark: SparkSession, plain_path: str, by_key_path: str,

@@ -2,7 +2,7 @@
 
 import pytest
 
-from feedlens.plans import documents, posts, reviews, tables
+from feedlens.plans import complaints, documents, posts, reviews, tables
 from tests.rows import assert_same
 
 CASES = [
@@ -57,6 +57,10 @@ CASES = [
     (reviews.retweet_growth, reviews.RETWEET_GROWTH_SQL),
     (reviews.retweet_drops, reviews.RETWEET_DROPS_SQL),
     (posts.hub_hour_activity, posts.HUB_HOUR_ACTIVITY_SQL),
+    (complaints.rising_complaint_words, complaints.RISING_COMPLAINT_WORDS_SQL),
+    (complaints.complaint_cases, complaints.COMPLAINT_CASES_SQL),
+    (complaints.action_outcomes, complaints.ACTION_OUTCOMES_SQL),
+    (complaints.local_peak_alerts, complaints.LOCAL_PEAK_ALERTS_SQL),
 ]
 
 

@@ -188,12 +188,9 @@ def test_classifiers_meet_their_accuracy(spark):
     assert pred_r.select("tweet_id").distinct().count() == pred_r.count()
 
 
-def test_exact_quantile_fallback_agrees(spark, monkeypatch):
-    from feedlens.operators import quantiles
-    rng = random.Random(5)
-    values = [rng.random() * 10 for _ in range(500)]
+def test_exact_quantiles_beside_a_value_held_by_most_rows(spark):
+    values = [0.0] * 3000 + [i / 7 for i in range(1, 400)]
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    monkeypatch.setattr(quantiles, "MAX_ROUNDS", 0)
-    got = exact_order_statistics(df, {"x": [0.1, 0.5, 0.9]})
-    assert [got["x"][p] for p in (0.1, 0.5, 0.9)] == \
-        pytest.approx(list(np.quantile(np.array(values), [0.1, 0.5, 0.9])))
+    probs = [0.0, 0.5, 0.88, 0.89, 0.95, 1.0]
+    got = exact_order_statistics(df, {"x": probs}, max_values=5, accuracy=50)
+    assert [got["x"][p] for p in probs] == pytest.approx(list(np.quantile(np.array(values), probs)))

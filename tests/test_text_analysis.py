@@ -113,3 +113,24 @@ def test_collocations_match_python(spark, small, texts):
     for phrase, (n, score) in want.items():
         assert got[phrase][0] == n
         assert got[phrase][1] == pytest.approx(score)
+
+
+def test_words_lose_the_occurrences_of_their_phrases(spark):
+    from feedlens.operators.terms import words_and_phrases
+
+    texts = ["lost bags"] * 40 + ["bag"] * 50 + ["lost", "seat"] + ["gate"] * 40
+    rows = words_and_phrases(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert [tuple(r) for r in rows] == [("bag", 50, 1.0), ("gate", 40, 0.8), ("lost bags", 40, 0.8),
+                                        ("lost", 1, 0.02), ("seat", 1, 0.02)]
+
+
+def test_equal_posts_rank_by_id(spark, tmp_path):
+    from feedlens.operators.search import batch_search, build_index, search
+
+    docs = spark.createDataFrame([(i, "lost baggage delayed flight") for i in range(40)]
+                                 + [(i, "thanks crew") for i in range(40, 90)], "tweet_id long, text string")
+    index = build_index(docs.repartition(7), str(tmp_path / "index"))
+    requests = spark.createDataFrame([(1, "flight baggage lost", 5)], "request_id long, query_text string, k int")
+    got = batch_search(index, requests, str(tmp_path / "work")).orderBy("rank").collect()
+    assert [r.tweet_id for r in got] == [0, 1, 2, 3, 4]
+    assert [r.tweet_id for r in search(index, "flight baggage lost", 5).collect()] == [0, 1, 2, 3, 4]
