@@ -55,29 +55,33 @@ def text_statistics(docs: DataFrame, text_col: str, keep: list[Column]) -> DataF
     line, ``n_repeat_words`` words in windows of eight words found twice or
     more, the first included.
     """
-    space = r"[\x20\x09-\x0D]"
     rows = docs.select(*keep, F.coalesce(F.col(text_col), F.lit("")).alias("body"))
-    rows = rows.withColumn("words", F.filter(F.split("body", space + "+"), lambda w: w != ""))
-    rows = rows.withColumn("lines", F.filter(F.split("body", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")))
     rows = rows.select(
-        *(c for c in rows.columns if c not in ("body", "words", "lines")),
+        *(c for c in rows.columns if c != "body"),
+        F.array_remove(F.split("body", r"[\x20\x09-\x0D]+"), "").alias("words"),
+        F.filter(F.split("body", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
+        F.regexp_replace("body", r"[^\p{Punct}\p{Lu}]+", "").alias("signs"))
+    rows = rows.select(
+        *(c for c in rows.columns if c not in ("words", "lines", "signs")), "words",
         F.size("words").cast("long").alias("n_words"),
-        F.aggregate("words", F.lit(0).cast("long"), lambda n, w: n + F.length(w)).alias("word_chars"),
-        F.regexp_count("body", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
-        F.regexp_count("body", F.lit(r"\p{Punct}")).cast("long").alias("n_marks"),
-        F.regexp_count("body", F.lit(r"\p{Lu}")).cast("long").alias("n_capitals"),
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
-    last = F.size("hashes") - (WINDOW - 1)
-    rows = rows.withColumn("windows", F.when(last > 0, F.transform(
-        F.sequence(F.lit(1), F.greatest(last, F.lit(1))), lambda i: F.xxhash64(F.slice("hashes", i, WINDOW)))))
+        F.length(F.concat_ws("", "words")).cast("long").alias("word_chars"),
+        F.length(F.regexp_replace("signs", r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
+        F.length(F.regexp_replace("signs", r"\p{Lu}+", "")).cast("long").alias("n_marks"),
+        F.length(F.regexp_replace("signs", r"\p{Punct}+", "")).cast("long").alias("n_capitals"),
+        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"))
+    # three overlapping runs of three words make up a window of eight
+    rows = rows.withColumn("runs", F.transform("words", lambda w, i: F.xxhash64(
+        w, F.get("words", i + 1), F.get("words", i + 2)))).drop("words")
+    rows = rows.withColumn("windows", F.transform(
+        F.slice("runs", 1, F.greatest(F.size("runs") - (WINDOW - 1), F.lit(0))),
+        lambda run, i: F.xxhash64(run, F.get("runs", i + 3), F.get("runs", i + WINDOW - 3)))).drop("runs")
     # repeated windows stand next to each other once sorted
     ordered = F.when(F.size(F.array_distinct("windows")) < F.size("windows"),
-                     F.array_sort(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i")))))
-    rows = rows.withColumn("ordered", ordered).drop("hashes", "windows")
+                     F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i")))))
+    rows = rows.withColumn("ordered", ordered).drop("windows")
     repeated = F.filter("ordered", lambda x, i: F.coalesce(x["h"] == F.get("ordered", i - 1)["h"], F.lit(False))
                         | F.coalesce(x["h"] == F.get("ordered", i + 1)["h"], F.lit(False)))
-    rows = rows.withColumn("starts", F.array_sort(F.transform(repeated, lambda x: x["i"]))).drop("ordered")
+    rows = rows.withColumn("starts", F.sort_array(F.transform(repeated, lambda x: x["i"]))).drop("ordered")
     # each window adds the words up to the next repeated one
     reach = F.transform("starts", lambda at, i: F.least(
         F.lit(WINDOW), F.coalesce(F.get("starts", i + 1) - at, F.lit(WINDOW))))
