@@ -357,8 +357,9 @@ def apply_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
         {"is_reviewed": upd("is_reviewed"), "reviewer_note": upd("reviewer_note"),
          "action_taken": upd("action_taken"), "last_reviewed_at": upd("reviewed_at")},
         fresh_path(spark, "documents-reviewed"))
-    log.info("apply_reviews: %d documents updated, %d reviews name no document",
-             result.matched, orphan_review_count(spark, data_dir))
+    if log.isEnabledFor(logging.INFO):  # counting takes a join of its own
+        log.info("apply_reviews: %d documents updated, %d reviews name no document",
+                 result.matched, orphan_review_count(spark, data_dir))
     return result.table
 
 

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlens.operators import mutations
+from feedlens.operators.anomalies import flag_posts
 from feedlens.plans import documents, posts, staging
 from feedlens.session import fresh_path
 
@@ -151,3 +152,51 @@ def test_refuses_to_overwrite_its_input(spark, folder):
     target = docs.inputFiles()[0].rsplit("/", 1)[0]
     with pytest.raises(ValueError):
         mutations.delete_all(docs, F.lit(False), target)
+
+
+def at(hour, minute=0):
+    return dt.datetime(2024, 3, 1, hour, minute, tzinfo=dt.timezone.utc)
+
+
+def test_latest_review_is_applied(spark, folder):
+    # Made-up reviews: a tie in time, a repeated delivery, a late one and one of an unknown post.
+    rows = [(10, 1, "kim", True, "first", "replied", at(9)), (12, 1, "kim", False, None, "refunded", at(10)),
+            (12, 1, "kim", False, None, "refunded", at(10)), (11, 1, "lee", True, "tie", "closed", at(10)),
+            (20, 2, "lee", True, "ok", None, at(8)), (30, 99, "lee", True, "lost", "closed", at(8))]
+    spark.createDataFrame(rows, "review_id bigint, tweet_id bigint, reviewer string, is_reviewed boolean, "
+                          "reviewer_note string, action_taken string, reviewed_at timestamp").write.parquet(
+        os.path.join(folder, "tweet_reviews.parquet"))
+    got = documents.apply_reviews(spark, folder)
+    assert by_id(got, "action_taken") == {1: "refunded", 2: None, 3: None, 4: None, 5: None, 6: None}
+    assert by_id(got, "reviewer_note")[1] is None and by_id(got, "reviewer_note")[2] == "ok"
+    assert by_id(got, "is_reviewed")[1] is False and by_id(got, "is_reviewed")[2] is True
+
+
+def test_latest_usable_retweet_count_is_applied(spark, folder):
+    # Made-up polls: a tie in time, a later one without a count and one of an unknown post.
+    rows = [(1, 2, at(9), 50), (3, 2, at(9), 40), (4, 2, at(10), None), (5, 99, at(9), 7), (6, 3, at(9), None)]
+    spark.createDataFrame(rows, "obs_id bigint, tweet_id bigint, observed_at timestamp, retweet_count bigint"
+                          ).write.parquet(os.path.join(folder, "retweet_counts.parquet"))
+    got = by_id(documents.refresh_retweet_counts(spark, folder), "retweet_count")
+    assert got == {1: 0.0, 2: 40.0, 3: 1.0, 4: 2.0, 5: 6.0, 6: 2.0}
+
+
+def test_first_match_is_the_lowest_post_id(spark, folder):
+    found = documents.find_first_document(spark, folder, "United", "negative")
+    assert [(r.tweet_id, r.text, r.user.name) for r in found.collect()] == [(1, "delayed again", "ann")]
+    assert found.columns == staging.stored_documents(spark, folder).columns
+    assert documents.find_first_document(spark, folder, "United", "positive").count() == 0
+
+
+def test_each_anomaly_rule(spark):
+    # Made-up posts: (id, airline, author, retweets, text, time)
+    rows = [(1, "X", "a", 0, "fine", at(1)), (2, "X", "b", 0, "y" * 280, at(1)), (3, "X", "c", 5, "fine", at(1)),
+            (4, None, "d", 0, "z" * 281, None), (5, None, None, None, "", at(2)),
+            (6, "Y", "e", 0, "one", at(3, 0)), (7, "Y", "e", 0, "two", at(3, 30)), (8, "Y", "e", 0, "six", at(3, 59)),
+            (9, "Y", "f", 0, "old", at(5)), (9, "Y", "f", 0, "new", at(5)), (10, "Y", "e", 0, "next", at(4))]
+    posts_ = spark.createDataFrame(rows, "tweet_id bigint, airline string, name string, retweet_count bigint, "
+                                   "text string, tweet_created timestamp")
+    flagged = flag_posts(posts_, quantile=0.5, min_burst=2)
+    assert by_id(flagged, "reasons") == {
+        3: ["retweet_outlier"], 4: ["overlong_text"], 5: ["empty_text"], 6: ["author_burst"],
+        7: ["author_burst"], 8: ["author_burst"], 9: ["conflicting_versions"]}
