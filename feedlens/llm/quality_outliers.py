@@ -2,7 +2,8 @@
 
 A text fails the fixed limits if it has too few words, or if too many of its
 words lie in eight-word windows that occur in it more than once.  The others
-are judged against texts of the same language and source: their statistics
+are judged against texts of the same language and source, against all texts of
+the language where those are few, and else against all texts: their statistics
 (word length, symbols, punctuation, capitals, repetition) are transformed to
 about even spread, the minimum covariance determinant gives a centre and
 covariance that outliers can't shift, and texts too far from the centre by
@@ -27,7 +28,7 @@ MIN_WORDS = 20
 MAX_REPEAT_PCT = 30
 #: Share of texts that the covariance is taken over.
 CORE_SHARE = 0.75
-#: Smaller groups share one estimate for each language; still smaller ones reject nothing.
+#: Texts with fewer peers are compared with all texts of their language, or with all texts.
 MIN_GROUP = 100
 #: Distance, in robust standard deviations, beyond which a text is rejected.
 MAX_DISTANCE = 8.0
@@ -162,13 +163,28 @@ def covariance_estimates(rows: DataFrame) -> DataFrame:
             .select("peers", "e.*"))
 
 
+def _peers(judged: DataFrame) -> DataFrame:
+    """What each group of ``judged`` is compared with, ``peers``, and all estimates it ``informs``."""
+    groups = _stored(judged.groupBy("own_peers", "language").agg(F.count(F.lit(1)).alias("n")), "text-groups")
+    languages = groups.groupBy("language").agg(F.sum("n").alias("of_language"), F.min("n").alias("least"))
+    few = bool(languages.where(F.col("of_language") < MIN_GROUP).limit(1).count())
+    own, language = F.col("n") >= MIN_GROUP, F.col("of_language") >= MIN_GROUP
+    return groups.join(languages, "language").select(
+        "own_peers", "language",
+        F.when(own, F.col("own_peers")).when(language, F.col("language")).otherwise("all").alias("peers"),
+        F.array_compact(F.array(
+            F.when(own, F.col("own_peers")),
+            F.when(language & (F.col("least") < MIN_GROUP), F.col("language")),
+            F.when(F.lit(few), F.lit("all")))).alias("informs"))
+
+
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                   source_col: str = "source") -> DataFrame:
     """One row per row of ``docs``: id, ``text_hash``, counts, ``base_failed``, ``distance``, ``kept``.
 
-    ``text_hash`` tells texts with the same id apart.  The counts are those of :func:`text_statistics`.  ``distance`` is null
-    where the fixed limits reject or too few comparable texts exist; the
-    latter are kept.  A null or empty text has no words and is rejected; a null
+    ``text_hash`` tells texts with the same id apart.  The counts are those of
+    :func:`text_statistics`.  ``distance`` is null only where the fixed limits
+    reject.  A null or empty text has no words and is rejected; a null
     language or source is a group like any other; repeated rows are judged
     alike.  Other columns are not read.
     """
@@ -176,18 +192,15 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         F.monotonically_increasing_id().alias("row_id"), F.col(id_col).alias("id"),
         F.xxhash64(text_col).alias("text_hash"),
         F.to_json(F.struct(F.col(lang_col).alias("lang"), F.col(source_col).alias("source"))).alias("own_peers"),
-        F.to_json(F.struct(F.col(lang_col).alias("lang"))).alias("all_peers")])
+        F.concat(F.lit("language "), F.to_json(F.struct(F.col(lang_col).alias("lang")))).alias("language")])
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PCT * F.col("n_words"))
     counted = _stored(features(counted.withColumn("base_failed", failed)), "text-statistics")
 
     judged = counted.where(~F.col("base_failed"))
-    large = judged.groupBy("own_peers").count().where(F.col("count") >= MIN_GROUP).select(
-        "own_peers", F.col("own_peers").alias("named"))
-    judged = judged.join(large, "own_peers", "left").withColumn("peers", F.coalesce("named", "all_peers"))
-    comparable = judged.groupBy("peers").count().where(F.col("count") >= MIN_GROUP).select("peers")
-    judged = _stored(judged.join(comparable, "peers").select("row_id", "peers", *_NAMES), "judged-texts")
-    distances = (judged.join(covariance_estimates(judged), "peers")
-                 .select("row_id", F.sqrt(_distance()).alias("distance")))
+    judged = _stored(judged.join(_peers(judged), ["own_peers", "language"])
+                     .select("row_id", "peers", "informs", *_NAMES), "judged-texts")
+    estimates = covariance_estimates(judged.select(F.explode("informs").alias("peers"), *_NAMES))
+    distances = judged.join(estimates, "peers").select("row_id", F.sqrt(_distance()).alias("distance"))
     return counted.join(distances, "row_id", "left").select(
         F.col("id").alias(id_col), "text_hash", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "distance",

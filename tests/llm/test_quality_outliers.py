@@ -35,7 +35,22 @@ def test_outliers_of_a_group_are_rejected_and_others_kept(spark):
         spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
     assert all(got[i] for i in range(600))
     assert not any(got[i] for i in range(1000, 1040))
-    assert got[2000]  # too few texts of its language to compare with
+    assert not got[2000]  # the only text of its language is compared with all texts
+
+
+def test_every_text_within_the_fixed_limits_gets_a_distance(spark):
+    rng = random.Random(2)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(rng.randrange(2, 9)))
+    text = lambda end="": " ".join(word() + end for _ in range(150))
+    rows = [(i, text(), "en", "large") for i in range(300)]
+    rows += [(1000 + i, text("$$$!!"), "en", "small") for i in range(50)]
+    rows += [(2000 + i, text(), "es", f"s{i % 3}") for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    got = judge_quality(docs).collect()
+    assert all(r.distance is not None for r in got)
+    assert {r.doc_id for r in got if not r.kept} == set(range(1000, 1050))
+    alone = judge_quality(docs.where("lang = 'es'")).collect()
+    assert len(alone) == 30 and all(r.distance is not None and r.kept for r in alone)
 
 
 def test_empty_table(spark, small):
