@@ -2,8 +2,8 @@
 
 Fixed patterns find e-mail addresses, IP addresses, card numbers and phone
 numbers.  They are the seeds of a bootstrap: the two words before a seed form
-a lexical pattern ("call me"), and the tokens that follow the same words
-elsewhere are instances of it.  Patterns and instances form a graph that is
+a lexical pattern ("call me"), and what follows the same words elsewhere, one
+word or digit groups joined by spaces, is an instance of it.  Patterns and instances form a graph that is
 scored in turns: a pattern is worth the mean score of its instances, an
 instance the chance that one of its patterns is right; seeds stay at 1.  When
 scores settle, patterns that are worth enough and that enough different seeds
@@ -34,13 +34,21 @@ PATTERNS = {
 }
 #: A whole word that holds a digit or an at sign.
 TOKEN = r"(?<![^\x20\x09-\x0D])(?=[^\x20\x09-\x0D]*[0-9@])[^\x20\x09-\x0D]++"
+_INSTANCES = "array<struct<context:string,kind:int,start:int,end:int,token:string>>"
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 #: Different seeds that must support a pattern, and the score it must reach.
 MIN_SEEDS = 3
 MIN_SCORE = 0.8
-#: Digits a token needs to be an identifier, unless it holds an at sign.
+#: Digits a token needs to be an identifier, unless it holds an at sign, and the most of joined groups.
 MIN_DIGITS = 6
+MAX_DIGITS = 15
+
+#: A word from its first letter or digit to its last, with the brackets of a short group such as an area code.
+_CORE = rf"(?:\([0-9]{{1,{MIN_DIGITS - 1}}}\)|[\p{{L}}\p{{N}}])(?:.*[\p{{L}}\p{{N}}])?"
+#: Digit groups that another may follow, and that may follow another.
+_OPEN_GROUP = r"^[^\p{L}\p{N}]*[0-9](?:[0-9().-]*[0-9)])?$"
+_NEXT_GROUP = r"^\(?[0-9][0-9().-]*[^\p{L}\p{N}]*$"
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
@@ -90,30 +98,74 @@ def _valid(kind: str, match: Column) -> Column:
 
 
 def _seeds(text: Column) -> Column:
-    """All valid matches of the fixed patterns: an array of ``(kind, start, end)``."""
+    """All valid matches of the fixed patterns: an array of ``(kind, start, end, match)``."""
     def of(number: int, kind: str) -> Column:
         valid = F.filter(places(text, PATTERNS[kind]), lambda x: _valid(kind, x["match"]))
         return F.transform(valid, lambda x: F.struct(
-            F.lit(number).alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
-    none = F.array().cast("array<struct<kind:int,start:int,end:int>>")
+            F.lit(number).alias("kind"), x["start"].alias("start"), x["end"].alias("end"), x["match"].alias("match")))
+    none = F.array().cast("array<struct<kind:int,start:int,end:int,match:string>>")
     mail = F.when(text.contains("@"), of(0, "email")).otherwise(none)
     rest = F.when(text.rlike("[0-9]"), F.concat(*(of(i, KINDS[i]) for i in (1, 2, 3)))).otherwise(none)
     return F.concat(mail, rest)
 
 
+def _n_digits(text: Column) -> Column:
+    return F.regexp_count(text, F.lit("[0-9]"))
+
+
 def _tokens(text: Column) -> Column:
-    """Words with a digit or an at sign: an array of ``(start, end, token, context)``."""
+    """Words with a digit or an at sign: an array of ``(start, end, token, context, open, next)``.
+
+    ``open`` marks a digit group that the next word may carry on, ``next`` one
+    that may carry on the word before it.
+    """
     def named(x: Column) -> Column:
-        core = F.regexp_extract(x["match"], r"[\p{L}\p{N}+](?:.*[\p{L}\p{N}])?", 0)
+        core = F.regexp_extract(x["match"], _CORE, 0)
         start = x["start"] + F.instr(x["match"], core) - 1
         context = F.lower(F.regexp_extract(
             x["before"], r"(?:^|[\x20\x09-\x0D])([^\x20\x09-\x0D]+[\x20\x09-\x0D]+[^\x20\x09-\x0D]+)[\x20\x09-\x0D]+$", 1))
         return F.struct(start.alias("start"), (start + F.length(core)).alias("end"), core.alias("token"),
-                        F.regexp_replace(context, r"[\x20\x09-\x0D]+", " ").alias("context"))
-    none = F.array().cast("array<struct<start:int,end:int,token:string,context:string>>")
+                        F.regexp_replace(context, r"[\x20\x09-\x0D]+", " ").alias("context"),
+                        (x["match"].rlike(_OPEN_GROUP) & (_n_digits(core) < MIN_DIGITS)).alias("open"),
+                        (x["before"].rlike(r"^\x20+$") & x["match"].rlike(_NEXT_GROUP)).alias("next"))
+    none = F.array().cast("array<struct<start:int,end:int,token:string,context:string,open:boolean,next:boolean>>")
     return F.when(text.rlike("[0-9@]"), F.transform(places(text, TOKEN), named)).otherwise(none)
 
 
+def _instances(tokens: Column, seeds: Column) -> Column:
+    """What follows two words: an array of ``(context, kind, start, end, token)``.
+
+    Each seed is one instance, however many words it spans.  Elsewhere a token
+    is one, with the digit groups that carry it on; its ``kind`` is null.
+    """
+    def within(x: Column) -> Column:
+        return F.filter(seeds, lambda s: (s["start"] < x["end"]) & (s["end"] > x["start"]))
+
+    def instance(x: Column, kind: Column, at: Column, end: Column, token: Column) -> Column:
+        return F.struct(x["context"].alias("context"), kind.cast("int").alias("kind"), at.alias("start"),
+                        end.alias("end"), F.lower(token).alias("token"))
+
+    def carried_on(state: Column, x: Column) -> Column:
+        token = F.concat_ws(" ", state["token"], x["token"])
+        joined = (state["open"] & x["next"] & (_n_digits(token) <= MAX_DIGITS) & (F.size(within(x)) == 0))
+        return F.struct(F.when(joined, x["end"]).otherwise(state["end"]).alias("end"),
+                        F.when(joined, token).otherwise(state["token"]).alias("token"),
+                        (joined & x["open"]).alias("open"))
+
+    def of(x: Column, i: Column) -> Column:
+        known = within(x)
+        # a seed that began in an earlier word has that word's context
+        begun = F.filter(known, lambda s: F.coalesce(F.get(tokens, i - 1)["end"] <= s["start"], F.lit(True)))
+        whole = F.aggregate(F.slice(tokens, i + 2, F.lit(MAX_DIGITS - 1)),
+                            F.struct(x["end"].alias("end"), x["token"].alias("token"), x["open"].alias("open")),
+                            carried_on, lambda state: F.array(
+                                instance(x, F.lit(None), x["start"], state["end"], state["token"])))
+        return F.when(x["context"] == "", F.array().cast(_INSTANCES)).when(F.size(known) == 0, whole).otherwise(
+            F.transform(begun, lambda s: instance(x, s["kind"], s["start"], s["end"], s["match"])))
+
+    return F.flatten(F.transform(tokens, of))
+
+
 def score_patterns(edges: DataFrame) -> DataFrame:
     """``(context, kind)`` of the patterns to trust, from rows ``(context, token, kind)``.
 
@@ -158,19 +210,18 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     text = F.coalesce(F.col(text_col), F.lit(""))
     found = _stored(docs.select(
         F.monotonically_increasing_id().alias("row_id"), F.col(id_col).alias("id"),
-        F.xxhash64(text_col).alias("text_hash"), F.array_sort(_seeds(text)).alias("base"),
+        F.xxhash64(text_col).alias("text_hash"), F.array_sort(_seeds(text)).alias("seeds"),
         _tokens(text).alias("tokens")), "personal-data")
 
-    tokens = (found.where(F.size("tokens") > 0)
-              .select("row_id", "base", F.explode("tokens").alias("t")).where("t.context != ''"))
-    overlap = F.filter("base", lambda b: (b["start"] < F.col("t.end")) & (b["end"] > F.col("t.start")))
-    identifier = F.col("t.token").contains("@") | (F.regexp_count("t.token", F.lit("[0-9]")) >= MIN_DIGITS)
-    tokens = tokens.select("row_id", "t.start", "t.end", "t.context", F.lower("t.token").alias("token"),
-                           F.get(overlap, F.lit(0))["kind"].alias("kind"), identifier.alias("identifier"))
+    tokens = _stored(found.where(F.size("tokens") > 0)
+                     .select("row_id", F.explode(_instances(F.col("tokens"), F.col("seeds"))).alias("t"))
+                     .select("row_id", "t.*"), "personal-data-instances")
+    identifier = F.col("token").contains("@") | (_n_digits(F.col("token")) >= MIN_DIGITS)
     patterns = score_patterns(tokens.select("context", "token", "kind"))
-    new = (tokens.where("kind is null and identifier").drop("kind").join(patterns, "context")
+    new = (tokens.where(F.col("kind").isNull() & identifier).drop("kind").join(patterns, "context")
            .groupBy("row_id").agg(F.collect_list(F.struct("kind", "start", "end")).alias("more")))
-    return found.join(new, "row_id", "left").select(
+    base = F.transform("seeds", lambda x: F.struct(*(x[c].alias(c) for c in ("kind", "start", "end"))))
+    return found.withColumn("base", base).join(new, "row_id", "left").select(
         F.col("id").alias(id_col), "text_hash", "base",
         F.when(F.col("more").isNull(), F.col("base"))
         .otherwise(F.array_sort(F.concat("base", "more"))).alias("spans"))

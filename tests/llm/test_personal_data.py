@@ -53,6 +53,22 @@ def test_contexts_find_numbers_without_a_prefix(spark):
     assert got[102] == []
 
 
+def test_contexts_find_numbers_written_with_spaces(spark):
+    # made-up numbers
+    rows = [(i, f"please ring me under +1 (555) 01{i}-77{i}1 today") for i in range(5)]
+    rows += [(100, "please ring me under (555) 123-4567, or come"), (101, "please ring me under 555 123 4567 today"),
+             (102, "please ring me under (555) 123-4567 2024 times"), (103, "order number was (555) 123-4567 today"),
+             (104, "please ring me under 5551234567 10.0.0.1 today")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    text = dict(rows)
+    got = {r.doc_id: [(KINDS[k], text[r.doc_id][a:b]) for k, a, b in r.spans] for r in find_personal_data(docs).collect()}
+    assert got[0] == [("phone", "+1 (555) 010-7701")]
+    assert got[100] == got[102] == [("phone", "(555) 123-4567")]
+    assert got[101] == [("phone", "555 123 4567")]
+    assert got[103] == []
+    assert got[104] == [("ip", "10.0.0.1"), ("phone", "5551234567")]
+
+
 def test_masking_replaces_each_span_once(spark):
     df = spark.createDataFrame([("é a@b.cc, 1.2.3.4!", [(0, 2, 8), (1, 10, 17), (2, 12, 15)]), ("none", [])],
                                "t string, s array<struct<kind:int,start:int,end:int>>")
