@@ -5,15 +5,17 @@ are placed largest first, each where the dot product of its size vector with
 the shard's remaining room is highest, so a group goes where what it has most
 of is still wanted.
 
-Placing is done on a bounded number of bundles, whatever the number of
-documents: a hash deals groups of equal texts to bundles, and Spark sums the
-bundles' sizes.  A group too large for a bundle is dealt by row instead, as no
-shard could hold it whole and stay balanced; there are few of these, since
-each holds a fixed share of all bytes or rows.
+Placing is done on a bounded number of items, whatever the number of
+documents.  A group too large for a bundle is an item of its own; there are few
+of these, since each holds a fixed share of all bytes or rows.  A hash deals
+the smaller groups to bundles, and Spark sums the bundles' sizes.  Only a group
+larger than a whole shard is split by row.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,7 +53,8 @@ def assign_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col
 
     ``size`` is the text's UTF-8 bytes plus one; a null text counts as empty.
     ``slot`` numbers the rows of a shard from 0 without gaps, in an order that
-    repeats on every run.  Equal texts share a shard unless they are too many.
+    repeats on every run.  Equal texts share a shard unless they are more than
+    an equal share of all bytes or rows.
     Repeated rows and null ids are placed like any other row.  An empty table
     gives an empty result.
     """
@@ -64,20 +67,32 @@ def assign_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col
 
     groups = rows.groupBy("group").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("rows"))
     total = groups.agg(F.sum("bytes"), F.sum("rows")).first()
-    large = groups.where((F.col("bytes") > F.lit(total[0] or 0) / bundles)
-                         | (F.col("rows") > F.lit(total[1] or 0) / bundles)).select("group").collect()
+    share = F.greatest(F.col("bytes") / F.lit(total[0] or 1), F.col("rows") / F.lit(total[1] or 1))
     # each large group holds over 1 / bundles of all bytes or rows: at most twice as many as bundles
-    by_row = F.col("group").isin([r.group for r in large]) if large else F.lit(False)
-    bundle = F.pmod(F.when(by_row, F.xxhash64("id", "group")).otherwise(F.xxhash64("group")), F.lit(bundles))
-    rows = rows.withColumn("bundle", bundle)
+    large = groups.select("group", share.alias("share")).where(F.col("share") > 1 / bundles).orderBy("group").collect()
+    # its rows are numbered in parts of a bundle's size, which stay together unless no shard can hold them
+    parts, item_of, first = [], {}, bundles
+    for r in large:
+        n = math.ceil(r.share * bundles)
+        parts.append((r.group, first, n))
+        if r.share <= 1 / shards:
+            item_of.update(dict.fromkeys(range(first, first + n), first))
+        first += n
+    parts = F.broadcast(spark.createDataFrame(parts, "group long, first_part long, parts long"))
+    bundle = F.coalesce(F.col("first_part") + F.pmod(F.xxhash64("id", "group"), F.col("parts")),
+                        F.pmod("group", F.lit(bundles)))
+    rows = rows.join(parts, "group", "left").withColumn("bundle", bundle)
 
     words = F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+"))
     sums = (docs.select(F.col(id_col).alias("id"), (F.octet_length(text) + 1).alias("size"),
                         F.xxhash64(text).alias("group"), words.alias("words"))
-            .groupBy(bundle.alias("bundle"))
+            .join(parts, "group", "left").groupBy(bundle.alias("bundle"))
             .agg(F.sum("size").alias("bytes"), F.sum("words").alias("words"), F.count(F.lit(1)).alias("rows"))
             .orderBy("bundle").collect())
-    shard = place(np.array([[r[x] for x in _SIZES] for r in sums], float).reshape(-1, 3), shards)
+    items, item = np.unique([item_of.get(r.bundle, r.bundle) for r in sums], return_inverse=True)
+    sizes = np.zeros((len(items), len(_SIZES)))
+    np.add.at(sizes, item, np.array([[r[x] for x in _SIZES] for r in sums], float).reshape(-1, len(_SIZES)))
+    shard = place(sizes, shards)[item]
     filled = [0] * shards
     placed = []
     for r, s in zip(sums, shard.tolist(), strict=True):

@@ -28,6 +28,19 @@ def test_bytes_and_rows_are_balanced_with_a_hot_text(spark):
         assert max(sizes.values()) <= 1.02 * min(sizes.values())
 
 
+def test_equal_texts_share_a_shard_that_can_hold_them(spark):
+    rows = [(i, f"text {i % 200} " * (1 + i % 7)) for i in range(1400)] + [(i, "a frequent text") for i in range(1400, 1560)]
+    got = assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), 8).collect()
+    shards = {}
+    for r in got:
+        shards.setdefault(r.text, set()).add(r.shard)
+    assert all(len(x) == 1 for x in shards.values())
+    n_rows = Counter(r.shard for r in got)
+    assert len(n_rows) == 8 and max(n_rows.values()) <= 1.1 * min(n_rows.values())
+    for shard in n_rows:
+        assert sorted(r.slot for r in got if r.shard == shard) == list(range(n_rows[shard]))
+
+
 def test_placing_balances_all_sizes_jointly():
     rng = np.random.default_rng(4)
     sizes = rng.gamma(1.0, 1.0, (500, 3))
