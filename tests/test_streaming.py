@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+from feedlens.plans import streams
 from feedlens.streaming import jobs
 from feedlens.streaming.jobs import StreamPaths
 from feedlens.streaming.upsert import KeyedUpsert, read_upserted
@@ -52,6 +53,16 @@ def test_latest_review_stream_resumes(spark):
     assert got == {10: (3, "b"), 11: (2, None), 12: (6, "tie")}
 
 
+def test_retweet_refresh_resumes_from_its_checkpoint(spark, small):
+    root = tempfile.mkdtemp(prefix="feedlens-stream-")
+    paths = StreamPaths(f"{root}/out", f"{root}/ckpt")
+    first = sorted(map(tuple, streams.stream_retweet_refresh(spark, small, paths).collect()))
+    batches = sorted(os.listdir(f"{root}/ckpt/commits"))
+    again = sorted(map(tuple, streams.stream_retweet_refresh(spark, small, paths).collect()))
+    assert first and again == first
+    assert sorted(os.listdir(f"{root}/ckpt/commits")) == batches  # nothing was read again
+
+
 RAW = ("tweet_id bigint, airline string, airline_sentiment string, text string, "
        "tweet_created string, airline_sentiment_confidence double")
 
