@@ -32,15 +32,30 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     return docs.alias("d").join(rejected.alias("rejected"), _same_text("rejected"), "left_anti")
 
 
+def _text_ids(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` as ``row``, and a ``text_id``: the document's id, or another for further texts of the same id."""
+    text_hash = F.xxhash64("text")
+    path = fresh_path(spark, "shared-ids")
+    (docs.groupBy("doc_id").agg(F.min(text_hash).alias("first"), F.max(text_hash).alias("last"))
+     .where(F.col("first") < F.col("last")).select(F.col("doc_id").alias("shared"), "first").write.parquet(path))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("id"),
+                       text_hash.alias("text_hash"))
+    # above usual ids, so that these stay the ones that groups are named by
+    other = F.xxhash64("id", "text_hash").bitwiseAND(F.lit(2**62 - 1)).bitwiseOR(F.lit(2**62))
+    return rows.join(spark.read.parquet(path), F.col("id") == F.col("shared"), "left").select(
+        "row", F.when(F.col("text_hash") > F.col("first"), other).otherwise(F.col("id")).alias("text_id"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group that shares four fifths of its five-word runs.
 
     Of rows with the same id and text one stays; a row without an id always does.
     """
-    copies = near_duplicate_groups(docs).where(~F.col("kept")).select("doc_id").distinct()
-    repeat = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.lit(0)))
-    return (docs.join(copies, "doc_id", "left_anti")
-            .select(F.struct(*docs.columns).alias("row"), repeat.alias("repeat"))
+    rows = _text_ids(spark, docs)
+    texts = rows.select("text_id", F.col("row.text").alias("text"))
+    copies = near_duplicate_groups(texts, "text_id").where(~F.col("kept")).select("text_id").distinct()
+    repeat = F.row_number().over(Window.partitionBy("text_id", F.xxhash64("row.text")).orderBy(F.lit(0)))
+    return (rows.join(copies, "text_id", "left_anti").select("row", repeat.alias("repeat"))
             .where((F.col("repeat") == 1) | F.col("row.doc_id").isNull()).select("row.*"))
 
 

@@ -24,6 +24,13 @@ def test_stages_in_turn(spark, small):
     assert packed.agg(F.countDistinct("doc_id")).first()[0] == docs.select("doc_id").distinct().count()
 
 
+def test_a_unique_text_stays_though_its_id_also_names_a_copy(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    rows = [(1, text), (2, text + " more"), (2, "a text of its own that nothing else is like"), (3, text), (3, "another one")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, stage("near duplicates", spark, docs).collect())) == sorted([rows[0], rows[2], rows[4]])
+
+
 def test_every_stage_takes_odd_rows_and_empty_tables(spark):
     docs = odd_documents(spark).persist()
     for name, _ in corpus_pipeline.STAGES:
