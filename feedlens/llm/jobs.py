@@ -21,7 +21,9 @@ from feedlens.llm.quality_outliers import judge_quality
 from feedlens.llm.sharding import assign_shards
 from feedlens.llm.source_mixing import mix_sources
 from feedlens.llm.text_dedup import near_duplicate_groups
+from feedlens.llm.token_alignment import align_texts, with_link_counts
 from feedlens.llm.vector_dedup import near_duplicate_vectors
+from feedlens.llm.word_tokens import decode_ids, encode_texts
 from feedlens.session import table_path
 
 
@@ -35,6 +37,18 @@ def byte_level_tokenizer(folder: str | None = None) -> str:
         return f.read()
 
 
+def word_tokenizer(folder: str | None = None) -> str:
+    """Content of the lower-case word tokenizer in ``folder``, by default ``TOKENIZER_DIR``."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        return f.read()
+
+
+def piece_tokenizer(folder: str | None = None) -> bytes:
+    """Content of the word-piece model in ``folder``, by default ``TOKENIZER_DIR``."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        return f.read()
+
+
 def id_part(id_col: str, parts: int) -> Column:
     """The id's part by the checksum of its digits."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % parts
@@ -102,3 +116,18 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mixture with weighted sources takes."""
     mixed = mix_sources(documents(spark, data_dir)).documents
     return mixed.withColumnRenamed("id", "doc_id").drop("source")
+
+
+def documents_by_two_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in each document, and how common the matches are."""
+    aligned = align_texts(documents(spark, data_dir), byte_level_tokenizer(), piece_tokenizer())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def documents_as_word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of word tokens of each document, with digests of their ids and of the text they decode to."""
+    decoded = decode_ids(encode_texts(documents(spark, data_dir), word_tokenizer()), word_tokenizer())
+    return decoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
