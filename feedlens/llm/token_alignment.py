@@ -2,9 +2,9 @@
 
 Tokenizer A is a byte-level ``tokenizers`` file, tokenizer B a ``sentencepiece``
 model that puts a space before each text; A reads the text with that space too.
-Both report the span of each token.  Spans are exact where every character is
-one byte; where characters take several bytes, a token may end inside one, and
-the cut comes from the bytes that the token decodes to.
+Both report the span of each token.  Spans are exact in plain ASCII; elsewhere a
+token may end inside a character, and the cut comes from the bytes that the token
+decodes to.
 
 No token of either tokenizer reaches across a single space between two other
 characters, so a text is cut there, and pieces met before are not aligned again.
@@ -21,30 +21,27 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece.sentencepiece_model_pb2 import ModelProto
 from tokenizers import Tokenizer
 
 from feedlens.llm.length_packing import byte_ranks
-from feedlens.llm.words import by_bytes
+from feedlens.llm.words import Remembered, by_bytes
 from feedlens.session import fresh_path
 
 #: A space that no token reaches across.
 CUT = re.compile(r"(?<=\S) (?=\S)")
 #: White space beside a space; texts without it can be cut at every inner space.
 WIDE = re.compile(r" \s|\s ")
-#: Aligned pieces a worker remembers, and the longest piece worth remembering.
-REMEMBERED, LONGEST_REMEMBERED = 1 << 18, 64
 #: Bytes of links whose distinct pairs are counted at once.
-BLOCK_BYTES = 48 << 20
-
-_BYTE = re.compile(r"<0x([0-9A-F]{2})>")
-
+BLOCK_BYTES = 16 << 20
 
 class Aligned(NamedTuple):
-    """Tokens of both tokenizers over one piece of text; ``links`` are 64-bit A id, B id pairs."""
+    """Tokens of both tokenizers over the same text; ``links`` are 64-bit A id, B id pairs."""
 
     exact: bool
     n_a: int
@@ -54,73 +51,68 @@ class Aligned(NamedTuple):
     links: bytes
 
 
-def _ends(text: str, spans: list[tuple[int, int]], tokens: list[bytes]) -> list[int]:
-    """The byte offset at which each token ends."""
-    if text.isascii():
-        return [end for _, end in spans]
-    return list(accumulate(map(len, tokens)))
+NOTHING = Aligned(False, 0, 0, 0, "", b"")
 
 
 def _walk(a_ids: list[int], a_ends: list[int], b_ids: list[int], b_ends: list[int]) -> tuple[list[int], list[str]]:
     """Links between tokens that share a byte, and groups between cuts that both sides have."""
     links, groups = [], []
     i = j = first_a = first_b = 0
-    while i < len(a_ids):
-        links.append(a_ids[i] << 32 | b_ids[j])
-        a_end, b_end = a_ends[i], b_ends[j]
-        i += a_end <= b_end
-        j += b_end <= a_end
-        if a_end == b_end:
-            groups.append(",".join(map(str, a_ids[first_a:i])) + "|" + ",".join(map(str, b_ids[first_b:j])))
+    for a_id, a_end in zip(a_ids, a_ends):
+        i += 1
+        links.append(a_id << 32 | b_ids[j])
+        while b_ends[j] < a_end:
+            j += 1
+            links.append(a_id << 32 | b_ids[j])
+        if b_ends[j] == a_end:
+            j += 1
+            groups.append(f"{str(a_ids[first_a:i])[1:-1]}|{str(b_ids[first_b:j])[1:-1]}")
             first_a, first_b = i, j
     return links, groups
 
 
 @lru_cache(maxsize=1)
-def aligner(a_json: str, b_model: bytes) -> tuple[Callable[[str], Aligned], bool]:
-    """The worker's function from a piece of text to its alignment, and whether texts may be cut."""
+def text_aligner(a_json: str, b_model: bytes) -> Callable[[str | None], Aligned]:
+    """The worker's function from a whole text to its alignment."""
     a = Tokenizer.from_str(a_json)
     a.encode_special_tokens = True
+    model = ModelProto.FromString(b_model)
+    model.normalizer_spec.add_dummy_prefix = False  # every text here has its space already
     b = sentencepiece.SentencePieceProcessor()
-    b.LoadFromSerializedProto(b_model)
+    b.LoadFromSerializedProto(model.SerializeToString())
     a_bytes = {i: token for token, i in byte_ranks(a_json).items()}
-    pieces = [b.id_to_piece(i) for i in range(b.get_piece_size())]
-    b_bytes = [bytes([int(byte[1], 16)]) if b.is_byte(i) and (byte := _BYTE.fullmatch(piece))
-               else piece.replace("▁", " ").encode() for i, piece in enumerate(pieces)]
+    names = [b.id_to_piece(i) for i in range(b.get_piece_size())]
+    b_bytes = [bytes([int(name[3:5], 16)]) if b.is_byte(i) else name.replace("▁", " ").encode()
+               for i, name in enumerate(names)]
 
-    def align(piece: str) -> Aligned:
-        text = " " + piece
+    def align(text: str) -> Aligned:
         a_found = a.encode(text, add_special_tokens=False)
-        b_found = b.encode(piece, return_type="offset_mapping")
+        b_found = b.encode(text, return_type="offset_mapping")
         a_ids, b_ids = a_found.ids, b_found["ids"]
-        a_tokens, b_tokens = [a_bytes[i] for i in a_ids], [b_bytes[i] for i in b_ids]
-        if not b"".join(a_tokens) == b"".join(b_tokens) == text.encode():
-            return Aligned(False, 0, 0, 0, "", b"")
-        # spans of B leave out the space that B itself adds
-        b_spans = [(start + 1, end + 1) for start, end in b_found["offsets"]]
-        links, groups = _walk(a_ids, _ends(text, a_found.offsets, a_tokens), b_ids, _ends(text, b_spans, b_tokens))
-        return Aligned(True, len(a_ids), len(b_ids), len(groups), ";".join(groups), array("Q", links).tobytes())
-
-    return align, not any(re.search("[^▁]▁", piece) for piece in pieces)
-
-
-@lru_cache(maxsize=1)
-def text_aligner(a_json: str, b_model: bytes) -> Callable[[str | None], Aligned]:
-    """The worker's function from a whole text to its alignment."""
-    align, may_cut = aligner(a_json, b_model)
-    remembered = lru_cache(maxsize=REMEMBERED)(align)
-    nothing = Aligned(False, 0, 0, 0, "", b"")
+        if text.isascii() and text.isprintable():
+            a_ends, b_ends = ([end for _, end in spans] for spans in (a_found.offsets, b_found["offsets"]))
+        else:
+            a_tokens, b_tokens = [a_bytes[i] for i in a_ids], [b_bytes[i] for i in b_ids]
+            if not b"".join(a_tokens) == b"".join(b_tokens) == text.encode():
+                return NOTHING
+            a_ends, b_ends = list(accumulate(map(len, a_tokens))), list(accumulate(map(len, b_tokens)))
+        links, groups = _walk(a_ids, a_ends, b_ids, b_ends)
+        return Aligned(True, len(a_ids), len(b_ids), len(groups), ";".join(groups).replace(" ", ""),
+                       array("Q", links).tobytes())
+
+    aligned = Remembered(lambda piece: align(" " + piece), most=1 << 18)
+    may_cut = not any(re.search("[^▁]▁", name) for name in names)
 
     def run(text: str | None) -> Aligned:
         if not text:
-            return nothing
+            return NOTHING
         if not may_cut:
-            return align(text)
+            return align(" " + text)
+        aligned.trim()
         pieces = CUT.split(text) if WIDE.search(f" {text} ") else text.split(" ")
-        parts = [remembered(p) if len(p) <= LONGEST_REMEMBERED else align(p) for p in pieces]
-        exact, n_a, n_b, n_groups, groups, links = zip(*parts)
+        exact, n_a, n_b, n_groups, groups, links = zip(*map(aligned.__getitem__, pieces))
         if not all(exact):
-            return nothing
+            return NOTHING
         return Aligned(True, sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), b"".join(links))
 
     return run
@@ -164,18 +156,20 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     block = TaskContext.get().partitionId() << 32
     for batch in batches:
         for part in by_bytes(batch, "links", BLOCK_BYTES):
-            links = part.column("links").to_pylist()
-            pairs, codes, counts = np.unique(np.frombuffer(b"".join(links), "<i8"), return_inverse=True,
-                                             return_counts=True)
+            column = part.column("links")
+            ends = pc.cumulative_sum(pc.binary_length(column)).to_numpy() // 8
+            start = np.frombuffer(column.buffers()[1], np.int32)[column.offset]
+            links = np.frombuffer(column.buffers()[2], "<i8", int(ends[-1]), int(start))
+            pairs, codes, counts = np.unique(links, return_inverse=True, return_counts=True)
             order = np.argsort(-counts, kind="stable")  # frequent pairs get small codes, which compress well
             rank = np.empty(len(order), np.uint32)
             rank[order] = np.arange(len(order), dtype=np.uint32)
-            codes, ends = rank[codes], np.cumsum([0, *(len(x) // 8 for x in links)])
+            codes = rank[codes]
             rest = [None] * (part.num_rows - 1)
             columns = {name: part.column(name) for name in part.schema.names if name != "links"}
             columns |= {
                 "__block": pa.array([block] * part.num_rows, pa.int64()),
-                "__codes": pa.array([codes[i:j].tobytes() for i, j in zip(ends, ends[1:])], pa.binary()),
+                "__codes": pa.array([codes[i:j].tobytes() for i, j in zip([0, *ends], ends)], pa.binary()),
                 "__pairs": pa.array([pairs[order].tobytes(), *rest], pa.binary()),
                 "__counts": pa.array([counts[order].astype("<i8").tobytes(), *rest], pa.binary())}
             yield pa.RecordBatch.from_pydict(columns)

@@ -20,17 +20,15 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
-import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from feedlens.llm.words import by_bytes
+from feedlens.llm.words import Remembered, by_bytes
 
 #: Longer words take their merges from a heap, since scans would cost the square of the length.
 SHORT = 64
-#: Runs a worker remembers, and the longest run worth remembering.
-REMEMBERED, LONGEST_REMEMBERED = 1 << 18, 64
 
 NO_MERGE = 1 << 40
 
@@ -39,17 +37,18 @@ Ranks = dict[tuple[str, str], int]
 
 def split_short(word: str, bounds: list[int], ranks: Ranks) -> list[int]:
     """Boundaries of ``word`` after all merges, by scans for the smallest rank."""
-    def rank(i: int) -> int:
-        return ranks.get((word[bounds[i]:bounds[i + 1]], word[bounds[i + 1]:bounds[i + 2]]), NO_MERGE)
-
-    adjacent = [rank(i) for i in range(len(bounds) - 2)]
+    get = ranks.get
+    parts = [word[i:j] for i, j in zip(bounds, bounds[1:])]
+    adjacent = [get(pair, NO_MERGE) for pair in zip(parts, parts[1:])]
     while adjacent and (least := min(adjacent)) < NO_MERGE:
         i = adjacent.index(least)
         del bounds[i + 1], adjacent[i]
+        start, end = bounds[i], bounds[i + 1]
+        merged = word[start:end]
         if i < len(adjacent):
-            adjacent[i] = rank(i)
+            adjacent[i] = get((merged, word[end:bounds[i + 2]]), NO_MERGE)
         if i:
-            adjacent[i - 1] = rank(i - 1)
+            adjacent[i - 1] = get((word[bounds[i - 1]:start], merged), NO_MERGE)
     return bounds
 
 
@@ -89,9 +88,11 @@ class WordVocabulary:
         self.ids = settings["model"]["vocab"]
         self.ranks = {tuple(pair): rank for rank, pair in enumerate(settings["model"]["merges"])}
         self.special = {x["content"]: x["id"] for x in settings["added_tokens"]}
+        self.plain_words = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.tokens = {i: token for token, i in (self.ids | self.special).items()}
-        self.remembered = lru_cache(maxsize=REMEMBERED)(self.encode_run)
+        self.run_ids = Remembered(self.encode_run)
+        self.word_ids = Remembered(self.encode_word)
 
     def encode_word(self, word: str) -> list[int]:
         """Ids of one word, written in the vocabulary's byte characters."""
@@ -101,19 +102,28 @@ class WordVocabulary:
         bounds = split(word, bounds, self.ranks)
         return [self.ids[word[i:j]] for i, j in zip(bounds, bounds[1:])]
 
-    def encode_run(self, run: str) -> bytes:
+    def split_words(self, text: str) -> list[str]:
+        """The words of a text without special tokens, in the vocabulary's byte characters."""
+        if text.isascii() and text.isprintable():
+            return self.plain_words(text.lower())
+        return [word for word, _ in self.words(self.normalise(text))]
+
+    def encode_run(self, run: bytes) -> bytes:
         """Ids of a run without ASCII white space, as little-endian unsigned 32-bit integers."""
         ids = array("I")
-        for part in self.special_pattern.split(run):
+        for part in self.special_pattern.split(run.decode()):
             if part in self.special:
                 ids.append(self.special[part])
             elif part:
-                for word, _ in self.words(self.normalise(part)):
-                    ids.extend(self.encode_word(word))
+                for word in self.split_words(part):
+                    ids.extend(self.word_ids[word])
         return ids.tobytes()
 
-    def encode(self, runs: list[str]) -> bytes:
-        return b"".join([self.remembered(r) if len(r) <= LONGEST_REMEMBERED else self.encode_run(r) for r in runs])
+    def encode(self, text: str) -> bytes:
+        """Ids of a whole text, as little-endian unsigned 32-bit integers."""
+        self.run_ids.trim()
+        self.word_ids.trim()
+        return b"".join(map(self.run_ids.__getitem__, text.encode().split()))
 
     def decode(self, ids: bytes) -> str:
         return " ".join(map(self.tokens.__getitem__, array("I", ids)))
@@ -145,7 +155,7 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", t
     """
     def values(texts: pa.Array) -> list[bytes]:
         encode = vocabulary(tokenizer_json).encode
-        return [encode(runs) for runs in pc.ascii_split_whitespace(pc.fill_null(texts, "")).to_pylist()]
+        return [encode(text or "") for text in texts.to_pylist()]
 
     id_type = docs.schema[id_col].dataType.simpleString()
     return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

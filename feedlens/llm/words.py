@@ -62,3 +62,29 @@ def by_bytes(batch: pa.RecordBatch, column: str,
         stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
         yield batch.slice(start, stop - start)
         start = stop
+
+
+class Remembered(dict):
+    """Results of ``function`` by argument, for short texts that come again and again.
+
+    A plain dictionary answers several times faster than a cache that tracks each use.  Once it
+    holds ``most`` results, :meth:`trim` starts a new one and takes over from the old one what is
+    asked for again.  Long arguments are never kept.
+    """
+
+    def __init__(self, function, most: int = 1 << 17, longest: int = 64):
+        super().__init__()
+        self.function, self.most, self.longest, self.old = function, most, longest, {}
+
+    def __missing__(self, argument):
+        result = self.old.get(argument)
+        if result is None:
+            result = self.function(argument)
+        if len(argument) <= self.longest:
+            self[argument] = result
+        return result
+
+    def trim(self) -> None:
+        if len(self) > self.most:
+            self.old = dict(self)
+            self.clear()

@@ -21,8 +21,7 @@ def vocabulary():
 
 
 def encoded(vocabulary, text):
-    runs = [run.decode() for run in text.encode().split()]
-    return np.frombuffer(vocabulary.encode(runs), "<u4").tolist()
+    return np.frombuffer(vocabulary.encode(text), "<u4").tolist()
 
 
 def test_random_texts_encode_as_the_library_does(vocabulary, plain):
