@@ -21,7 +21,7 @@ from feedlens.llm.quality_outliers import judge_quality
 from feedlens.llm.sharding import assign_shards
 from feedlens.llm.source_mixing import mix_sources
 from feedlens.llm.text_dedup import near_duplicate_groups
-from feedlens.llm.token_alignment import align_texts, with_link_counts
+from feedlens.llm.token_alignment import align_texts
 from feedlens.llm.vector_dedup import near_duplicate_vectors
 from feedlens.llm.word_tokens import decode_ids, encode_texts
 from feedlens.session import table_path
@@ -120,9 +120,9 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_by_two_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of two tokenizers match in each document, and how common the matches are."""
-    aligned = align_texts(documents(spark, data_dir), byte_level_tokenizer(), piece_tokenizer())
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
-    return with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return (align_texts(documents(spark, data_dir), byte_level_tokenizer(), piece_tokenizer(), groups=digest)
+            .withColumnRenamed("groups", "groups_sha256"))
 
 
 def documents_as_word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,10 +21,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import sentencepiece
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 from tokenizers import Tokenizer
@@ -37,8 +36,8 @@ from feedlens.session import fresh_path
 CUT = re.compile(r"(?<=\S) (?=\S)")
 #: White space beside a space; texts without it can be cut at every inner space.
 WIDE = re.compile(r" \s|\s ")
-#: Bytes of links whose distinct pairs are counted at once.
-BLOCK_BYTES = 16 << 20
+#: Bytes of text whose distinct pairs are counted at once.
+SLICE_BYTES = 4 << 20
 
 class Aligned(NamedTuple):
     """Tokens of both tokenizers over the same text; ``links`` are 64-bit A id, B id pairs."""
@@ -118,62 +117,37 @@ def text_aligner(a_json: str, b_model: bytes) -> Callable[[str | None], Aligned]
     return run
 
 
-def align_texts(docs: DataFrame, a_json: str, b_model: bytes, id_col: str = "doc_id",
-                text_col: str = "text") -> DataFrame:
-    """One row per document: ``(id_col, n_a, n_b, n_groups, n_links, groups, links)``.
-
-    ``a_json`` is the content of a byte-level ``tokenizers`` file, ``b_model``
-    that of a ``sentencepiece`` model.  ``groups`` writes the smallest runs of
-    tokens that cover the same bytes, as ``a1,a2|b1;a3|b2,b3``; ``links`` holds
-    each pair of an A and a B token that share a byte as a little-endian 64-bit
-    integer, the A id in its upper half.  Null and empty texts have no tokens,
-    nor have texts that a tokenizer does not give back byte for byte: their
-    counts are 0.  Special tokens in a text are ordinary text.  Repeated rows
-    and null ids are kept; other columns are not read.
-    """
-    id_type = docs.schema[id_col].dataType.simpleString()
-
+def _align(a_json: str, b_model: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         align = text_aligner(a_json, b_model)
         for batch in batches:
-            for part in by_bytes(batch, "text", 2 << 20):
-                rows = [align(text) for text in part.column("text").to_pylist()]
+            for part in by_bytes(batch, "text", SLICE_BYTES):
+                _, n_a, n_b, n_groups, groups, links = zip(*(align(text) for text in part.column("text").to_pylist()))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), *(pa.array([getattr(r, c) for r in rows], pa.int64())
-                                          for c in ("n_a", "n_b", "n_groups")),
-                     pa.array([len(r.links) // 8 for r in rows], pa.int64()),
-                     pa.array([r.groups for r in rows], pa.string()), pa.array([r.links for r in rows], pa.binary())],
+                    [part.column("id"), *(pa.array(n, pa.int64()) for n in (n_a, n_b, n_groups)),
+                     pa.array([len(x) // 8 for x in links], pa.int64()), pa.array(groups, pa.string()),
+                     pa.array(links, pa.binary())],
                     names=["id", "n_a", "n_b", "n_groups", "n_links", "groups", "links"])
-
-    return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .mapInArrow(run, f"id {id_type}, n_a long, n_b long, n_groups long, n_links long, "
-                             "groups string, links binary")
-            .withColumnRenamed("id", id_col))
+    return run
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace links by codes into their block's distinct pairs, which its first row holds."""
-    block = TaskContext.get().partitionId() << 32
-    for batch in batches:
-        for part in by_bytes(batch, "links", BLOCK_BYTES):
-            column = part.column("links")
-            ends = pc.cumulative_sum(pc.binary_length(column)).to_numpy() // 8
-            start = np.frombuffer(column.buffers()[1], np.int32)[column.offset]
-            links = np.frombuffer(column.buffers()[2], "<i8", int(ends[-1]), int(start))
-            pairs, codes, counts = np.unique(links, return_inverse=True, return_counts=True)
-            order = np.argsort(-counts, kind="stable")  # frequent pairs get small codes, which compress well
-            rank = np.empty(len(order), np.uint32)
-            rank[order] = np.arange(len(order), dtype=np.uint32)
-            codes = rank[codes]
-            rest = [None] * (part.num_rows - 1)
-            columns = {name: part.column(name) for name in part.schema.names if name != "links"}
-            columns |= {
-                "__block": pa.array([block] * part.num_rows, pa.int64()),
-                "__codes": pa.array([codes[i:j].tobytes() for i, j in zip([0, *ends], ends)], pa.binary()),
-                "__pairs": pa.array([pairs[order].tobytes(), *rest], pa.binary()),
-                "__counts": pa.array([counts[order].astype("<i8").tobytes(), *rest], pa.binary())}
-            yield pa.RecordBatch.from_pydict(columns)
-            block += 1
+    first = TaskContext.get().partitionId() << 32
+    for block, batch in enumerate(batches, first):
+        links = batch.column("links").to_pylist()
+        ends = np.cumsum([0, *map(len, links)]) // 8
+        pairs, codes, counts = np.unique(np.frombuffer(b"".join(links), "<i8"), return_inverse=True, return_counts=True)
+        order = np.argsort(-counts, kind="stable")  # frequent pairs get small codes, which compress well
+        rank = np.empty(len(order), np.uint32)
+        rank[order] = np.arange(len(order), dtype=np.uint32)
+        codes, rest = rank[codes], [None] * (batch.num_rows - 1)
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns[:-1], pa.array([block] * batch.num_rows, pa.int64()),
+             pa.array([codes[i:j].tobytes() for i, j in zip(ends, ends[1:])], pa.binary()),
+             pa.array([pairs[order].tobytes(), *rest], pa.binary()),
+             pa.array([counts[order].astype("<i8").tobytes(), *rest], pa.binary())],
+            names=[*batch.schema.names[:-1], "block", "codes", "pairs", "counts"])
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,47 +156,61 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pairs = np.frombuffer(pairs, "<i8")
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(pairs), block)), pa.array(np.arange(len(pairs), dtype=np.int32)),
-                 pa.array(pairs), pa.array(np.frombuffer(counts, "<i8"))], names=["__block", "code", "pair", "n"])
+                 pa.array(pairs), pa.array(np.frombuffer(counts, "<i8"))], names=["block", "code", "pair", "n"])
 
 
-def _sums(names: list[str]) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    def run(rows: pa.Table, pairs: pa.Table) -> pa.Table:
-        code = pairs.column("code").to_numpy()
-        count, best = np.zeros(len(code), np.int64), np.zeros(len(code), np.int64)
-        count[code], best[code] = pairs.column("count").to_numpy(), pairs.column("best").to_numpy()
-        codes = [np.frombuffer(x, np.uint32) for x in rows.column("__codes").to_pylist()]
-        return (rows.select(names).append_column("n_best", pa.array([int(best[x].sum()) for x in codes], pa.int64()))
-                .append_column("count_sum", pa.array([int(count[x].sum()) for x in codes], pa.int64())))
-    return run
+def _sums(rows: pa.Table, pairs: pa.Table) -> pa.Table:
+    code = pairs.column("code").to_numpy()
+    count, best = np.zeros(len(code), np.int64), np.zeros(len(code), np.int64)
+    count[code], best[code] = pairs.column("count").to_numpy(), pairs.column("best").to_numpy()
+    codes = [np.frombuffer(x, np.uint32) for x in rows.column("codes").to_pylist()]
+    return (rows.drop_columns(["block", "codes"])
+            .append_column("n_best", pa.array([int(best[x].sum()) for x in codes], pa.int64()))
+            .append_column("count_sum", pa.array([int(count[x].sum()) for x in codes], pa.int64())))
+
 
+def align_texts(docs: DataFrame, a_json: str, b_model: bytes, id_col: str = "doc_id", text_col: str = "text",
+                groups: Column | None = None) -> DataFrame:
+    """One row per document: ``(id_col, n_a, n_b, n_groups, n_links, groups, n_best, count_sum)``.
+
+    ``a_json`` is the content of a byte-level ``tokenizers`` file, ``b_model``
+    that of a ``sentencepiece`` model.  ``groups`` writes the smallest runs of
+    tokens that cover the same bytes, as ``a1,a2|b1;a3|b2,b3``; an expression
+    over that column, given as ``groups``, is stored in its place.
 
-def with_link_counts(aligned: DataFrame) -> DataFrame:
-    """Replace ``links`` of :func:`align_texts` by how common they are in all documents.
+    A link is an A and a B token that share a byte, and its count is how many
+    links of the whole table join the same two ids.  ``count_sum`` adds the counts
+    of a document's links, ``n_best`` tells how many have the highest count of
+    their B id, ties included.
 
-    A pair's count is how many links of the whole table join its A id and its
-    B id.  ``count_sum`` adds the counts of a document's links, ``n_best`` tells
-    how many of them have the highest count of their B id, ties included.  All
-    other columns are kept; documents without links get 0.
+    Null and empty texts have no tokens, nor have texts that a tokenizer does not
+    give back byte for byte: their counts are 0.  Special tokens in a text are
+    ordinary text.  Repeated rows and null ids are kept; other columns are not read.
 
     Documents are stored in blocks that keep each distinct pair once, so what is
-    counted, joined and handed back is a block's distinct pairs and not its
-    links.
+    counted, joined and handed back is a block's distinct pairs and not its links.
     """
-    spark = aligned.sparkSession
-    fields = [f for f in aligned.schema.fields if f.name != "links"]
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+    spark, id_type = docs.sparkSession, docs.schema[id_col].dataType.simpleString()
+    align = _align(a_json, b_model)
+    counts = ["n_a", "n_b", "n_groups", "n_links"]
+    kept = (F.col("groups") if groups is None else groups).alias("groups")
     path = fresh_path(spark, "aligned-texts")
-    (aligned.mapInArrow(_pack, f"{schema}, __block long, __codes binary, __pairs binary, __counts binary")
+    (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+     .mapInArrow(lambda batches: _pack(align(batches)),
+                 f"id {id_type}, n_a long, n_b long, n_groups long, n_links long, groups string, "
+                 "block long, codes binary, pairs binary, counts binary")
+     .select("id", *counts, kept, "block", "codes", "pairs", "counts")
      .write.option("compression", "zstd").parquet(path))
     stored = spark.read.parquet(path)
 
-    pairs = (stored.where("__pairs is not null").select("__block", "__pairs", "__counts")
-             .mapInArrow(_unpack, "__block long, code int, pair long, n long"))
+    pairs = (stored.where("pairs is not null").select("block", "pairs", "counts")
+             .mapInArrow(_unpack, "block long, code int, pair long, n long"))
     totals = pairs.groupBy("pair").agg(F.sum("n").alias("count")).withColumn("b_id", F.col("pair").bitwiseAND(0xFFFFFFFF))
     highest = totals.groupBy("b_id").agg(F.max("count").alias("highest"))
     counted = (totals.join(highest, "b_id")
                .select("pair", "count", (F.col("count") == F.col("highest")).cast("long").alias("best")))
-    names = [f.name for f in fields]
-    return (stored.select("__block", "__codes", *(f"`{n}`" for n in names)).groupBy("__block")
-            .cogroup(pairs.join(counted, "pair").select("__block", "code", "count", "best").groupBy("__block"))
-            .applyInArrow(_sums(names), f"{schema}, n_best long, count_sum long"))
+    rows = stored.select("id", *counts, "groups", "block", "codes")
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields[:-2])
+    return (rows.groupBy("block")
+            .cogroup(pairs.join(counted, "pair").select("block", "code", "count", "best").groupBy("block"))
+            .applyInArrow(_sums, f"{schema}, n_best long, count_sum long").withColumnRenamed("id", id_col))

@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 
 from feedlens.llm.jobs import byte_level_tokenizer, documents, piece_tokenizer
 from feedlens.llm.length_packing import byte_ranks
-from feedlens.llm.token_alignment import align_texts, with_link_counts
+from feedlens.llm.token_alignment import align_texts
 from tests.llm.plain import odd_documents
 
 COLUMNS = ["n_a", "n_b", "n_groups", "n_links", "groups", "n_best", "count_sum"]
@@ -48,7 +48,7 @@ def brute(texts):
 
 
 def aligned(docs):
-    return with_link_counts(align_texts(docs, byte_level_tokenizer(), piece_tokenizer()))
+    return align_texts(docs, byte_level_tokenizer(), piece_tokenizer())
 
 
 def same(docs):
@@ -69,8 +69,11 @@ def test_odd_texts(spark):
     same(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string"))
 
 
-def test_other_columns_are_kept_and_empty_tables_stay_empty(spark, small):
-    docs = odd_documents(spark)
-    found = align_texts(docs, byte_level_tokenizer(), piece_tokenizer()).withColumn("code", F.lit("x"))
-    assert {r.code for r in with_link_counts(found).collect()} == {"x"}
+def test_groups_can_be_stored_as_an_expression(spark):
+    found = align_texts(odd_documents(spark), byte_level_tokenizer(), piece_tokenizer(), groups=F.length("groups"))
+    plain = aligned(odd_documents(spark)).withColumn("groups", F.length("groups"))
+    assert sorted(map(str, found.collect())) == sorted(map(str, plain.collect()))
+
+
+def test_empty_table(spark, small):
     assert aligned(documents(spark, small).limit(0)).count() == 0
