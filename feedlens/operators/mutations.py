@@ -132,14 +132,15 @@ def latest_per_key(events: DataFrame, key: str, order: list[str],
                            if c != key]))
 
 
-def upsert_fields(docs: DataFrame, updates: DataFrame, key: str,
-                  assignments: dict[str, Column], target: str) -> MutationResult:
+def with_updates(docs: DataFrame, updates: DataFrame, key: str, assignments: dict[str, Column],
+                 seen: Observation | None = None) -> DataFrame:
     """Left-join per-key updates onto the documents and set fields.
 
     ``updates`` holds at most one row per key.  ``assignments`` maps a
     document field to its new value, evaluated over the joined row; the
     value applies only where an update exists, other documents keep the
-    old value or (for new fields) get NULL.
+    old value or (for new fields) get NULL.  ``seen`` observes how many
+    documents an update matched.
     """
     upd = updates.withColumn("__has_update", F.lit(True))
     upd_cols = [c for c in upd.columns if c != key]
@@ -156,9 +157,16 @@ def upsert_fields(docs: DataFrame, updates: DataFrame, key: str,
     for c, value in assignments.items():
         if c not in docs.columns:
             out_cols.append(F.when(has, value).alias(c))
+    if seen is not None:
+        joined = joined.observe(seen, F.count_if(has).alias("matched"))
+    return joined.select(*out_cols)
+
+
+def upsert_fields(docs: DataFrame, updates: DataFrame, key: str,
+                  assignments: dict[str, Column], target: str) -> MutationResult:
+    """Store the documents as :func:`with_updates` sets their fields."""
     obs = Observation("upsert")
-    out = joined.observe(obs, F.count_if(has).alias("matched")).select(*out_cols)
-    stored = write_table(out, target)
+    stored = write_table(with_updates(docs, updates, key, assignments, obs), target)
     return MutationResult(stored, matched=obs.get["matched"])
 
 

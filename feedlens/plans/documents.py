@@ -18,11 +18,13 @@ from feedlens.operators import mutations
 from feedlens.operators.aggregates import (bucket_label, sorted_distinct_with_nulls,
                                            top_n_per_group, value_counts)
 from feedlens.operators.find import contains_ignore_case, find, find_first, paginate as _paginate
+from feedlens.operators.mutations import MutationResult
 from feedlens.plans import staging
 from feedlens.plans.posts import CLEANED_POSTS_SQL
-from feedlens.session import fresh_path
-from feedlens.sources.documents import scan_documents as _scan, write_table
+from feedlens.session import fresh_path, tables_dir
+from feedlens.sources.documents import publish_documents as _publish, scan_documents as _scan, write_table
 from feedlens.sources.layout import lookup_report, write_by_key
+from feedlens.sources.named_table import NamedTable
 from feedlens.sources.tables import read_table
 
 log = logging.getLogger("feedlens")
@@ -299,47 +301,83 @@ def facet_report(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 
 # ---------------------------------------------------------------- mutations
 
-def update_one(spark: SparkSession, data_dir: str, airline: str = "Virgin America",
-               sentiment: str = "negative",
-               note: str = "Forwarded to customer service.") -> DataFrame:
-    """Mark the first matching document as reviewed, pending action."""
-    result = mutations.update_first(
-        _docs(spark, data_dir), (F.col(AIRLINE) == airline) & (F.col(SENTIMENT) == sentiment),
-        {"is_reviewed": F.lit(True), "reviewer_note": F.lit(note),
-         "action_taken": F.lit("Pending")},
-        fresh_path(spark, "documents-update-one"))
-    log.info("update_one: matched %d, modified %d", result.matched, result.modified)
-    return result.table
+def mark_first(docs: DataFrame, target: str, airline: str = "Virgin America", sentiment: str = "negative",
+               note: str = "Forwarded to customer service.") -> MutationResult:
+    """Mark the first document of an airline and sentiment as reviewed, pending action."""
+    return mutations.update_first(
+        docs, (F.col(AIRLINE) == airline) & (F.col(SENTIMENT) == sentiment),
+        {"is_reviewed": F.lit(True), "reviewer_note": F.lit(note), "action_taken": F.lit("Pending")}, target)
 
 
-def update_many(spark: SparkSession, data_dir: str, sentiment: str = "positive",
-                increment: int = 5) -> DataFrame:
-    """Add ``increment`` retweets to every document of one sentiment."""
-    result = mutations.update_all(
-        _docs(spark, data_dir), F.col(SENTIMENT) == sentiment,
-        {"retweet_count": (F.coalesce(F.col("retweet_count"), F.lit(0.0))
-                           + F.lit(float(increment)))},
-        fresh_path(spark, "documents-update-many"))
-    log.info("update_many: matched %d, modified %d", result.matched, result.modified)
-    return result.table
+def add_retweets(docs: DataFrame, target: str, sentiment: str = "positive", increment: int = 5) -> MutationResult:
+    """Add ``increment`` retweets to every document of one sentiment, NULL counting as 0."""
+    return mutations.update_all(
+        docs, F.col(SENTIMENT) == sentiment,
+        {"retweet_count": F.coalesce(F.col("retweet_count"), F.lit(0.0)) + F.lit(float(increment))}, target)
 
 
-def delete_many(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+def drop_unsure(docs: DataFrame, target: str, threshold: float = 0.5) -> MutationResult:
     """Delete documents with label confidence below ``threshold``."""
-    result = mutations.delete_all(_docs(spark, data_dir), F.col(CONFIDENCE) < threshold,
-                                  fresh_path(spark, "documents-delete-many"))
-    log.info("delete_many: deleted %d", result.deleted)
-    return result.table
+    return mutations.delete_all(docs, F.col(CONFIDENCE) < threshold, target)
 
 
-def delete_one(spark: SparkSession, data_dir: str, sentiment: str = "neutral") -> DataFrame:
+def drop_first(docs: DataFrame, target: str, sentiment: str = "neutral") -> MutationResult:
     """Delete the first document of one sentiment."""
-    result = mutations.delete_first(_docs(spark, data_dir), F.col(SENTIMENT) == sentiment,
-                                    fresh_path(spark, "documents-delete-one"))
-    log.info("delete_one: deleted %d", result.deleted)
+    return mutations.delete_first(docs, F.col(SENTIMENT) == sentiment, target)
+
+
+def _changed(name: str, result: MutationResult) -> DataFrame:
+    log.info("%s: matched %d, modified %d, deleted %d", name, result.matched, result.modified, result.deleted)
     return result.table
 
 
+def update_one(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, the first complaint about one airline marked as reviewed."""
+    return _changed("update_one", mark_first(_docs(spark, data_dir), fresh_path(spark, "documents-update-one")))
+
+
+def update_many(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, the positive ones with five more retweets."""
+    return _changed("update_many", add_retweets(_docs(spark, data_dir), fresh_path(spark, "documents-update-many")))
+
+
+def delete_many(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents without those whose label is unsure."""
+    return _changed("delete_many", drop_unsure(_docs(spark, data_dir), fresh_path(spark, "documents-delete-many")))
+
+
+def delete_one(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents without the first neutral one."""
+    return _changed("delete_one", drop_first(_docs(spark, data_dir), fresh_path(spark, "documents-delete-one")))
+
+
+def curate(table: NamedTable, cleaned: DataFrame) -> None:
+    """Publish posts as a named document table, then change it four times.
+
+    Each change works on what the one before left and is visible to every later
+    reader of the name.  Publishing again replaces the table and drops the
+    changes made before.
+    """
+    inserted = table.replace(lambda target: _publish(cleaned, target)).inserted
+    log.info("%s: inserted %d", table.path, inserted)
+    _changed("mark_first", table.change(mark_first))
+    marked = table.read().where("is_reviewed").select("tweet_id", "reviewer_note", "action_taken").first()
+    log.info("%s: the marked document now reads %s", table.path, marked)
+    for change in (add_retweets, drop_unsure, drop_first):
+        _changed(change.__name__, table.change(change))
+
+
+def curate_documents(spark: SparkSession, data_dir: str, name: str = "curated-documents",
+                     folder: str | None = None) -> DataFrame:
+    """The documents that a later job finds under ``name`` after publishing and four changes.
+
+    The table lies in ``folder``, by default the shared folder for lasting tables.
+    """
+    folder = folder or tables_dir(spark)
+    curate(NamedTable(spark, folder, name), staging.cleaned_posts(spark, data_dir))
+    return NamedTable(spark, folder, name).read()
+
+
 def latest_reviews(reviews: DataFrame) -> DataFrame:
     """The latest review of each post: greatest reviewed_at, then review_id."""
     return mutations.latest_per_key(

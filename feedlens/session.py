@@ -61,6 +61,15 @@ def work_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def tables_dir(spark: SparkSession) -> str:
+    """The shared folder for tables that later applications read again.
+
+    The folder that ``spark.checkpoint.dir`` names, and not this application's
+    part of it.  A local session without that setting keeps them in its work folder.
+    """
+    return (spark.sparkContext.getConf().get(CHECKPOINT_CONF, None) or work_dir(spark)).rstrip("/")
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the work folder for one job's output."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
