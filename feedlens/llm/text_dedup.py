@@ -11,13 +11,16 @@ Jaccard index of their sets reaches a threshold.
    signatures within the radius agree in some chunk but for one symbol at
    most, so every chunk is indexed once for each symbol it may leave out.
    That finds *all* pairs within the radius.
-3. Links are confirmed on the full sets.
-
-Texts with equal sets are one node from the start.  In a bucket of equal
-keys every member is first compared with a few of its members, the leaders,
-so a group of thousands of copies costs a few comparisons for each copy.  Only
-members that these links leave in different components are then compared with
-each other, so no link between two components is lost.
+3. Pairs that are too far apart are ruled out by their sets' sizes, the
+   signature distance and a parity sketch (Mitzenmacher et al., "Efficient
+   Estimation for High Similarities using Odd Sketches", WWW 2014); links are
+   confirmed on the full sets.
+
+Texts with equal sets are one node from the start.  Each text is first compared
+with one other, the most central text it shares a bucket with, which joins most
+near copies of a large group at one comparison each.  Then the members of a
+bucket that are still in different components are compared with each other, so
+no link between two components is lost.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.llm.words import by_bytes, mixed, split_words
@@ -37,9 +40,11 @@ from feedlens.operators.components import component_stars
 from feedlens.session import fresh_path
 
 SYMBOLS = 64
-#: Members of a bucket that all others are compared with at first.
-LEADERS = 8
 LANES = [f"lane_{i}" for i in range(SYMBOLS // 8)]
+#: Bits of a parity sketch, a power of two.
+PARITY_BITS = 1024
+PARITIES = [f"parity_{i}" for i in range(PARITY_BITS // 64)]
+SKETCH = ["n_shingles", *LANES, *PARITIES]
 _KEY_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _FACTORS = mixed(np.arange(1, SYMBOLS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -87,6 +92,16 @@ def min_hashes(shingles: np.ndarray) -> np.ndarray:
     return (mixed(least) >> np.uint64(56)).astype(np.uint8)
 
 
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """For each of ``PARITY_BITS`` slots, whether an odd number of the set's hashes falls into it.
+
+    A shingle that only one of two sets holds changes one bit, so sets differ
+    in at least as many shingles as their sketches do in bits.
+    """
+    slots = (shingles >> np.uint64(64 - PARITY_BITS.bit_length() + 1)).astype(np.int64)
+    return np.packbits(np.bincount(slots, minlength=PARITY_BITS).astype(np.uint8) & 1)
+
+
 def _signatures(shingle_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,12 +111,12 @@ def _signatures(shingle_words: int):
                     sizes.append(len(shingles))
                     digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
                                    if len(shingles) else None)
-                    lanes.append(min_hashes(shingles).view(np.int64))
-                columns = np.array(lanes).reshape(-1, len(LANES))
+                    lanes.append(np.concatenate([min_hashes(shingles), parity_bits(shingles)]).view(np.int64))
+                columns = np.array(lanes).reshape(-1, len(LANES) + len(PARITIES))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
                      *(pa.array(np.ascontiguousarray(c)) for c in columns.T)],
-                    names=["id", "n_shingles", "set_digest", *LANES])
+                    names=["id", "n_shingles", "set_digest", *LANES, *PARITIES])
     return run
 
 
@@ -132,6 +147,22 @@ def differing_symbols(a: str, b: str) -> Column:
     return reduce(lambda x, y: x + y, map(of_lane, LANES))
 
 
+def may_be_linked(a: str, b: str, threshold_pct: int) -> Column:
+    """Whether the sketches of two aliased tables allow their sets to reach the threshold."""
+    sizes = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    total = sizes[0] + sizes[1]
+    changed = reduce(lambda x, y: x + y, (
+        F.bit_count(F.col(f"{a}.{x}").bitwiseXOR(F.col(f"{b}.{x}"))) for x in PARITIES))
+    # the most shingles that linked sets can differ in, and the bits that so many change:
+    # four standard deviations above the mean, as several may fall into one slot
+    most = total * ((100 - threshold_pct) / (100 + threshold_pct))
+    odd = (1 - F.exp(most * (-2 / PARITY_BITS))) / 2
+    return ((100 * F.least(*sizes) >= threshold_pct * F.greatest(*sizes))
+            & (differing_symbols(a, b) <= radius(threshold_pct / 100))
+            & ((100 + threshold_pct) * changed <= (100 - threshold_pct) * total)
+            & (changed <= 1 + PARITY_BITS * odd + 4 * F.sqrt(PARITY_BITS * odd * (1 - odd))))
+
+
 def _with_sets(shingle_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,7 +187,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    lane_types = ", ".join(f"{x} long" for x in LANES)
+    lane_types = ", ".join(f"{x} long" for x in LANES + PARITIES)
     path = fresh_path(spark, "signatures")
     (rows.mapInArrow(_signatures(shingle_words),
                      f"id long, n_shingles long, set_digest binary, {lane_types}")
@@ -167,43 +198,29 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     linkable = signed.where("id is not null and set_digest is not null")
     path = fresh_path(spark, "distinct-sets")
     linkable.groupBy("set_digest").agg(F.min("id").alias("id"),
-                                       *(F.first(x).alias(x) for x in LANES)).write.parquet(path)
+                                       *(F.first(x).alias(x) for x in SKETCH)).write.parquet(path)
     nodes = spark.read.parquet(path)
 
-    errors = radius(threshold_pct / 100)
-    bucket = Window.partitionBy("key")
-    leaders = F.array_distinct(F.array(*(
-        F.min_by("id", F.xxhash64("id", F.lit(i))).over(bucket) for i in range(LEADERS))))
-    path = fresh_path(spark, "buckets")
-    (nodes.select("id", *LANES).mapInArrow(_bucket_keys(errors), "key long, id long")
-     .select("key", "id", leaders.alias("leaders"), F.count(F.lit(1)).over(bucket).alias("members"))
-     .where(F.col("members") > 1).drop("members").write.parquet(path))
-    buckets = spark.read.parquet(path)
-
-    signatures = nodes.select("id", *LANES)
-    firsts = (buckets.select("id", F.explode("leaders").alias("leader"))
-              .where(F.col("id") != F.col("leader"))
-              .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
-              .join(signatures.alias("x"), F.col("a") == F.col("x.id"))
-              .join(signatures.alias("y"), F.col("b") == F.col("y.id"))
-              .where(differing_symbols("x", "y") <= errors).select("a", "b"))
-    links = _confirmed(rows, firsts, shingle_words, threshold_pct)
-    stars = component_stars(links)
+    sketches = nodes.select("id", *SKETCH)
+    buckets = _shared_buckets(nodes, radius(threshold_pct / 100))
+    firsts = (_central_partners(buckets).join(sketches.alias("x"), F.col("a") == F.col("x.id"))
+              .join(sketches.alias("y"), F.col("b") == F.col("y.id"))
+              .where(may_be_linked("x", "y", threshold_pct)).select("a", "b"))
+    stars = component_stars(_confirmed(rows, firsts, shingle_words, threshold_pct))
 
     # buckets whose members are still apart: compare those, whatever component they are in
     placed = (buckets.join(stars, buckets["id"] == stars["node"], "left")
               .select("key", "id", F.coalesce("component", "id").alias("component")))
     apart = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where(F.col("low") < F.col("high")).select("key"))
-    members = placed.join(apart, "key").join(signatures, "id")
+    members = placed.join(apart, "key").join(sketches, "id")
     across = (members.alias("x").join(
         members.alias("y"),
         (F.col("x.key") == F.col("y.key")) & (F.col("x.id") < F.col("y.id"))
-        & (F.col("x.component") != F.col("y.component"))
-        & (differing_symbols("x", "y") <= errors))
+        & (F.col("x.component") != F.col("y.component")) & may_be_linked("x", "y", threshold_pct))
         .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
     late = _confirmed(rows, across, shingle_words, threshold_pct)
-    joined = component_stars(links.unionByName(late)) if late.limit(1).count() else stars
+    joined = component_stars(stars.toDF("a", "b").unionByName(late))
 
     groups = nodes.select("set_digest", F.col("id").alias("node_id")).join(
         joined, F.col("node_id") == F.col("node"), "left").select(
@@ -214,6 +231,31 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))
 
 
+def _shared_buckets(nodes: DataFrame, errors: int) -> DataFrame:
+    """``(key, id, members)`` of every bucket with two members or more, stored."""
+    spark = nodes.sparkSession
+    keys = nodes.select("id", *LANES).mapInArrow(_bucket_keys(errors), "key long, id long")
+    path = fresh_path(spark, "bucket-sizes")
+    keys.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1").write.parquet(path)
+    sizes = spark.read.parquet(path)
+    path = fresh_path(spark, "buckets")
+    keys.join(sizes, "key").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _central_partners(buckets: DataFrame) -> DataFrame:
+    """``(a, b)``: for each text ``a`` the most central other text that leads one of its buckets.
+
+    A text is the more central, the more members its buckets have: the least
+    edited copy of a group agrees with most of the others.
+    """
+    central = buckets.groupBy("id").agg(F.sum("members").alias("weight"))
+    leaders = (buckets.select("key", "id").join(central, "id")
+               .groupBy("key").agg(F.max(F.struct("weight", "id")).alias("leader")))
+    return (buckets.select("key", "id").join(leaders, "key").where(F.col("id") != F.col("leader.id"))
+            .groupBy(F.col("id").alias("a")).agg(F.max("leader")["id"].alias("b")))
+
+
 def _confirmed(rows: DataFrame, pairs: DataFrame, shingle_words: int,
                threshold_pct: int) -> DataFrame:
     """The pairs ``(a, b)`` whose full shingle sets reach the threshold, stored."""
