@@ -25,6 +25,7 @@ from feedlens.session import fresh_path, tables_dir
 from feedlens.sources.documents import publish_documents as _publish, scan_documents as _scan, write_table
 from feedlens.sources.layout import lookup_report, write_by_key
 from feedlens.sources.named_table import NamedTable
+from feedlens.sources.pages import open_page, store_pages
 from feedlens.sources.tables import read_table
 
 log = logging.getLogger("feedlens")
@@ -214,6 +215,20 @@ def paginate(spark: SparkSession, data_dir: str, skip: int = 1,
                       F.col(AIRLINE).alias("airline")])
 
 
+def page_documents(spark: SparkSession, data_dir: str, page_size: int = 10) -> DataFrame:
+    """All documents in numbered pages, most retweeted first, from a stored table.
+
+    :func:`feedlens.sources.pages.open_page` opens one page of it.
+    """
+    order = [F.desc_nulls_last("retweet_count"), F.asc("tweet_id"), F.asc("_row_id")]
+    columns = [F.col("tweet_id"), F.col("text"), F.col("retweet_count"), F.col(AIRLINE).alias("airline")]
+    pages = store_pages(_docs(spark, data_dir), order, columns, page_size, fresh_path(spark, "pages"))
+    last = pages.agg(F.max("page")).first()[0]
+    if last is not None and open_page(pages, last).isEmpty():
+        raise RuntimeError(f"page {last} can't be opened from the stored pages")
+    return pages
+
+
 # ---------------------------------------------------------------- aggregates
 
 def avg_confidence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedlens.functions.times import utc_day
 from feedlens.plans import staging
 from feedlens.plans.documents import latest_reviews
 from feedlens.plans.posts import CLEANED_POSTS_SQL
@@ -19,6 +20,12 @@ latest AS (
   WHERE rn = 1)"""
 
 
+def _still_open() -> Column:
+    """Whether a review leaves its post waiting: not completed, or still pending."""
+    return (~F.coalesce(F.col("is_reviewed"), F.lit(False))
+            | F.coalesce(F.lower(F.trim("action_taken")) == "pending", F.lit(False)))
+
+
 def review_backlog(spark: SparkSession, data_dir: str,
                    sentiment: str = "negative") -> DataFrame:
     """Per airline, negative posts whose latest review is missing, not
@@ -29,10 +36,7 @@ def review_backlog(spark: SparkSession, data_dir: str,
              .agg(F.min("tweet_created").alias("created")))
     latest = latest_reviews(read_table(spark, data_dir, "tweet_reviews"))
     joined = posts.join(latest, "tweet_id", "left")
-    waiting = (F.col("review_id").isNull()
-               | ~F.coalesce(F.col("is_reviewed"), F.lit(False))
-               | F.coalesce(F.lower(F.trim("action_taken")) == "pending", F.lit(False)))
-    return (joined.where(waiting).groupBy("airline")
+    return (joined.where(F.col("review_id").isNull() | _still_open()).groupBy("airline")
             .agg(F.count(F.lit(1)).alias("backlog"),
                  F.min("created").alias("oldest_created")))
 
@@ -48,6 +52,56 @@ WHERE l.review_id IS NULL OR NOT coalesce(l.is_reviewed, false)
 GROUP BY p.airline"""
 
 
+def backlog_history(spark: SparkSession, data_dir: str, sentiment: str = "negative") -> DataFrame:
+    """Per airline and UTC day with a new or reviewed post, its new posts and the backlog when the day ended.
+
+    A post enters the backlog on the day it was created and leaves or enters it
+    again with the last review of a day.  Days are summed from these changes,
+    so no day looks at all posts.
+    """
+    posts = (staging.cleaned_posts(spark, data_dir).where(F.col("airline_sentiment") == sentiment)
+             .groupBy("airline", "tweet_id").agg(utc_day(F.min("tweet_created")).alias("created"))
+             .where("created is not null"))
+    verdicts = (read_table(spark, data_dir, "tweet_reviews")
+                .groupBy("tweet_id", utc_day(F.col("reviewed_at")).alias("day"))
+                .agg(F.max_by(_still_open(), F.struct("reviewed_at", "review_id")).alias("open")))
+    creations = posts.select("airline", "tweet_id", "created", F.col("created").alias("day"),
+                             F.lit(None).cast("boolean").alias("open"))
+    days = (posts.join(verdicts, "tweet_id").select(*creations.columns).unionByName(creations)
+            .groupBy("airline", "tweet_id", "created", "day").agg(F.max("open").alias("open")))
+
+    so_far = Window.partitionBy("airline", "tweet_id").orderBy("day")
+    waiting = F.when(F.col("day") >= F.col("created"),
+                     F.coalesce(F.last("open", ignorenulls=True).over(so_far), F.lit(True)).cast("int")).otherwise(0)
+    changes = (days.withColumn("waiting", waiting)
+               .withColumn("change", F.col("waiting") - F.lag("waiting", 1, 0).over(so_far))
+               .groupBy("airline", "day").agg(F.count_if(F.col("day") == F.col("created")).alias("new_posts"),
+                                              F.sum("change").alias("change")))
+    # one row for each day of an airline
+    return changes.select("airline", "day", "new_posts",
+                          F.sum("change").over(Window.partitionBy("airline").orderBy("day")).alias("backlog"))
+
+
+BACKLOG_HISTORY_SQL = CLEANED_POSTS_SQL + """,
+posts AS (
+  SELECT airline, tweet_id, CAST(timezone('UTC', min(tweet_created)) AS DATE) AS created FROM cleaned
+  WHERE airline_sentiment = 'negative' GROUP BY 1, 2 HAVING min(tweet_created) IS NOT NULL),
+reviews AS (SELECT *, CAST(timezone('UTC', reviewed_at) AS DATE) AS reviewed FROM tweet_reviews),
+days AS (
+  SELECT airline, created AS day FROM posts
+  UNION SELECT p.airline, r.reviewed FROM posts p JOIN reviews r ON r.tweet_id = p.tweet_id),
+latest AS (
+  SELECT d.airline, d.day, p.tweet_id, p.created, r.review_id, r.is_reviewed, r.action_taken,
+         row_number() OVER (PARTITION BY d.airline, d.day, p.tweet_id
+                            ORDER BY r.reviewed_at DESC NULLS LAST, r.review_id DESC) AS rn
+  FROM days d LEFT JOIN posts p ON p.airline IS NOT DISTINCT FROM d.airline AND p.created <= d.day
+  LEFT JOIN reviews r ON r.tweet_id = p.tweet_id AND r.reviewed <= d.day)
+SELECT airline, day, count(*) FILTER (created = day) AS new_posts,
+       count(*) FILTER (tweet_id IS NOT NULL AND (review_id IS NULL OR NOT coalesce(is_reviewed, false)
+                        OR coalesce(lower(trim(action_taken)) = 'pending', false))) AS backlog
+FROM latest WHERE rn = 1 GROUP BY 1, 2"""
+
+
 def review_action_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts per airline and final review action (trimmed, lower case)."""
     posts = (staging.cleaned_posts(spark, data_dir)
@@ -86,7 +140,6 @@ GROUP BY reviewer"""
 def reviewer_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per agent and UTC day of decision: reviews made (each review once),
     distinct posts reviewed, and the share of reviews that reopened a case."""
-    from feedlens.functions.times import utc_day
     reviews = read_table(spark, data_dir, "tweet_reviews").dropDuplicates(["review_id"])
     return (reviews.groupBy("reviewer", utc_day(F.col("reviewed_at")).alias("day"))
             .agg(F.count(F.lit(1)).alias("reviews"),
