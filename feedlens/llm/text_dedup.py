@@ -201,7 +201,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                                        *(F.first(x).alias(x) for x in SKETCH)).write.parquet(path)
     nodes = spark.read.parquet(path)
 
-    sketches = nodes.select("id", *SKETCH)
+    # without null checks the comparison stays small enough for the JVM to compile
+    sketches = nodes.select("id", *(F.coalesce(x, F.lit(0).cast("long")).alias(x) for x in SKETCH))
     buckets = _shared_buckets(nodes, radius(threshold_pct / 100))
     firsts = (_central_partners(buckets).join(sketches.alias("x"), F.col("a") == F.col("x.id"))
               .join(sketches.alias("y"), F.col("b") == F.col("y.id"))
