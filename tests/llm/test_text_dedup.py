@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from feedlens.llm import text_dedup
@@ -89,3 +90,12 @@ def test_some_chunk_has_one_error_at_most(threshold):
 def test_documents_equal_comparing_all_pairs(spark, small):
     rows = [(r.doc_id, r.text) for r in documents(spark, small).collect()]
     assert result(near_duplicate_documents(spark, small)) == brute_groups(rows, 2, 80)
+
+
+@pytest.mark.parametrize("size", [0, 1, 50, 5000])
+def test_parity_bits_never_overstate_the_difference(size):
+    rng = np.random.default_rng(size)
+    a = np.unique(rng.integers(0, 2**64, size, np.uint64))
+    b = np.unique(np.concatenate([a[size // 10:], rng.integers(0, 2**64, size // 7, np.uint64)]))
+    bits = np.unpackbits(text_dedup.parity_bits(a) ^ text_dedup.parity_bits(b)).sum()
+    assert bits <= len(np.setxor1d(a, b))
