@@ -4,15 +4,15 @@ A text's shingles are its runs of three consecutive words (a text of fewer
 than three words is one shingle, itself).  Two texts are near copies when
 the Jaccard index of their shingle sets is at least a threshold ``t``.
 
-Pairs are found with prefix filtering (Chaudhuri et al. 2006; the parallel
-form is Vernica, Carey and Li, SIGMOD 2010): order all shingles by how many
-texts hold them, rarest first, and keep each text's first
-``n - ceil(t * n) + 1`` shingles as its prefix.  Two texts with Jaccard at
-least ``t`` always share a prefix shingle, so joining texts on prefix
-shingles (with the length filter ``t * |A| <= |B| <= |A| / t``) finds every
-pair, and verifying each candidate with the exact Jaccard index keeps only
-true ones.  Prefixes hold the rarest shingles, so the join lists stay short
-even when templated texts share most of their words.
+Pairs are found with prefix filtering (Chaudhuri et al. 2006), extended to
+several common shingles (Wang, Li and Feng, SIGMOD 2012): order all shingles
+by how many texts hold them, rarest first.  The sizes of two sets say how many
+shingles ``o`` they must share to reach ``t``; the first ``k`` of these lie
+among the first ``n - o + k`` shingles of a set of ``n``.  Each text is
+therefore filed, for every size that a near copy can have, under all choices
+of ``k`` shingles of that prefix, and the exact Jaccard index of each pair
+found this way keeps only true ones.  Templated texts share many single
+shingles, but few such choices unless they are near copies.
 
 Clusters are the connected components of "same text or near copy" links
 between post ids, found by :mod:`feedlens.operators.components`.
@@ -55,16 +55,38 @@ def distinct_texts(df: DataFrame, target: str, text: str = "text") -> DataFrame:
     return write_table(texts.withColumn("n", F.size("shingles")), target)
 
 
-def prefixes(texts: DataFrame, threshold: float) -> DataFrame:
-    """``(text_id, n, shingle)`` for the shingles in each text's prefix."""
-    held = texts.select("text_id", "n", F.explode("shingles").alias("shingle"))
+#: SQL: all choices of ``k`` shingles of the prefix ``p``, which has ``own`` more than that.
+_CHOICES = """CASE
+  WHEN own = 0 THEN array(xxhash64(p))
+  WHEN own = 1 THEN transform(sequence(0, k), d -> xxhash64(filter(p, (x, i) -> i <> d)))
+  WHEN own = 2 THEN flatten(transform(sequence(0, k), d -> transform(sequence(d + 1, k + 1),
+       e -> xxhash64(filter(p, (x, i) -> i <> d AND i <> e)))))
+  WHEN k = 2 THEN flatten(transform(p, (a, i) -> transform(slice(p, i + 2, size(p)), b -> xxhash64(array(a, b)))))
+  ELSE transform(p, a -> xxhash64(array(a))) END"""
+
+
+def prefix_keys(texts: DataFrame, threshold: float) -> DataFrame:
+    """``(text_id, longer, lo, hi, key)``: what each text is filed under.
+
+    ``lo`` and ``hi`` are the sizes of the smaller and the larger set of a
+    pair; ``longer`` says which of the two the text is.
+    """
+    held = texts.select("text_id", "n", F.explode(F.transform("shingles", lambda s: F.xxhash64(s))).alias("shingle"))
     holders = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders"))
-    order = Window.partitionBy("text_id").orderBy("holders", "shingle")
-    prefix_len = F.col("n") - F.ceil(F.col("n") * F.lit(threshold) - F.lit(1e-9)) + 1
-    return (held.join(holders, "shingle")
-            .withColumn("pos", F.row_number().over(order))
-            .where(F.col("pos") <= prefix_len)
-            .select("text_id", "n", "shingle"))
+    t = float(threshold)
+    partners = F.expr(f"""inline(concat(
+        transform(sequence(greatest(1, int(ceil(n * {t}D - 1e-9))), n), s -> struct(true AS longer, s AS lo, n AS hi)),
+        transform(sequence(n, int(floor(n / {t}D + 1e-9))), s -> struct(false AS longer, n AS lo, s AS hi))))""")
+    return (held.join(holders, "shingle").groupBy("text_id", "n")
+            .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle")))["shingle"].alias("ordered"))
+            .select("text_id", "n", "ordered", partners)
+            .withColumn("o", F.expr(f"int(ceil((lo + hi) * {t / (1 + t)!r}D - 1e-9))"))
+            .withColumn("own", F.expr("n - o"))
+            # the more shingles may differ, the fewer are taken at once, which bounds the choices
+            .withColumn("k", F.expr("""CASE WHEN hi = o THEN o WHEN hi - o = 1 THEN least(o, 6)
+                                       WHEN hi - o = 2 THEN least(o, 4) WHEN hi - o <= 8 THEN least(o, 2) ELSE 1 END"""))
+            .withColumn("p", F.expr("slice(ordered, 1, own + k)"))
+            .select("text_id", "longer", "lo", "hi", F.explode(F.expr(_CHOICES)).alias("key")))
 
 
 def jaccard(a: Column, b: Column) -> Column:
@@ -78,20 +100,17 @@ def near_duplicate_pairs(texts: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     ``texts`` is the output of :func:`distinct_texts`.
     """
-    pre = prefixes(texts, threshold)
-    left = pre.select("shingle", F.col("text_id").alias("id_a"), F.col("n").alias("n_a"))
-    right = pre.select("shingle", F.col("text_id").alias("id_b"), F.col("n").alias("n_b"))
-    t = F.lit(threshold)
-    candidates = (left.join(right, "shingle")
-                  .where((F.col("id_a") < F.col("id_b"))
-                         & (F.col("n_a") >= t * F.col("n_b"))
-                         & (F.col("n_b") >= t * F.col("n_a")))
+    keys = prefix_keys(texts, threshold)
+    left = keys.where("longer").select("lo", "hi", "key", F.col("text_id").alias("id_a"))
+    right = keys.where("NOT longer").select("lo", "hi", "key", F.col("text_id").alias("id_b"))
+    candidates = (left.join(right, ["lo", "hi", "key"])
+                  .where((F.col("lo") < F.col("hi")) | (F.col("id_a") < F.col("id_b")))
                   .select("id_a", "id_b").distinct())
-    a = texts.select(F.col("text_id").alias("id_a"), F.col("text").alias("t_a"),
-                     F.col("shingles").alias("s_a"))
-    b = texts.select(F.col("text_id").alias("id_b"), F.col("text").alias("t_b"),
-                     F.col("shingles").alias("s_b"))
+    # the shingles are made again from the text, which is far shorter to move
+    a = texts.select(F.col("text_id").alias("id_a"), F.col("text").alias("t_a"))
+    b = texts.select(F.col("text_id").alias("id_b"), F.col("text").alias("t_b"))
     scored = (candidates.join(a, "id_a").join(b, "id_b")
+              .withColumns({"s_a": shingles(F.col("t_a")), "s_b": shingles(F.col("t_b"))})
               .select(F.when(F.col("t_a") < F.col("t_b"), F.col("id_a")).otherwise(F.col("id_b"))
                       .alias("id_a"),
                       F.when(F.col("t_a") < F.col("t_b"), F.col("id_b")).otherwise(F.col("id_a"))

@@ -8,9 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from feedlens.operators import profiling, sketches
+from feedlens.operators import profiling, similarity, sketches
 from feedlens.operators.quantiles import exact_order_statistics
 from feedlens.plans import analytics, staging, tables
+from feedlens.session import fresh_path
 from feedlens.sources.tables import read_table
 from tests import brute
 
@@ -194,3 +195,18 @@ def test_exact_quantiles_beside_a_value_held_by_most_rows(spark):
     probs = [0.0, 0.5, 0.88, 0.89, 0.95, 1.0]
     got = exact_order_statistics(df, {"x": probs}, max_values=5, accuracy=50)
     assert [got["x"][p] for p in probs] == pytest.approx(list(np.quantile(np.array(values), probs)))
+
+
+def test_near_copies_of_all_sizes_are_found(spark):
+    # Made-up texts: growing runs of words, each also with one word changed at its end.
+    words = [f"w{i}" for i in range(70)]
+    rows = [" ".join(words[:n] + extra) for n in range(1, 70) for extra in ([], ["x"])]
+    texts = similarity.distinct_texts(spark.createDataFrame([(r,) for r in rows], "text string"),
+                                      fresh_path(spark, "sizes"))
+    sets = {r: {tuple(r.split()[i:i + 3]) for i in range(max(1, len(r.split()) - 2))} for r in rows}
+    for t in (0.5, 0.8):
+        want = {(a, b) for a in rows for b in rows if a < b and len(sets[a] & sets[b]) >= t * len(sets[a] | sets[b])}
+        assert {(r.text_a, r.text_b) for r in similarity.near_duplicate_pairs(texts, t).collect()} == want
+    # a shared run of words files no two texts together unless they are near copies
+    keys = similarity.prefix_keys(texts, 0.8)
+    assert keys.groupBy("longer", "lo", "hi", "key").count().agg(F.max("count")).first()[0] <= 3
