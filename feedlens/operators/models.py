@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.stopwords import word_cloud_stop_words
+from feedlens.session import fresh_path
+from feedlens.sources.documents import write_table
 
 FEATURE_BITS = 18
 
@@ -77,17 +79,22 @@ def accuracy(predictions: DataFrame, truth: DataFrame, key: str, label: str) ->
 
 def fit_topics(docs: DataFrame, k: int = 8, vocab_size: int = 5000, min_df: int = 5,
                max_iter: int = 20, seed: int = 7) -> PipelineModel:
-    """LDA topics over word counts of ``docs.text`` (stop words removed)."""
-    stages = [
+    """LDA topics over word counts of ``docs.text`` (stop words removed).
+
+    The counts are stored first, since every iteration reads them again.
+    """
+    words = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="words", pattern="\\s+", minTokenLength=2),
         StopWordsRemover(inputCol="words", outputCol="kept",
                          stopWords=list(word_cloud_stop_words())),
         CountVectorizer(inputCol="kept", outputCol="counts", vocabSize=vocab_size,
                         minDF=min_df),
-        LDA(featuresCol="counts", k=k, maxIter=max_iter, seed=seed,
-            optimizer="online", topicDistributionCol="topics"),
-    ]
-    return Pipeline(stages=stages).fit(docs.select("text"))
+    ]).fit(docs.select("text"))
+    counts = write_table(words.transform(docs.select("text")).select("counts"),
+                         fresh_path(docs.sparkSession, "word-counts"))
+    topics = LDA(featuresCol="counts", k=k, maxIter=max_iter, seed=seed,
+                 optimizer="online", topicDistributionCol="topics").fit(counts)
+    return PipelineModel(stages=[*words.stages, topics])
 
 
 def topic_terms(model: PipelineModel, top: int = 8) -> DataFrame:
@@ -101,8 +108,7 @@ def topic_terms(model: PipelineModel, top: int = 8) -> DataFrame:
 def assign_topics(model: PipelineModel, docs: DataFrame) -> DataFrame:
     """Each document's most likely topic and that topic's weight."""
     scored = model.transform(docs)
-    dist = vector_to_array("topics")
-    return (scored.withColumn("__d", dist)
-            .withColumn("weight", F.array_max("__d"))
-            .withColumn("topic", (F.array_position("__d", F.col("weight")) - 1).cast("int"))
-            .drop("__d", "words", "kept", "counts", "topics"))
+    # one generated row per document, so that its topics are inferred only once
+    heaviest = F.transform(F.array(vector_to_array("topics")), lambda d: F.struct(
+        F.array_max(d).alias("weight"), (F.array_position(d, F.array_max(d)) - 1).cast("int").alias("topic")))
+    return scored.select(*docs.columns, F.inline(heaviest))

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from feedlens.operators import profiling, similarity, sketches
+from feedlens.operators import models, profiling, similarity, sketches
 from feedlens.operators.quantiles import exact_order_statistics
 from feedlens.plans import analytics, staging, tables
 from feedlens.session import fresh_path
@@ -197,6 +197,16 @@ def test_exact_quantiles_beside_a_value_held_by_most_rows(spark):
     assert [got["x"][p] for p in probs] == pytest.approx(list(np.quantile(np.array(values), probs)))
 
 
+def test_topics_of_a_document_are_inferred_once(spark):
+    # Made-up posts for the test.
+    docs = spark.createDataFrame([(i, "lost baggage again" if i % 2 else "friendly crew today") for i in range(20)],
+                                 "tweet_id bigint, text string")
+    assigned = models.assign_topics(models.fit_topics(docs, k=2, min_df=1, max_iter=2), docs)
+    assert assigned.count() == 20
+    plan = assigned._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("(text#") == 1
+
+
 def test_near_copies_of_all_sizes_are_found(spark):
     # Made-up texts: growing runs of words, each also with one word changed at its end.
     words = [f"w{i}" for i in range(70)]
