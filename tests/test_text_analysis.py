@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from feedlens.functions.text import analyzed_terms, clean_text
+from feedlens.functions.text import _porter_step1_sql, analyzed_terms, clean_text
 from feedlens.operators.search import query_terms
 from feedlens.plans import staging, text
 from tests import brute
@@ -134,3 +134,9 @@ def test_equal_posts_rank_by_id(spark, tmp_path):
     got = batch_search(index, requests, str(tmp_path / "work")).orderBy("rank").collect()
     assert [r.tweet_id for r in got] == [0, 1, 2, 3, 4]
     assert [r.tweet_id for r in search(index, "flight baggage lost", 5).collect()] == [0, 1, 2, 3, 4]
+
+
+def test_words_that_no_rule_changes_skip_the_rules(spark):
+    # Every rule would fail on these made-up words, were it asked for them.
+    sql = _porter_step1_sql("array('seat', 'crew')").replace("named_struct('w', t,", "named_struct('w', raise_error(t),")
+    assert spark.sql(f"SELECT {sql}").first()[0] == ["seat", "crew"]
