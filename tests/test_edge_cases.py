@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from feedlens.operators import mutations
 from feedlens.operators.anomalies import flag_posts
+from feedlens.operators.cleaning import counted_rows
 from feedlens.plans import documents, posts, staging
 from feedlens.session import fresh_path
 
@@ -200,3 +201,12 @@ def test_each_anomaly_rule(spark):
     assert by_id(flagged, "reasons") == {
         3: ["retweet_outlier"], 4: ["overlong_text"], 5: ["empty_text"], 6: ["author_burst"],
         7: ["author_burst"], 8: ["author_burst"], 9: ["conflicting_versions"]}
+
+
+def test_only_rows_that_share_a_digest_are_stored_again(spark):
+    # Made-up rows; NULLs do not enter a digest, so the last two share theirs.
+    rows = [("x", "y"), ("x", "y"), ("z", "y"), ("a", None), (None, "a")]
+    folder = fresh_path(spark, "counted")
+    got = counted_rows(spark.createDataFrame(rows, "one string, two string"), folder)
+    assert {tuple(r) for r in got.collect()} == {("x", "y", 2), ("z", "y", 1), ("a", None, 1), (None, "a", 1)}
+    assert spark.read.parquet(f"{folder}/repeated").count() == 3
