@@ -203,7 +203,8 @@ def test_topics_of_a_document_are_inferred_once(spark):
                                  "tweet_id bigint, text string")
     assigned = models.assign_topics(models.fit_topics(docs, k=2, min_df=1, max_iter=2), docs)
     assert assigned.count() == 20
-    plan = assigned._jdf.queryExecution().optimizedPlan().toString()
+    # a filter on the topic must not infer it a second time
+    plan = assigned.where("topic >= 0")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("(text#") == 1
 
 
