@@ -210,3 +210,17 @@ def test_only_rows_that_share_a_digest_are_stored_again(spark):
     got = counted_rows(spark.createDataFrame(rows, "one string, two string"), folder)
     assert {tuple(r) for r in got.collect()} == {("x", "y", 2), ("z", "y", 1), ("a", None, 1), (None, "a", 1)}
     assert spark.read.parquet(f"{folder}/repeated").count() == 3
+
+
+def test_distinct_rows_stay_where_they_lie(spark):
+    # Made-up rows; joins move both sides here unless told otherwise, as they do for large tables.
+    rows = spark.createDataFrame([(i % 40, f"note {i % 40}") for i in range(50)], "id bigint, note string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = counted_rows(rows, fresh_path(spark, "counted"))
+        assert sorted(map(tuple, got.collect())) == [(i, f"note {i}", 2 if i < 10 else 1) for i in range(40)]
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
