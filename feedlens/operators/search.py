@@ -20,15 +20,19 @@ count).  Documents and queries share one analyser
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.text import analyzed_terms
+from feedlens.operators.slots import taken_slots, with_slot_taken
 from feedlens.sources.documents import write_table
 
 DEFAULT_K1 = 1.2
 DEFAULT_B = 0.75
+#: Queries of more terms are not split into choices of terms.
+LONG_QUERY = 6
 
 
 @dataclass
@@ -113,27 +117,46 @@ def search(index: SearchIndex, query: str, limit: int = 10,
             .orderBy(F.desc("score"), F.asc("tweet_id")))
 
 
-def _scored(weighted: DataFrame, postings: DataFrame, k1: float, b: float) -> DataFrame:
-    """``(qid, tweet_id, score)`` for every document holding a query term.
+def _parts(weighted: DataFrame, postings: DataFrame, k1: float, b: float) -> DataFrame:
+    """``(tweet_id, term, part)``: what each queried term adds to a document's score.
 
-    ``weighted`` holds each query's terms with their document frequencies and
-    the corpus statistics.  Only postings of queried terms are shuffled, by
-    document; while the stored query terms are small enough for Spark to
-    broadcast, a document's contributions to all queries then meet in the task
-    that holds its postings.  Larger ones are joined by shuffling on the term.
+    Parts are whole numbers in steps of 2**-40, so that they add up alike in any
+    order, and equal documents get equal scores and rank by their ids.
     """
-    asked = postings.join(weighted.select("term").distinct(), "term", "left_semi")
-    return (asked.repartition("tweet_id").join(weighted, "term")
-            .groupBy("qid", "tweet_id")
-            .agg(_total(_bm25(F.col("tf"), F.col("doc_len"), F.col("df"), F.col("n_docs"),
-                              F.col("avgdl"), k1, b)).alias("score"))
-            .where(F.col("score") > 0))
+    part = _bm25(F.col("tf"), F.col("doc_len"), F.col("df"), F.col("n_docs"), F.col("avgdl"), k1, b)
+    return postings.join(weighted, "term").select(
+        "tweet_id", "term", F.round(part * F.lit(2.0 ** 40)).cast("long").alias("part"))
 
 
-def _ranked(scored: DataFrame, k_max: int) -> DataFrame:
-    w = Window.partitionBy("qid").orderBy(F.desc("score"), F.asc("tweet_id"))
-    return (scored.withColumn("rank", F.row_number().over(w))
-            .where(F.col("rank") <= F.lit(int(k_max))))
+def _best(scored: DataFrame, group: str, k: Column) -> DataFrame:
+    """The first ``k`` documents of each group: score descending, then document id."""
+    w = Window.partitionBy(group).orderBy(F.desc("score"), F.asc("tweet_id"))
+    return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+
+
+#: SQL: every choice of the sorted ``terms``, each term after a space; the first is empty.
+_CHOICES = "aggregate(terms, array(''), (found, t) -> concat(found, transform(found, c -> concat(c, ' ', t))))"
+
+#: SQL: the choice of terms made so far, and that choice with each later term of the document.
+_LONGER = """inline(concat(
+    filter(array(struct(choice, score, slice(rest, 1, 0) AS rest)), x -> x.choice <> ''),
+    transform(rest, (x, i) -> struct(concat(choice, ' ', x.term) AS choice, score + x.part AS score,
+                                     slice(rest, i + 2, size(rest)) AS rest))))"""
+
+
+def _best_by_choice(parts: DataFrame, choices: DataFrame, longest: int, k_max: int, work: str) -> DataFrame:
+    """``(choice, tweet_id, score)``: the best documents that hold all terms of each choice.
+
+    Documents are taken to their choices term by term, and only on to those that
+    some query may ask for.
+    """
+    asked = taken_slots(choices.select(F.xxhash64("choice")).distinct(), f"{work}/choices")
+    found = (parts.groupBy("tweet_id").agg(F.sort_array(F.collect_list(F.struct("term", "part"))).alias("rest"))
+             .select("tweet_id", F.lit("").alias("choice"), F.lit(0).cast("long").alias("score"), "rest"))
+    for _ in range(longest):
+        found = with_slot_taken(found.select("tweet_id", F.expr(_LONGER)), F.xxhash64("choice"), asked, "asked")
+        found = found.where("asked").drop("asked")
+    return _best(found.select("choice", "tweet_id", "score"), "choice", F.lit(k_max)).drop("rank")
 
 
 def batch_search(index: SearchIndex, requests: DataFrame, work: str,
@@ -142,11 +165,14 @@ def batch_search(index: SearchIndex, requests: DataFrame, work: str,
     """Top-k documents for every request ``(request_id, query_text, k)``.
 
     Requests are reduced to their distinct analysed term sets first, so a
-    query asked by a tenth of all users is scored once; the distinct queries
-    are stored under ``work`` with a numeric id, which keys the scoring
-    aggregation.  Scores are summed where a document's postings lie and cut
-    to the largest ``k`` any request wants there, so only each task's best
-    documents per query are shuffled.  Ranking: score descending, then
+    query asked by a tenth of all users is answered once.  A document in a
+    query's top k is also among the best k documents that hold the terms the
+    two have in common, since all documents before it there score at least as
+    much for the whole query.  So the best documents are found once for each
+    choice of terms that queries share, and a query only compares those of its
+    own choices.  Queries of more than ``LONG_QUERY`` terms have too many
+    choices and are scored against every document that holds one of their terms.
+    ``work`` receives the intermediate tables.  Ranking: score descending, then
     document id.
     """
     spark = requests.sparkSession
@@ -158,19 +184,32 @@ def batch_search(index: SearchIndex, requests: DataFrame, work: str,
     # Terms hold no spaces, so the joined term set is an exact query key.
     reqs = write_table(reqs.withColumn("query", F.array_join("terms", " ")),
                        f"{work}/requests")
-    k_max = reqs.agg(F.max("k")).first()[0]
-    if k_max is None:
+    short = F.size("terms") <= LONG_QUERY
+    asked = reqs.agg(F.max("k").alias("k"), F.max(F.when(short, F.size("terms"))).alias("longest"),
+                     F.count_if(~short).alias("long")).first()
+    if asked["k"] is None:
         return spark.createDataFrame(
             [], "request_id bigint, rank int, tweet_id bigint, score double")
-    queries = write_table(reqs.select("query", "terms").dropDuplicates(["query"])
+    queries = write_table(reqs.groupBy("query").agg(F.first("terms").alias("terms"), F.max("k").alias("most"))
                           .withColumn("qid", F.monotonically_increasing_id()),
                           f"{work}/queries")
-    # Stored, so that Spark knows their size when it plans the scoring join.
-    weighted = write_table(queries.select("qid", F.explode("terms").alias("term"))
-                           .join(index.lexicon, "term").crossJoin(F.broadcast(corpus_stats(index))),
+    terms = queries.select(F.explode("terms").alias("term")).distinct()
+    weighted = write_table(terms.join(index.lexicon, "term").crossJoin(F.broadcast(corpus_stats(index))),
                            f"{work}/query-terms")
-    ranked = _ranked(_scored(weighted, index.postings, k1, b), k_max)
-    asked = reqs.join(queries.select("query", "qid"), "query").select("request_id", "qid", "k")
-    return (asked.join(ranked, "qid")
+    parts = _parts(weighted, index.postings, k1, b)
+    scored = []
+    if asked["longest"]:
+        choices = (queries.where(short).select("qid", "most", F.explode(F.expr(_CHOICES)).alias("choice"))
+                   .where("choice <> ''"))
+        best = _best_by_choice(parts, choices, asked["longest"], asked["k"], work)
+        # the whole of what a query and a document have in common scores highest
+        scored.append(choices.join(best, "choice").groupBy("qid", "tweet_id", "most").agg(F.max("score").alias("score")))
+    if asked["long"]:
+        of_long = queries.where(~short).select("qid", "most", F.explode("terms").alias("term"))
+        scored.append(of_long.join(parts, "term").groupBy("qid", "tweet_id", "most").agg(F.sum("part").alias("score")))
+    ranked = _best(reduce(DataFrame.unionByName, scored).where("score > 0"), "qid", F.col("most"))
+    wanted = reqs.join(queries.select("query", "qid"), "query").select("request_id", "qid", "k")
+    return (wanted.join(ranked, "qid")
             .where(F.col("rank") <= F.col("k"))
-            .select("request_id", F.col("rank").cast("int"), "tweet_id", "score"))
+            .select("request_id", F.col("rank").cast("int"), "tweet_id",
+                    (F.col("score") / F.lit(2.0 ** 40)).alias("score")))

@@ -3,6 +3,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from feedlens.operators import search
 from feedlens.operators.phrases import texts_with_phrases
 from feedlens.operators.spelling import one_edit_pairs
 from feedlens.plans import documents, reviews, staging, text
@@ -81,3 +82,18 @@ def test_backlog_history_matches_sql(spark, small, duck_small):
     history = reviews.backlog_history(spark, small)
     assert_same(history, duck_small, reviews.BACKLOG_HISTORY_SQL)
     assert all(isinstance(r.day, datetime.date) and r.backlog >= 0 for r in history.collect())
+
+
+def test_requests_get_the_same_posts_by_shared_terms_and_by_all_postings(spark, tmp_path, monkeypatch):
+    # Made-up posts and requests: equal scores, repeated words, terms no post has, and k of 0 and null.
+    words = ["bag", "lost", "gate", "crew", "seat", "wifi", "meal", "delay", "home"]
+    posts = [(i, " ".join(words[(i * j + j) % 9] for j in range(1, 2 + i % 8))) for i in range(120)] + [(500, None)]
+    asked = ["bag", "lost bag", "gate crew seat", "zebra", "zebra bag", "the", "Seat wifi meal delay home lost",
+             "bag lost gate crew seat wifi meal delay", None]
+    requests = [(i, q, k) for i, (q, k) in enumerate((q, k) for q in asked for k in (None, 0, 1, 200))]
+    index = search.build_index(spark.createDataFrame(posts, "tweet_id bigint, text string"), f"{tmp_path}/index")
+    requests = spark.createDataFrame(requests, "request_id bigint, query_text string, k int")
+    got = search.batch_search(index, requests, f"{tmp_path}/by-terms").collect()
+    monkeypatch.setattr(search, "LONG_QUERY", 0)
+    want = search.batch_search(index, requests, f"{tmp_path}/by-postings").collect()
+    assert len(got) > 500 and sorted(got) == sorted(want)
