@@ -1,45 +1,57 @@
-"""Exact substring search for many phrases at once through an index of character runs.
-
-A text that contains a phrase also contains every run of three characters of
-it.  Each phrase is looked up by its rarest run only, and the texts found there
-are then checked for the whole phrase.  Phrases of one or two characters are
-runs of their own.
+"""Exact substring search for many phrases at once.
+
+Every phrase is filed under its beginnings of 3, 6, 12 ... characters.  At each
+position of a text, what follows is compared with these beginnings, shortest
+first, and dropped as soon as no phrase goes on like it.  So the work grows with
+the texts and with the phrases really in them, not with texts times phrases.
+The beginnings are kept as a set of fixed size (:mod:`feedlens.operators.slots`);
+what passes it is compared with the phrases themselves.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.sources.documents import write_table
-
-RUN = 3
-
+from feedlens.operators.slots import taken_slots, with_slot_taken
 
-def runs(text: str, length: int) -> Column:
-    """The distinct runs of ``length`` characters of a text column, found in one pass."""
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))"), F.lit(1)))
+#: Characters of the shortest beginning, and the most that are compared piece by piece.
+FIRST, LONGEST = 3, 192
 
 
 def texts_with_phrases(texts: DataFrame, phrases: DataFrame, folder: str) -> DataFrame:
-    """``(phrase, text)`` for every text that contains the phrase as one substring.
+    """``phrase`` and the row of ``texts``, for every row whose ``text`` contains the phrase as one substring.
 
-    ``texts`` and ``phrases`` have one column of that name in the singular,
-    without repeats.  Null and empty phrases are in no text.  The index of the
-    runs that phrases ask for is stored under ``folder``.
+    ``phrases`` has one column ``phrase`` without repeats.  Null and empty
+    phrases are in no text.  ``folder`` receives the phrases' beginnings.
     """
-    asked = (phrases.where(F.length("phrase") > 0)
-             .select("phrase", F.explode(F.when(F.length("phrase") >= RUN, runs("phrase", RUN))
-                                         .otherwise(F.array("phrase"))).alias("run")))
-    every_run = F.array_distinct(F.concat(*(runs("text", n) for n in range(1, RUN + 1))))
-    numbered = write_table(texts.where("text is not null").select(
-        F.monotonically_increasing_id().alias("text_id"), "text"), f"{folder}/texts")
-    index = write_table(
-        numbered.select("text_id", F.explode(every_run).alias("run"))
-        .join(asked.select("run").distinct(), "run", "left_semi"), f"{folder}/runs")
-
-    found = index.groupBy("run").agg(F.count(F.lit(1)).alias("texts"))
-    rarest = (asked.join(found, "run", "left").groupBy("phrase")
-              .agg(F.min_by("run", F.struct(F.coalesce("texts", F.lit(0)), "run")).alias("run")))
-    return (rarest.join(index, "run").join(numbered, "text_id")
-            .where(F.contains("text", "phrase")).select("phrase", "text"))
+    phrases = phrases.where(F.length("phrase") > 0).withColumn("start", F.substring("phrase", 1, LONGEST))
+    lengths = sorted(r[0] for r in phrases.select(F.length("start")).distinct().collect())
+    longest = lengths[-1] if lengths else 1
+    steps = [FIRST]
+    while steps[-1] < longest:
+        steps.append(2 * steps[-1])
+
+    begun = F.array(*(F.when(F.length("start") >= n, F.xxhash64(F.substring("start", 1, n))) for n in steps))
+    filed = phrases.select(F.explode(F.array_append(begun, F.xxhash64("start", F.lit("whole")))).alias("hash"))
+    slots = taken_slots(filed.where("hash is not null").distinct(), f"{folder}/beginnings")
+
+    # what follows each position, as far as the longest phrase may reach
+    followed = F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{1,{longest}}}))."), F.lit(1))
+    own = [F.col(f"`{c}`") for c in texts.columns]
+    numbered = texts.where("text is not null").withColumn("__row", F.monotonically_increasing_id())
+    found = (numbered.select(*own, "__row", F.explode(F.array_distinct(followed)).alias("__follows"))
+             .withColumn("start", F.lit(None).cast("string")))
+    for low, high in zip([0, *steps], [*steps, longest + 1], strict=True):
+        ends = [F.struct(F.lit(None).cast("string").alias("__follows"), F.substring("__follows", 1, n).alias("start"))
+                for n in lengths if low <= n < high]
+        goes_on = F.struct("__follows", "start")
+        options = F.when(F.col("__follows").isNull(), F.array(goes_on)).otherwise(F.array(*ends, goes_on))
+        found = found.select(*own, "__row", F.inline(options))
+        hashed = F.when(F.col("start").isNotNull(), F.xxhash64("start", F.lit("whole"))).otherwise(
+            F.xxhash64(F.substring("__follows", 1, high)))
+        found = with_slot_taken(found, hashed, slots, "__known").where("__known").drop("__known")
+    found = found.where("start is not null").drop("__follows").join(phrases, "start")
+    if longest == LONGEST:
+        found = found.where(F.contains("text", "phrase"))
+    return found.dropDuplicates(["phrase", "__row"]).select("phrase", *own)

@@ -90,10 +90,9 @@ def phrase_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
         requests.select(clean_text(F.col("query_text")).alias("phrase")).where("phrase <> ''")
         .groupBy("phrase").agg(F.count(F.lit(1)).alias("requests")), fresh_path(spark, "phrases"))
     posts = staging.stored_documents(spark, data_dir).select("tweet_id", "text", "tweet_created")
-    hits = texts_with_phrases(posts.select("text").distinct(), phrases.select("phrase"),
-                              fresh_path(spark, "phrase-index"))
+    hits = texts_with_phrases(posts, phrases.select("phrase"), fresh_path(spark, "phrase-index"))
     # one row a post first, so that no phrase needs a set of its posts
-    mentions = (hits.join(posts, "text").groupBy("phrase", "tweet_id").agg(F.max("tweet_created").alias("last"))
+    mentions = (hits.groupBy("phrase", "tweet_id").agg(F.max("tweet_created").alias("last"))
                 .groupBy("phrase").agg(F.count(F.lit(1)).alias("posts"), F.max("last").alias("last_created")))
     return (phrases.join(mentions, "phrase", "left")
             .select("phrase", "requests", F.coalesce("posts", F.lit(0)).alias("posts"), "last_created"))

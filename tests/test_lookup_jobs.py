@@ -47,6 +47,15 @@ def test_phrases_are_found_inside_words_and_across_them(spark, tmp_path):
     assert sorted(map(tuple, got.collect())) == sorted((p, t) for p in phrases if p for t in texts if t and p in t)
 
 
+def test_phrases_are_found_whole_and_keep_the_row_of_their_text(spark, tmp_path):
+    # Made-up posts: all hold every word of the phrase, one of them in its order; the long phrase passes all steps.
+    texts = [(i, "baggage claim lost gate baggage lost") for i in range(50)] + [(50, "no baggage lost gate " + "ab" * 200)]
+    phrases = spark.createDataFrame([("baggage lost gate",), ("ab" * 150,), ("ab" * 150 + "c",)], "phrase string")
+    got = texts_with_phrases(spark.createDataFrame(texts, "id int, text string"), phrases, str(tmp_path))
+    assert sorted((r.id, len(r.phrase)) for r in got.collect()) == [(50, 17), (50, 300)]
+    assert got.columns == ["phrase", "id", "text"]
+
+
 def test_phrase_mentions_equal_a_scan(spark, small):
     posts = [tuple(r) for r in staging.stored_documents(spark, small)
              .select("tweet_id", "text", "tweet_created").collect()]
