@@ -8,7 +8,8 @@ Pairs are found with prefix filtering (Chaudhuri et al. 2006), extended to
 several common shingles (Wang, Li and Feng, SIGMOD 2012): order all shingles
 by how many texts hold them, rarest first.  The sizes of two sets say how many
 shingles ``o`` they must share to reach ``t``; the first ``k`` of these lie
-among the first ``n - o + k`` shingles of a set of ``n``.  Each text is
+among the first ``n - o + k`` shingles of a set of ``n``.  Shingles that no
+other text has can't be shared, so they are left out of it.  Each text is
 therefore filed, for every size that a near copy can have, under all choices
 of ``k`` shingles of that prefix, and the exact Jaccard index of each pair
 found this way keeps only true ones.  Templated texts share many single
@@ -72,7 +73,9 @@ def prefix_keys(texts: DataFrame, threshold: float) -> DataFrame:
     pair; ``longer`` says which of the two the text is.
     """
     held = texts.select("text_id", "n", F.explode(F.transform("shingles", lambda s: F.xxhash64(s))).alias("shingle"))
-    holders = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders"))
+    # A shingle of one text only is in no choice that two texts share.  These come first
+    # in the order, so the prefix is as much shorter as the text has more of them.
+    holders = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
     t = float(threshold)
     partners = F.expr(f"""inline(concat(
         transform(sequence(greatest(1, int(ceil(n * {t}D - 1e-9))), n), s -> struct(true AS longer, s AS lo, n AS hi)),
@@ -81,7 +84,7 @@ def prefix_keys(texts: DataFrame, threshold: float) -> DataFrame:
             .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle")))["shingle"].alias("ordered"))
             .select("text_id", "n", "ordered", partners)
             .withColumn("o", F.expr(f"int(ceil((lo + hi) * {t / (1 + t)!r}D - 1e-9))"))
-            .withColumn("own", F.expr("n - o"))
+            .withColumn("own", F.expr("size(ordered) - o")).where("own >= 0")
             # the more shingles may differ, the fewer are taken at once, which bounds the choices
             .withColumn("k", F.expr("""CASE WHEN hi = o THEN o WHEN hi - o = 1 THEN least(o, 6)
                                        WHEN hi - o = 2 THEN least(o, 4) WHEN hi - o <= 8 THEN least(o, 2) ELSE 1 END"""))

@@ -221,3 +221,14 @@ def test_near_copies_of_all_sizes_are_found(spark):
     # a shared run of words files no two texts together unless they are near copies
     keys = similarity.prefix_keys(texts, 0.8)
     assert keys.groupBy("longer", "lo", "hi", "key").count().agg(F.max("count")).first()[0] <= 3
+
+
+def test_texts_without_common_shingles_are_not_filed(spark):
+    # Made-up texts: only the last two share shingles, enough of them to be near copies.
+    rows = [" ".join(f"w{i}x{j}" for j in range(12)) for i in range(5)]
+    rows += [rows[0].replace("w0", "z"), rows[0].replace("w0", "z") + " end"]
+    texts = similarity.distinct_texts(spark.createDataFrame([(r,) for r in rows], "text string"),
+                                      fresh_path(spark, "texts"))
+    filed = similarity.prefix_keys(texts, 0.8).join(texts.select("text_id", "text"), "text_id")
+    assert {r.text for r in filed.select("text").distinct().collect()} == set(rows[-2:])
+    assert [(r.text_a, r.text_b) for r in similarity.near_duplicate_pairs(texts).collect()] == [tuple(rows[-2:])]
