@@ -112,3 +112,12 @@ def test_a_replayed_batch_after_a_stop_loses_nothing(spark):
     sink(second, 1)
     got = {r.k: r.v for r in read_upserted(spark, target).collect()}
     assert got == {k: int(k in (3, None)) for k in [*range(40), None]}
+
+
+def test_posts_reach_the_repeat_check_already_cleaned(spark):
+    # made-up posts: two texts that only cleaning makes equal, and a repeat
+    rows = [(1, "d", "negative", text, "2024-03-01 10:00:00 +0000", 0.5) for text in ("late", "@d Late!!", "late")]
+    cleaned = jobs.clean_post_stream(spark.createDataFrame(rows, RAW))
+    assert [r.text for r in cleaned.collect()] == ["late", "late"]
+    plan = cleaned._jdf.queryExecution().analyzed().toString()
+    assert plan.index("Deduplicate") < plan.index("regexp_replace")  # parents are printed first
