@@ -2,9 +2,8 @@
 
 Tokenizer A is a byte-level ``tokenizers`` file, tokenizer B a ``sentencepiece``
 model that puts a space before each text; A reads the text with that space too.
-Both report the span of each token.  Spans are exact in plain ASCII; elsewhere a
-token may end inside a character, and the cut comes from the bytes that the token
-decodes to.
+A token ends where the bytes that the tokens decode to end, which may be inside a
+character.
 
 No token of either tokenizer reaches across a single space between two other
 characters, so a text is cut there, and pieces met before are not aligned again.
@@ -85,16 +84,11 @@ def text_aligner(a_json: str, b_model: bytes) -> Callable[[str | None], Aligned]
                for i, name in enumerate(names)]
 
     def align(text: str) -> Aligned:
-        a_found = a.encode(text, add_special_tokens=False)
-        b_found = b.encode(text, return_type="offset_mapping")
-        a_ids, b_ids = a_found.ids, b_found["ids"]
-        if text.isascii() and text.isprintable():
-            a_ends, b_ends = ([end for _, end in spans] for spans in (a_found.offsets, b_found["offsets"]))
-        else:
-            a_tokens, b_tokens = [a_bytes[i] for i in a_ids], [b_bytes[i] for i in b_ids]
-            if not b"".join(a_tokens) == b"".join(b_tokens) == text.encode():
-                return NOTHING
-            a_ends, b_ends = list(accumulate(map(len, a_tokens))), list(accumulate(map(len, b_tokens)))
+        a_ids, b_ids = a.encode(text, add_special_tokens=False).ids, b.encode_as_ids(text)
+        a_tokens, b_tokens = [a_bytes[i] for i in a_ids], [b_bytes[i] for i in b_ids]
+        if not b"".join(a_tokens) == b"".join(b_tokens) == text.encode():
+            return NOTHING
+        a_ends, b_ends = list(accumulate(map(len, a_tokens))), list(accumulate(map(len, b_tokens)))
         links, groups = _walk(a_ids, a_ends, b_ids, b_ends)
         return Aligned(True, len(a_ids), len(b_ids), len(groups), ";".join(groups).replace(" ", ""),
                        array("Q", links).tobytes())
