@@ -82,7 +82,7 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
     starts_quoted = {(r.path, r.block) for r in quotes.withColumn("n", F.sum("n").over(before)).where("n % 2 = 1").collect()}
 
     target = fresh_path(spark, "csv-records")
-    lines.mapInArrow(_records(starts_quoted), _RECORD).write.parquet(target)
+    lines.mapInArrow(_records(starts_quoted), _RECORD).write.option("compression", "zstd").parquet(target)
     found = spark.read.parquet(target)
     whole = found.where("not continues and not open").select("path", "header", "record")
     order = Window.partitionBy("path").orderBy("block", F.col("continues").desc())
@@ -140,5 +140,5 @@ def read_headed_csv(spark: SparkSession, path: str, null_tokens: tuple[str, ...]
     target = fresh_path(spark, "csv-values")
     values = [F.get("fields", F.col("places")[i]) for i in range(len(names))]
     (rows.select(*(F.when(~v.isin(*null_tokens), v).alias(n) for v, n in zip(values, names)))
-     .write.parquet(target))
+     .write.option("compression", "zstd").parquet(target))
     return _typed(spark.read.parquet(target))
