@@ -14,12 +14,16 @@ unique ``_row_id``.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from feedlens.operators.slots import taken_slots, with_slot_taken
 from feedlens.sources.documents import ROW_ID, write_table
 
+#: Updated keys are many, so their slots are too: some 40 megabytes at most once broadcast.
+KEY_WORD_BITS = 20
 FIRST_ORDER = ("tweet_id", ROW_ID)
 
 
@@ -162,6 +166,23 @@ def with_updates(docs: DataFrame, updates: DataFrame, key: str, assignments: dic
     return joined.select(*out_cols)
 
 
+def with_sparse_updates(docs: DataFrame, changes: list[tuple[DataFrame, dict[str, Column]]], key: str,
+                        path: str) -> DataFrame:
+    """Several :func:`with_updates` in turn, for updates that leave most documents alone.
+
+    Only documents whose key may be among the updates are moved to them; the
+    others are read where they lie.  ``path`` receives the slots of the keys.
+    """
+    hashed = F.xxhash64(F.col(key).cast("string"))
+    keys = reduce(DataFrame.union, (updates.select(hashed.alias("key")) for updates, _ in changes))
+    marked = with_slot_taken(docs, hashed, taken_slots(keys, path, KEY_WORD_BITS), "__updated", KEY_WORD_BITS)
+    moved = marked.where("__updated").drop("__updated")
+    for updates, assignments in changes:
+        moved = with_updates(moved, updates, key, assignments)
+    alone = marked.where("not __updated").drop("__updated")
+    return moved.unionByName(alone, allowMissingColumns=True)
+
+
 def upsert_fields(docs: DataFrame, updates: DataFrame, key: str,
                   assignments: dict[str, Column], target: str) -> MutationResult:
     """Store the documents as :func:`with_updates` sets their fields."""

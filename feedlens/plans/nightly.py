@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.operators.cleaning import clean_posts
-from feedlens.operators.mutations import latest_per_key, updated, with_updates
+from feedlens.operators.mutations import latest_per_key, updated, with_sparse_updates
 from feedlens.session import fresh_path
 from feedlens.sources.documents import ROW_ID, nest_documents, write_table
 from feedlens.sources.incremental import IncrementalTable
@@ -70,9 +70,9 @@ class NightlyDocuments:
         latest_counts = self._merge(self.counts, counts.where(F.col("retweet_count").isNotNull()),
                                     COUNT_ORDER, COUNT_FIELDS)
         cleaned = clean_posts(self.posts.rows(), fresh_path(self.spark, "nightly-cleaned")).cleaned
-        docs = nest_documents(cleaned).withColumn(ROW_ID, F.monotonically_increasing_id())
-        docs = with_updates(docs, latest_reviews, "tweet_id", review_assignments())
-        docs = with_updates(docs, latest_counts, "tweet_id", count_assignments())
+        docs = with_sparse_updates(nest_documents(cleaned).withColumn(ROW_ID, F.monotonically_increasing_id()),
+                                   [(latest_reviews, review_assignments()), (latest_counts, count_assignments())],
+                                   "tweet_id", fresh_path(self.spark, "nightly-updated"))
         seen = Observation("documents")
         stored = self.documents.replace(
             lambda target: write_table(docs.observe(seen, F.count(F.lit(1)).alias("n")), target))

@@ -5,8 +5,9 @@ The stored table is a Parquet folder with one sub-folder per export
 export already stored (rows compared on every column, NULLs equal, NaN as
 NULL) and overwrites that export's own sub-folder, so loading it again
 gives the same rows.  Each stored row carries a SHA-256 digest of its
-values, so checking a new export against everything stored reads and joins
-that one column rather than whole rows.  A ledger folder records finished exports; after a
+values, so checking a new export against everything stored reads that one
+column rather than whole rows, and moves only digests that the export may
+hold too.  Within an export, rows that nothing repeats stay in place.  A ledger folder records finished exports; after a
 stop, loads resume with the exports not in the ledger, and a half-written
 sub-folder is never read and is simply written again.  One loader should run at a time.
 """
@@ -18,11 +19,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.session import path_exists
+from feedlens.operators.slots import taken_slots, with_repeats_marked, with_slot_taken
+from feedlens.session import fresh_path, path_exists
 from feedlens.sources.tables import nan_to_null
 
 PART = "export"
 DIGEST = "_row_digest"
+MAY_REPEAT = "__may_repeat"
 
 
 class IncrementalTable:
@@ -60,13 +63,20 @@ class IncrementalTable:
         rows = nan_to_null(export)
         digest = F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in rows.columns]),
                                     {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}), 256)
-        rows = rows.withColumn(DIGEST, digest).dropDuplicates([DIGEST])
+        marked = with_repeats_marked(rows, fresh_path(self.spark, "repeated-rows"), MAY_REPEAT)
+        alone, repeated = (marked.where(c).drop(MAY_REPEAT).withColumn(DIGEST, digest)
+                           for c in (~F.col(MAY_REPEAT), F.col(MAY_REPEAT)))
+        new = alone.unionByName(repeated.dropDuplicates([DIGEST]))
         others = self._stored(exclude=export_id)
         if others is not None:
-            rows = rows.join(others.select(DIGEST), DIGEST, "left_anti")
+            hashed = F.xxhash64(DIGEST)
+            own = taken_slots(rows.select(digest.alias(DIGEST)).select(hashed.alias("digest")),
+                              fresh_path(self.spark, "export-digests"))
+            known = with_slot_taken(others.select(DIGEST), hashed, own, "__known").where("__known").select(DIGEST)
+            new = new.join(known, DIGEST, "left_anti")
         # a forced reload writes beside the rows it replaces, which count until it has finished
         folder = f"load-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.rows_path}/{folder}")
+        new.write.option("compression", "zstd").parquet(f"{self.rows_path}/{folder}")
         (self.spark.createDataFrame([(folder,)], "folder string").coalesce(1)
          .withColumn("loaded_at", F.current_timestamp())
          .write.mode("overwrite").parquet(f"{self.ledger_path}/{PART}={export_id}"))

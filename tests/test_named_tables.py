@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from feedlens.operators.mutations import with_updates
+from feedlens.operators.mutations import updated, with_sparse_updates, with_updates
 from feedlens.plans import documents, nightly, staging
 from feedlens.session import fresh_path
 from feedlens.sources.named_table import NamedTable
@@ -75,4 +75,18 @@ def test_nights_in_any_order_give_the_documents_of_all_deliveries(spark, small):
             store.refresh(str(night), *(t.where(F.pmod(F.col(k), F.lit(parts)) == night) for t, k in zip(tables, keys)))
         got = store.documents.read()
         assert got.columns == want.columns
+        assert got.select("_row_id").distinct().count() == got.count()
         assert spark_rows(got.drop("_row_id")) == spark_rows(want.drop("_row_id"))
+
+
+def test_sparse_updates_set_what_joined_updates_set(spark):
+    # made-up documents: a repeated key, null keys and keys without an update
+    docs = spark.createDataFrame([(1, 1.0), (1, 2.0), (2, None), (None, 3.0), *((k, 0.5) for k in range(5, 60))],
+                                 "tweet_id long, n double")
+    counts = spark.createDataFrame([(1, 9), (5, None), (99, 4)], "tweet_id long, n long")
+    notes = spark.createDataFrame([(2, "seen"), (5, None), (6, "x")], "tweet_id long, note string")
+    of_counts, of_notes = {"n": updated("n").cast("double")}, {"note": updated("note")}
+    want = with_updates(with_updates(docs, counts, "tweet_id", of_counts), notes, "tweet_id", of_notes)
+    got = with_sparse_updates(docs, [(counts, of_counts), (notes, of_notes)], "tweet_id", fresh_path(spark, "t-keys"))
+    assert got.dtypes == want.dtypes
+    assert spark_rows(got) == spark_rows(want)

@@ -110,3 +110,13 @@ def test_incremental_ids_and_times_keep_every_digit(spark):
     assert table.load("01", first) and table.load("1", second)
     assert table.done() == {"01", "1"}
     assert table.rows().count() == 2
+
+
+def test_incremental_rows_that_nothing_repeats_stay_in_place(spark):
+    export = spark.range(0, 400, 1, 4).selectExpr("id", "cast(id as string) as s")
+    table = IncrementalTable(spark, fresh_path(spark, "t-incremental"))
+    assert table.load("a", export.union(export.where("id = 7")))
+    per_file = table.rows().groupBy(F.input_file_name().alias("f")).agg(F.count("*").alias("n")).collect()
+    assert sorted(r.n for r in per_file)[-3:] == [100, 100, 100]  # one file for each task that read rows
+    assert table.load("b", export.selectExpr("id + 399 as id", "cast(id + 399 as string) as s"))
+    assert sorted(r.id for r in table.rows().collect()) == list(range(799))
