@@ -5,108 +5,92 @@ model that puts a space before each text; A reads the text with that space too.
 A token ends where the bytes that the tokens decode to end, which may be inside a
 character.
 
-No token of either tokenizer reaches across a single space between two other
-characters, so a text is cut there, and pieces met before are not aligned again.
+Texts are aligned many at a time.  Written one after the other, their tokens end at
+byte offsets that both sides share at the end of each text, so links and groups
+follow from two sorted lists of ends.
 """
 
 from __future__ import annotations
 
-import re
-from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import accumulate
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from sentencepiece.sentencepiece_model_pb2 import ModelProto
-from tokenizers import Tokenizer
 
-from feedlens.llm.length_packing import byte_ranks
-from feedlens.llm.words import Remembered, by_bytes
+from feedlens.llm.length_packing import byte_ranks, encoding
+from feedlens.llm.words import by_bytes
 from feedlens.session import fresh_path
 
-#: A space that no token reaches across.
-CUT = re.compile(r"(?<=\S) (?=\S)")
-#: White space beside a space; texts without it can be cut at every inner space.
-WIDE = re.compile(r" \s|\s ")
-#: Bytes of text whose distinct pairs are counted at once.
+#: Bytes of text that are aligned, and whose distinct pairs are counted, at once.
 SLICE_BYTES = 4 << 20
+NO_TOKENS = np.empty(0, np.int64), np.empty(0, np.int64)
 
-class Aligned(NamedTuple):
-    """Tokens of both tokenizers over the same text; ``links`` are 64-bit A id, B id pairs."""
 
-    exact: bool
-    n_a: int
-    n_b: int
-    n_groups: int
-    groups: str
-    links: bytes
-
-
-NOTHING = Aligned(False, 0, 0, 0, "", b"")
-
-
-def _walk(a_ids: list[int], a_ends: list[int], b_ids: list[int], b_ends: list[int]) -> tuple[list[int], list[str]]:
-    """Links between tokens that share a byte, and groups between cuts that both sides have."""
-    links, groups = [], []
-    i = j = first_a = first_b = 0
-    for a_id, a_end in zip(a_ids, a_ends):
-        i += 1
-        links.append(a_id << 32 | b_ids[j])
-        while b_ends[j] < a_end:
-            j += 1
-            links.append(a_id << 32 | b_ids[j])
-        if b_ends[j] == a_end:
-            j += 1
-            groups.append(f"{str(a_ids[first_a:i])[1:-1]}|{str(b_ids[first_b:j])[1:-1]}")
-            first_a, first_b = i, j
-    return links, groups
+def _offsets(lengths: Iterable[int]) -> np.ndarray:
+    return np.cumsum([0, *lengths])
 
 
 @lru_cache(maxsize=1)
-def text_aligner(a_json: str, b_model: bytes) -> Callable[[str | None], Aligned]:
-    """The worker's function from a whole text to its alignment."""
-    a = Tokenizer.from_str(a_json)
-    a.encode_special_tokens = True
-    model = ModelProto.FromString(b_model)
-    model.normalizer_spec.add_dummy_prefix = False  # every text here has its space already
-    b = sentencepiece.SentencePieceProcessor()
-    b.LoadFromSerializedProto(model.SerializeToString())
+def text_aligner(a_json: str, b_model: bytes) -> Callable[[list[str | None]], dict[str, pa.Array]]:
+    """The worker's function from whole texts to the columns of their alignments.
+
+    ``links`` holds 64-bit numbers, the A id in the upper half and the B id in the lower.
+    """
+    encode_a = encoding(a_json).encode_ordinary
+    b = sentencepiece.SentencePieceProcessor(model_proto=b_model)
     a_bytes = {i: token for token, i in byte_ranks(a_json).items()}
-    names = [b.id_to_piece(i) for i in range(b.get_piece_size())]
-    b_bytes = [bytes([int(name[3:5], 16)]) if b.is_byte(i) else name.replace("▁", " ").encode()
-               for i, name in enumerate(names)]
-
-    def align(text: str) -> Aligned:
-        a_ids, b_ids = a.encode(text, add_special_tokens=False).ids, b.encode_as_ids(text)
-        a_tokens, b_tokens = [a_bytes[i] for i in a_ids], [b_bytes[i] for i in b_ids]
-        if not b"".join(a_tokens) == b"".join(b_tokens) == text.encode():
-            return NOTHING
-        a_ends, b_ends = list(accumulate(map(len, a_tokens))), list(accumulate(map(len, b_tokens)))
-        links, groups = _walk(a_ids, a_ends, b_ids, b_ends)
-        return Aligned(True, len(a_ids), len(b_ids), len(groups), ";".join(groups).replace(" ", ""),
-                       array("Q", links).tobytes())
-
-    aligned = Remembered(lambda piece: align(" " + piece), most=1 << 18)
-    may_cut = not any(re.search("[^▁]▁", name) for name in names)
-
-    def run(text: str | None) -> Aligned:
+    pieces = [b.id_to_piece(i) for i in range(b.get_piece_size())]
+    b_bytes = [bytes([int(piece[3:5], 16)]) if b.is_byte(i) else piece.replace("▁", " ").encode()
+               for i, piece in enumerate(pieces)]
+    all_a, all_b = max(a_bytes) + 1, len(b_bytes)
+    a_sizes = np.array([len(a_bytes.get(i, b"")) for i in range(all_a)])
+    b_sizes = np.array([len(token) for token in b_bytes])
+    # each id with what may follow it in the groups
+    written = pa.array([f"{i}{mark}" for n, marks in ((all_a, (",", "|")), (all_b, (",", ";", "")))
+                        for mark in marks for i in range(n)])
+
+    def tokens(text: str | None) -> tuple[np.ndarray, np.ndarray]:
         if not text:
-            return NOTHING
-        if not may_cut:
-            return align(" " + text)
-        aligned.trim()
-        pieces = CUT.split(text) if WIDE.search(f" {text} ") else text.split(" ")
-        exact, n_a, n_b, n_groups, groups, links = zip(*map(aligned.__getitem__, pieces))
-        if not all(exact):
-            return NOTHING
-        return Aligned(True, sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), b"".join(links))
+            return NO_TOKENS
+        spaced = " " + text
+        a_ids, b_ids = encode_a(spaced), b.encode_as_ids(text)
+        if not b"".join([a_bytes[i] for i in a_ids]) == b"".join([b_bytes[i] for i in b_ids]) == spaced.encode():
+            return NO_TOKENS
+        return np.array(a_ids, np.int64), np.array(b_ids, np.int64)
+
+    def run(texts: list[str | None]) -> dict[str, pa.Array]:
+        of_a, of_b = zip(*map(tokens, texts))
+        a_starts, b_starts = _offsets(map(len, of_a)), _offsets(map(len, of_b))
+        a_ids, b_ids = np.concatenate(of_a), np.concatenate(of_b)
+        a_ends, b_ends = np.cumsum(a_sizes[a_ids]), np.cumsum(b_sizes[b_ids])
+        text_ends = np.append(0, b_ends)[b_starts]
+        in_a, in_b = np.zeros((2, text_ends[-1] + 1), bool)
+        in_a[a_ends], in_b[b_ends] = True, True
+
+        # bytes between two ends belong to one token of each side
+        ends = np.flatnonzero(in_a | in_b)
+        links = a_ids[np.cumsum(in_a[ends]) - in_a[ends]] << 32 | b_ids[np.cumsum(in_b[ends]) - in_b[ends]]
+        link_starts = np.searchsorted(ends, text_ends, side="right")
+
+        # a group's A tokens are written before its B tokens
+        a_last, b_last = in_b[a_ends], in_a[b_ends]
+        a_until, b_until = (np.append(0, np.flatnonzero(last) + 1) for last in (a_last, b_last))
+        order = np.empty(len(a_ids) + len(b_ids), np.int64)
+        order[np.arange(len(a_ids)) + b_until[np.cumsum(a_last) - a_last]] = a_ids + all_a * a_last
+        mark = b_last.astype(np.int64)
+        mark[b_starts[1:][np.diff(b_starts) > 0] - 1] = 2
+        order[np.arange(len(b_ids)) + a_until[np.cumsum(b_last) - b_last + 1]] = b_ids + all_b * mark + 2 * all_a
+        groups = pa.ListArray.from_arrays(pa.array(a_starts + b_starts, pa.int32()), written.take(pa.array(order)))
+        return {"n_a": pa.array(np.diff(a_starts)), "n_b": pa.array(np.diff(b_starts)),
+                "n_groups": pa.array(np.diff(np.append(0, np.cumsum(b_last))[b_starts])),
+                "n_links": pa.array(np.diff(link_starts)), "groups": pc.binary_join(groups, ""),
+                "links": pa.array([links[i:j].tobytes() for i, j in zip(link_starts, link_starts[1:])], pa.binary())}
 
     return run
 
@@ -116,12 +100,7 @@ def _align(a_json: str, b_model: bytes):
         align = text_aligner(a_json, b_model)
         for batch in batches:
             for part in by_bytes(batch, "text", SLICE_BYTES):
-                _, n_a, n_b, n_groups, groups, links = zip(*(align(text) for text in part.column("text").to_pylist()))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), *(pa.array(n, pa.int64()) for n in (n_a, n_b, n_groups)),
-                     pa.array([len(x) // 8 for x in links], pa.int64()), pa.array(groups, pa.string()),
-                     pa.array(links, pa.binary())],
-                    names=["id", "n_a", "n_b", "n_groups", "n_links", "groups", "links"])
+                yield pa.RecordBatch.from_pydict({"id": part.column("id"), **align(part.column("text").to_pylist())})
     return run
 
 

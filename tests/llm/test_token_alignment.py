@@ -1,13 +1,16 @@
 import os
+import random
+import time
 from collections import Counter
 
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from feedlens.llm.jobs import byte_level_tokenizer, documents, piece_tokenizer
-from feedlens.llm.length_packing import byte_ranks
-from feedlens.llm.token_alignment import align_texts
+from feedlens.llm.length_packing import byte_ranks, encoding
+from feedlens.llm.token_alignment import _align, align_texts
 from tests.llm.plain import odd_documents
 
 COLUMNS = ["n_a", "n_b", "n_groups", "n_links", "groups", "n_best", "count_sum"]
@@ -77,3 +80,21 @@ def test_groups_can_be_stored_as_an_expression(spark):
 
 def test_empty_table(spark, small):
     assert aligned(documents(spark, small).limit(0)).count() == 0
+
+
+def test_aligning_new_words_takes_little_longer_than_their_tokens():
+    rng = random.Random(3)  # invented words, nearly all of them different
+    texts = [" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(500)) for _ in range(200)]
+    batch = pa.RecordBatch.from_pydict({"id": range(len(texts)), "text": texts})
+    a = encoding(byte_level_tokenizer())
+    b = sentencepiece.SentencePieceProcessor(model_proto=piece_tokenizer())
+    align = _align(byte_level_tokenizer(), piece_tokenizer())
+    next(align(iter([batch.slice(0, 1)])))  # loads the worker's tokenizers
+
+    def seconds(work):
+        start = time.process_time()
+        work()
+        return time.process_time() - start
+
+    tokens = min(seconds(lambda: [(a.encode_ordinary(t), b.encode_as_ids(t)) for t in texts]) for _ in range(3))
+    assert seconds(lambda: list(align(iter([batch])))) < 3 * tokens
