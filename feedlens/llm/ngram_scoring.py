@@ -32,6 +32,8 @@ from pyspark.sql import functions as F
 from feedlens.llm.words import by_bytes, mixed, split_words
 from feedlens.session import fresh_path
 
+#: Text bytes of one block.  A task that scores holds a block with the counts of all its word pairs.
+BLOCK_BYTES = 4 << 20
 #: Words, the ends of texts included, whose pairs one bucket counts.
 BUCKET_TOKENS = 2_000_000
 #: Visits after which a state leaves half of its probability to the root, and how fast that falls.
@@ -45,7 +47,7 @@ _BLOCK = "training binary, starts binary, codes binary, words binary, tokens lon
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in by_bytes(batch, "text"):
+        for part in by_bytes(batch, "text", BLOCK_BYTES):
             words = split_words(part.column("text"))
             ends = words.starts[1:]
             codes = np.insert(words.codes, ends, len(words.vocabulary)).astype(np.int32)
@@ -116,15 +118,20 @@ def _requests(bits: int):
 
 
 def _answers(table: pa.Table) -> pa.Table:
-    """Totals over all blocks of one bucket, in each block's own order of hashes."""
+    """Totals over all blocks of one bucket, in each block's own order of hashes.
+
+    They are written as the narrowest integers that hold them, of ``width`` bytes.
+    """
     hashes = [np.frombuffer(x, np.uint64) for x in table["hashes"].to_pylist()]
     counts = np.concatenate([np.frombuffer(x, "<u4") for x in table["counts"].to_pylist()])
     distinct, place = np.unique(np.concatenate(hashes), return_inverse=True)
-    totals = np.bincount(place, weights=counts, minlength=len(distinct))
-    answers = np.split(totals[place].astype(np.int64), np.cumsum([len(x) for x in hashes])[:-1])
+    totals = np.bincount(place, weights=counts, minlength=len(distinct)).astype(np.int64)
+    narrow = totals.astype(np.min_scalar_type(totals.max()))
+    answers = np.split(narrow[place], np.cumsum([len(x) for x in hashes])[:-1])
     known = [int((totals > 0).sum())] + [0] * (len(answers) - 1)
     return pa.table({"bucket": table["bucket"], "n": table["n"], "block": table["block"],
                      "totals": pa.array([x.tobytes() for x in answers], pa.binary()),
+                     "width": pa.array([narrow.itemsize] * len(answers), pa.int32()),
                      "distinct_seen": pa.array(known, pa.int64())})
 
 
@@ -161,11 +168,13 @@ def _score(trained: int, vocabulary: int):
         block = Block(encoded.drop_columns("ids").to_pylist()[0])
         totals = {1: [], 2: []}
         for row in sorted(answers.to_pylist(), key=lambda r: r["bucket"]):
-            totals[row["n"]].append(np.frombuffer(row["totals"], np.int64))
+            totals[row["n"]].append(np.frombuffer(row["totals"], f"<u{row['width']}"))
         words = np.empty(len(block.words), np.int64)
         words[np.argsort(block.words)] = np.concatenate(totals[1])
         _, place = np.unique(block.pairs(), return_inverse=True)
-        scores = walk(block, words, np.concatenate(totals[2])[place], trained, vocabulary)
+        pairs = np.concatenate(totals[2])[place]
+        del place, totals, answers
+        scores = walk(block, words, pairs, trained, vocabulary)
         return pa.table({"id": ids, "held_out": ~block.training, **scores})
     return run
 
@@ -197,7 +206,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id",
     (blocks.select("block", "training", "starts", "codes", "words")
      .mapInArrow(_requests(bits), "bucket long, n int, block long, hashes binary, counts binary")
      .groupBy("bucket", "n")
-     .applyInArrow(_answers, "bucket long, n int, block long, totals binary, distinct_seen long")
+     .applyInArrow(_answers, "bucket long, n int, block long, totals binary, width int, distinct_seen long")
      .write.parquet(path))
     answers = spark.read.parquet(path)
     vocabulary = answers.where("n = 1").agg(F.sum("distinct_seen")).first()[0] or 0

@@ -1,8 +1,11 @@
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,6 +58,22 @@ def test_odd_rows(spark):
     assert ngram_scoring.score_texts(docs, F.lit(False)).count() == len(rows)
 
 
+def test_a_block_is_scored_in_bounded_memory():
+    # invented words; one batch of 12 MB of text
+    text = " ".join(f"w{i * i % 99_991}" for i in range(160_000))
+    n = 12_000_000 // len(text)
+    batch = pa.RecordBatch.from_pydict({"id": range(n), "training": [True] * n, "text": [text] * n})
+    blocks = [b.append_column("block", pa.array([i])) for i, b in enumerate(ngram_scoring._encode(iter([batch])))]
+    asked = pa.Table.from_batches(ngram_scoring._requests(0)(iter(blocks)))
+    answers = pa.concat_tables([ngram_scoring._answers(asked.filter(pc.field("n") == k)) for k in (1, 2)])
+    first = pa.Table.from_batches(blocks[:1])
+    tracemalloc.start()
+    ngram_scoring._score(1, 1)(first, answers.filter(pc.field("block") == 0))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 64 << 20
+
+
 def test_each_state_sums_to_one():
     visits = np.array([0, 1, 50, 10_000])
     assert ((ngram_scoring.state_leaves(visits) <= 1) & (ngram_scoring.state_leaves(visits) > 0)).all()
