@@ -17,8 +17,8 @@ Jaccard index of their sets reaches a threshold.
    confirmed on the full sets.
 
 Texts with equal sets are one node from the start.  Each text is first compared
-with one other, the most central text it shares a bucket with, which joins most
-near copies of a large group at one comparison each.  Then the members of a
+with the most central text of each of its buckets, which joins most near copies of
+a large group at a few comparisons each.  Then the members of a
 bucket that are still in different components are compared with each other, so
 no link between two components is lost.
 """
@@ -245,16 +245,17 @@ def _shared_buckets(nodes: DataFrame, errors: int) -> DataFrame:
 
 
 def _central_partners(buckets: DataFrame) -> DataFrame:
-    """``(a, b)``: for each text ``a`` the most central other text that leads one of its buckets.
+    """Distinct pairs ``(a, b)``, ``a < b``, of a text and the most central text of one of its buckets.
 
     A text is the more central, the more members its buckets have: the least
-    edited copy of a group agrees with most of the others.
+    edited copy of a group agrees with most of the others.  There are never more
+    pairs than rows in ``buckets``.
     """
     central = buckets.groupBy("id").agg(F.sum("members").alias("weight"))
     leaders = (buckets.select("key", "id").join(central, "id")
-               .groupBy("key").agg(F.max(F.struct("weight", "id")).alias("leader")))
-    return (buckets.select("key", "id").join(leaders, "key").where(F.col("id") != F.col("leader.id"))
-            .groupBy(F.col("id").alias("a")).agg(F.max("leader")["id"].alias("b")))
+               .groupBy("key").agg(F.max(F.struct("weight", "id"))["id"].alias("leader")))
+    return (buckets.select("key", "id").join(leaders, "key").where(F.col("id") != F.col("leader"))
+            .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct())
 
 
 def _confirmed(rows: DataFrame, pairs: DataFrame, shingle_words: int,

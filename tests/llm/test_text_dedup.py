@@ -70,6 +70,15 @@ def test_a_chain_of_near_copies_is_one_group(spark):
     assert {g[1] for g in got.values()} == {39}
 
 
+def test_a_large_chance_bucket_hides_no_near_copies(spark):
+    members = {1: range(10, 40), 2: [10, 50, 51], 3: [50, 51, 52], 4: [50, 52, 53]}
+    buckets = spark.createDataFrame([(key, i, len(ids)) for key, ids in members.items() for i in ids],
+                                    "key long, id long, members long")
+    pairs = {tuple(r) for r in text_dedup._central_partners(buckets).collect()}
+    assert {(10, 50), (10, 51), (50, 51), (50, 52), (50, 53)} <= pairs
+    assert len(pairs) <= buckets.count()
+
+
 def test_odd_rows(spark):
     rows = [(1, "a b c", "x"), (1, "a b c", "x"), (None, "a b c", "y"), (2, None, None), (3, "a b c", "z")]
     df = spark.createDataFrame(rows, "doc_id long, text string, component_id string")
